@@ -112,7 +112,7 @@ def plain_number(v: Column) -> Column:
     """
     s = F.format_string("%.14e", F.abs(v))
     digits = F.concat(F.substring(s, 1, 1), F.substring(s, 3, 14))
-    e = F.substring_index(s, "e", -1).cast("int")
+    e = F.substring_index(s, "e", -1).try_cast("int")
     body = (
         F.when(e >= 14, F.concat(digits, F.repeat(F.lit("0"), e - 14)))
         .when(
@@ -124,4 +124,10 @@ def plain_number(v: Column) -> Column:
     trimmed = F.when(
         F.instr(body, ".") > 0, F.regexp_replace(F.regexp_replace(body, r"0+$", ""), r"\.$", "")
     ).otherwise(body)
-    return F.when(v == 0, F.lit("0")).when(v < 0, F.concat(F.lit("-"), trimmed)).otherwise(trimmed)
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), v.cast("string"))
+        .when(v == 0, F.lit("0"))
+        .when(v < 0, F.concat(F.lit("-"), trimmed))
+        .otherwise(trimmed)
+    )

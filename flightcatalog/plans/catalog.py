@@ -38,11 +38,21 @@ def unpack_templates(archives: DataFrame) -> DataFrame:
 
 
 def archive_records(archives: DataFrame) -> DataFrame:
-    return missions.mission_records(archive_templates(archives))
+    """One mission record per distinct archive path, accepted or not.
+
+    Records are built per delivery and then reduced to one row per path.
+    The reduction is also a plan barrier: filters on derived columns such
+    as ``error`` stay above it instead of being pushed down through (and
+    copied into) every step that derives them.
+    """
+    cols = ["path", "content"] + (["modification_time"] if "modification_time" in archives.columns else [])
+    raw = read_templates(archives.select(*cols), "content", zipped=True)
+    return fld.distinct_paths(missions.mission_records(raw))
 
 
 def template_records(templates: DataFrame) -> DataFrame:
-    return missions.mission_records(plan_templates(templates))
+    """One mission record per template path (see ``archive_records``)."""
+    return fld.distinct_paths(missions.mission_records(plan_templates(templates)))
 
 
 def mission_catalog(archives: DataFrame) -> DataFrame:
