@@ -174,11 +174,12 @@ def overlapping_footprints(buffers: DataFrame, cell: float = CELL_DEGREES) -> Da
     return df.filter(F.col("overlap") > F.col("smaller") * TOUCH_SHARE).select("path_a", "path_b", share.alias("overlap_share"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     Each round a node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label.  Labels are checkpointed to
+    neighbours, then jumps to its label's label.  Labels only ever decrease,
+    so the rounds stop when no label changes.  Labels are checkpointed to
     the shared checkpoint folder every round, so lineage stays short and a
     lost executor only repeats one round.
     """
@@ -188,7 +189,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         best = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
