@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from . import geodesy
-from .text import NUMBER_PATTERN, plain_number, strip, to_double
+from .text import plain_number, strip, to_double
 
 # A mitred corner is cut where the mitre would reach beyond this many times
 # the offset distance.
@@ -39,26 +39,34 @@ def _point(x: Column, y: Column, z: Column | None = None) -> Column:
 # Parsing
 
 
-def coordinate_tuples(coords: Column) -> Column:
-    """Split coordinate text into stripped comma-separated parts per line."""
-    return F.transform(F.split(coords, "\n"), lambda line: F.split(strip(line), ","))
+def coordinate_lines(coords: Column) -> Column:
+    """Each line of coordinate text as struct(n, x, y, z): the number of
+    comma-separated parts and the first three parts as numbers (null when
+    not a number)."""
+    parts = F.transform(F.split(coords, "\n"), lambda line: F.split(strip(line), ","))
 
+    def value(t, i):
+        return to_double(strip(F.try_element_at(t, F.lit(i))))
 
-def tuples_valid(tuples: Column) -> Column:
+    return F.transform(
+        parts,
+        lambda t: F.struct(F.size(t).alias("n"), value(t, 1).alias("x"), value(t, 2).alias("y"), value(t, 3).alias("z")),
+    )
+
+
+def lines_valid(lines: Column) -> Column:
     """Every line is exactly three finite numbers lon,lat,z."""
     return F.forall(
-        tuples,
-        lambda t: (F.size(t) == 3) & F.forall(t, lambda v: to_double(strip(v)).isNotNull()),
+        lines,
+        lambda p: (p.getField("n") == 3)
+        & p.getField("x").isNotNull()
+        & p.getField("y").isNotNull()
+        & p.getField("z").isNotNull(),
     )
 
 
-def tuples_to_points(tuples: Column) -> Column:
-    return F.transform(
-        tuples,
-        lambda t: _point(
-            to_double(strip(t.getItem(0))), to_double(strip(t.getItem(1))), to_double(strip(t.getItem(2)))
-        ),
-    )
+def lines_to_points(lines: Column) -> Column:
+    return F.transform(lines, lambda p: _point(p.getField("x"), p.getField("y"), p.getField("z")))
 
 
 def close_ring(points: Column) -> Column:

@@ -20,6 +20,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same characters as one string, for trimming without a regular expression.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -30,7 +37,7 @@ TEXT = "text"
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space, newlines included."""
-    return F.regexp_replace(c, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def to_double(c: Column) -> Column:
@@ -105,6 +112,25 @@ def typed_text(raw: Column) -> Column:
 
 
 def plain_number(v: Column) -> Column:
+    """A double in plain decimal notation: at most 12 decimals and 15
+    significant digits, no exponent, trailing zeros dropped, whole numbers
+    without a fraction (``0`` not ``0.0``).
+
+    Coordinates go through a decimal cast, which is far cheaper than a
+    formatter; values too large for it fall back to ``exact_plain_number``.
+    """
+    fixed = v.try_cast("decimal(38,12)")
+    short = F.regexp_replace(fixed.cast("string"), r"\.?0+$", "")
+    small = F.abs(v) < F.lit(1e3)
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(F.abs(v) < F.lit(5e-13), F.lit("0"))
+        .when(small & fixed.isNotNull(), short)
+        .otherwise(exact_plain_number(v))
+    )
+
+
+def exact_plain_number(v: Column) -> Column:
     """A double in plain decimal notation with up to 15 significant digits.
 
     No exponent, trailing zeros dropped, whole numbers without a fraction

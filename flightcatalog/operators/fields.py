@@ -7,6 +7,8 @@ missing, empty when it is present but empty).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,13 +139,17 @@ def terrain_columns() -> tuple[Column, Column]:
 
 def mission_values(templates: DataFrame) -> DataFrame:
     """Add every typed mission value (no geometry) to a template table."""
+    return templates.select("*", *_mission_value_columns())
+
+
+@functools.cache
+def _mission_value_columns() -> tuple:
     follow, terrain = terrain_columns()
     height = num_value(F.col("globalShootHeight"))
     takeoff = num_value(F.col("height"))
     platform_code = code_of("droneEnumValue", "droneSubEnumValue")
     sensor_code = code_of("payloadEnumValue", "payloadSubEnumValue")
-    return templates.select(
-        "*",
+    return (
         platform_code.alias("platform_code"),
         sensor_code.alias("sensor_code"),
         codes.platform_name(platform_code).alias("platform"),

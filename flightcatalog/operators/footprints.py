@@ -15,6 +15,8 @@ Column names added:
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,39 +26,95 @@ MIN_ZONE = 46
 MAX_ZONE = 59
 
 
+def _apply(df: DataFrame, steps: tuple, drops: tuple = ()) -> DataFrame:
+    for name, column in steps:
+        df = df.withColumn(name, column)
+    return df.drop(*drops) if drops else df
+
+
+# The column expressions of each step refer to columns by name only, so they
+# are built once per process and reused by every DataFrame.
+
+
+@functools.cache
+def _ring_steps(coordinates: str) -> tuple:
+    lines = F.when(F.col(coordinates).isNotNull(), rings.coordinate_lines(F.col(coordinates)))
+    return (
+        ("_tuples", lines),
+        ("_tuples_ok", F.coalesce(rings.lines_valid(F.col("_tuples")), F.lit(False))),
+        ("_points", F.when(F.col("_tuples_ok"), rings.lines_to_points(F.col("_tuples")))),
+        ("ring_valid", F.col("_tuples_ok") & F.coalesce(rings.ring_vertex_count(F.col("_points")) >= 3, F.lit(False))),
+        ("ring", F.when(F.col("ring_valid"), rings.close_ring(F.col("_points")))),
+        ("n_vertices", (F.size(F.col("ring")) - 1).cast("int")),
+    )
+
+
 def add_ring(df: DataFrame, coordinates: str = "coordinates") -> DataFrame:
     """Coordinate text to a closed ring of (lon, lat, z) vertices.
 
     Each line must be exactly three numbers; the ring needs at least three
     distinct vertices.  An open ring is closed, a closed one is left alone.
     """
-    tuples = F.when(F.col(coordinates).isNotNull(), rings.coordinate_tuples(F.col(coordinates)))
-    df = df.withColumn("_tuples", tuples).withColumn(
-        "_tuples_ok", F.coalesce(rings.tuples_valid(F.col("_tuples")), F.lit(False))
-    )
-    df = df.withColumn("_points", F.when(F.col("_tuples_ok"), rings.tuples_to_points(F.col("_tuples"))))
-    df = df.withColumn(
-        "ring_valid", F.col("_tuples_ok") & F.coalesce(rings.ring_vertex_count(F.col("_points")) >= 3, F.lit(False))
+    return _apply(df, _ring_steps(coordinates), ("_tuples", "_tuples_ok", "_points"))
+
+
+@functools.cache
+def _zone_steps() -> tuple:
+    cx, cy = rings.centroid(F.col("ring"), F.col("ring_moments"))
+    return (
+        ("ring_moments", rings.ring_moments(F.col("ring"))),
+        ("centroid_lon", cx),
+        ("centroid_lat", cy),
+        ("zone", rings.zone_of(F.col("centroid_lon"))),
+        ("utm_crs", F.concat(F.lit("EPSG:"), (F.lit(7800) + F.col("zone")).cast("string"))),
+        ("in_range", F.col("zone").between(MIN_ZONE, MAX_ZONE)),
     )
-    df = df.withColumn("ring", F.when(F.col("ring_valid"), rings.close_ring(F.col("_points"))))
-    df = df.withColumn("n_vertices", (F.size(F.col("ring")) - 1).cast("int"))
-    return df.drop("_tuples", "_tuples_ok", "_points")
 
 
 def add_zone(df: DataFrame) -> DataFrame:
     """Area centroid of the unbuffered ring and the grid zone of its longitude."""
-    df = df.withColumn("ring_moments", rings.ring_moments(F.col("ring")))
-    cx, cy = rings.centroid(F.col("ring"), F.col("ring_moments"))
-    df = df.withColumn("centroid_lon", cx).withColumn("centroid_lat", cy)
-    df = df.withColumn("zone", rings.zone_of(F.col("centroid_lon")))
-    df = df.withColumn("utm_crs", F.concat(F.lit("EPSG:"), (F.lit(7800) + F.col("zone")).cast("string")))
-    return df.withColumn("in_range", F.col("zone").between(MIN_ZONE, MAX_ZONE))
+    return _apply(df, _zone_steps())
+
+
+@functools.cache
+def _projection_steps() -> tuple:
+    return (("ring_m", F.when(F.col("in_range"), rings.project_ring(F.col("ring"), F.col("zone")))),)
 
 
 def add_projection(df: DataFrame) -> DataFrame:
     """Project the ring to metres in its own transverse Mercator zone."""
-    return df.withColumn(
-        "ring_m", F.when(F.col("in_range"), rings.project_ring(F.col("ring"), F.col("zone")))
+    return _apply(df, _projection_steps())
+
+
+@functools.cache
+def _buffer_steps(margin: str) -> tuple:
+    m = F.col(margin)
+    ccw = F.col("ring_moments").getField("a") > 0
+    offset_exact = (
+        (F.size(F.col("_cw")) >= 3)
+        & rings.offset_well_posed(F.col("_frames"), m)
+        & rings.offset_keeps_edges(F.col("_frames"), F.col("_emitted"))
+        & (rings.is_convex(F.col("_frames")) | ~rings.ring_self_crosses(F.col("_offset_m")))
+    )
+    zero = m == 0
+    return (
+        ("_open", rings.open_vertices(F.col("ring_m"))),
+        ("_cw", rings.clockwise_open(F.col("_open"), rings.open_signed_area2(F.col("_open")))),
+        ("_frames", rings.corner_frames(F.col("_cw"))),
+        ("_emitted", rings.offset_corners(F.col("_frames"), m)),
+        ("_flat", F.flatten(F.col("_emitted"))),
+        ("_offset_m", F.concat(F.col("_flat"), F.array(F.element_at(F.col("_flat"), 1)))),
+        ("exact", F.when(zero, F.lit(True)).otherwise(offset_exact)),
+        (
+            "buffered_m",
+            F.when(zero, F.when(ccw, F.reverse(F.col("ring_m"))).otherwise(F.col("ring_m"))).otherwise(F.col("_offset_m")),
+        ),
+        (
+            "buffered",
+            F.when(zero, F.when(ccw, F.reverse(F.col("ring"))).otherwise(F.col("ring"))).otherwise(
+                rings.unproject_ring(F.col("_offset_m"), F.col("zone"))
+            ),
+        ),
     )
 
 
@@ -70,50 +128,38 @@ def add_buffer(df: DataFrame, margin: str = "margin_m") -> DataFrame:
     reverses an edge or makes edges cross, which happens when a margin closes
     a notch or collapses the ring.
     """
-    m = F.col(margin)
-    ccw = F.col("ring_moments").getField("a") > 0
-    df = df.withColumn("_open", rings.open_vertices(F.col("ring_m")))
-    df = df.withColumn("_cw", rings.clockwise_open(F.col("_open"), rings.open_signed_area2(F.col("_open"))))
-    df = df.withColumn("_frames", rings.corner_frames(F.col("_cw")))
-    df = df.withColumn("_emitted", rings.offset_corners(F.col("_frames"), m))
-    df = df.withColumn("_flat", F.flatten(F.col("_emitted")))
-    df = df.withColumn("_offset_m", F.concat(F.col("_flat"), F.array(F.element_at(F.col("_flat"), 1))))
-    offset_exact = (
-        (F.size(F.col("_cw")) >= 3)
-        & rings.offset_well_posed(F.col("_frames"), m)
-        & rings.offset_keeps_edges(F.col("_frames"), F.col("_emitted"))
-        & (rings.is_convex(F.col("_frames")) | ~rings.ring_self_crosses(F.col("_offset_m")))
-    )
-    zero = m == 0
-    df = df.withColumn("exact", F.when(zero, F.lit(True)).otherwise(offset_exact))
-    df = df.withColumn(
-        "buffered_m",
-        F.when(zero, F.when(ccw, F.reverse(F.col("ring_m"))).otherwise(F.col("ring_m"))).otherwise(F.col("_offset_m")),
-    )
-    df = df.withColumn(
-        "buffered",
-        F.when(zero, F.when(ccw, F.reverse(F.col("ring"))).otherwise(F.col("ring"))).otherwise(
-            rings.unproject_ring(F.col("_offset_m"), F.col("zone"))
+    return _apply(df, _buffer_steps(margin), ("_open", "_cw", "_frames", "_emitted", "_flat", "_offset_m"))
+
+
+@functools.cache
+def _wkt_steps(margin: str) -> tuple:
+    return (
+        ("polygon", rings.polygon_z_wkt(F.col("ring"))),
+        (
+            "polygon_with_buffer",
+            F.when(F.col(margin) == 0, rings.polygon_z_wkt(F.col("buffered"))).otherwise(rings.polygon_wkt(F.col("buffered"))),
         ),
     )
-    return df.drop("_open", "_cw", "_frames", "_emitted", "_flat", "_offset_m")
 
 
 def add_wkt(df: DataFrame, margin: str = "margin_m") -> DataFrame:
     """WKT of the raw ring (always with z) and of the buffered ring (with z
     only for a zero margin)."""
-    df = df.withColumn("polygon", rings.polygon_z_wkt(F.col("ring")))
-    return df.withColumn(
-        "polygon_with_buffer",
-        F.when(F.col(margin) == 0, rings.polygon_z_wkt(F.col("buffered"))).otherwise(rings.polygon_wkt(F.col("buffered"))),
+    return _apply(df, _wkt_steps(margin))
+
+
+@functools.cache
+def _area_steps() -> tuple:
+    return (
+        ("area_m2", F.abs(rings.signed_area(F.col("ring_m")))),
+        ("buffered_area_m2", F.abs(rings.signed_area(F.col("buffered_m")))),
+        ("perimeter_m", rings.perimeter(F.col("ring_m"))),
     )
 
 
 def add_areas(df: DataFrame) -> DataFrame:
     """Planar areas (m^2) of the raw and buffered rings and the raw perimeter."""
-    df = df.withColumn("area_m2", F.abs(rings.signed_area(F.col("ring_m"))))
-    df = df.withColumn("buffered_area_m2", F.abs(rings.signed_area(F.col("buffered_m"))))
-    return df.withColumn("perimeter_m", rings.perimeter(F.col("ring_m")))
+    return _apply(df, _area_steps())
 
 
 # ---------------------------------------------------------------------------

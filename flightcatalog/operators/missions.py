@@ -7,6 +7,8 @@ validated becomes one reject row and never fails the job.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ def _not_numeric(tag: str) -> Column:
     return F.when(num_value(F.col(tag)).isNull(), F.lit(f"not_numeric:{tag}"))
 
 
+@functools.cache
 def first_error() -> Column:
     """The first failed check, in the order the catalogue applies them."""
     checks = [F.col("error")]
