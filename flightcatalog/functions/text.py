@@ -112,20 +112,25 @@ def typed_text(raw: Column) -> Column:
 
 
 def plain_number(v: Column) -> Column:
-    """A double in plain decimal notation: at most 12 decimals and 15
-    significant digits, no exponent, trailing zeros dropped, whole numbers
-    without a fraction (``0`` not ``0.0``).
+    """A double in plain decimal notation: at most 15 significant digits,
+    no exponent, trailing zeros dropped, whole numbers without a fraction
+    (``0`` not ``0.0``).
 
     Coordinates go through a decimal cast, which is far cheaper than a
     formatter; values too large for it fall back to ``exact_plain_number``.
     """
-    fixed = v.try_cast("decimal(38,12)")
-    short = F.regexp_replace(fixed.cast("string"), r"\.?0+$", "")
-    small = F.abs(v) < F.lit(1e3)
+    a = F.abs(v)
+
+    def short(scale: int) -> Column:
+        # 15 significant digits: 12 decimals for hundreds, 13 for tens, 14 for units.
+        return F.regexp_replace(v.try_cast(f"decimal(38,{scale})").cast("string"), r"\.?0+$", "")
+
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(F.abs(v) < F.lit(5e-13), F.lit("0"))
-        .when(small & fixed.isNotNull(), short)
+        .when(a < F.lit(5e-13), F.lit("0"))
+        .when((a >= F.lit(1e2)) & (a < F.lit(1e3)), short(12))
+        .when((a >= F.lit(1e1)) & (a < F.lit(1e2)), short(13))
+        .when((a >= F.lit(1.0)) & (a < F.lit(1e1)), short(14))
         .otherwise(exact_plain_number(v))
     )
 
