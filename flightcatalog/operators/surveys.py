@@ -24,6 +24,13 @@ def _survey_pattern(root: str) -> str:
     return r"^\Q" + root.rstrip("/") + r"\E/([^/]+)/([^/]+)/(survey_[^/]*)$"
 
 
+def site_of(path: Column, root: str = DEFAULT_ROOT) -> Column:
+    """The site folder of a file below ``root`` (a ``file:`` prefix is
+    allowed); null for a path outside the survey tree."""
+    pattern = r"^(file:)?(//)?\Q" + root.rstrip("/") + r"\E/([^/]+)/"
+    return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, 3))
+
+
 def folders(listing: DataFrame) -> DataFrame:
     return listing.filter(F.col("is_dir"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from . import tables
 from .operators import annotations as an
+from .operators import coverage
 from .operators import archives as ar
 from .operators import fields as fld
 from .operators import footprints as fp
@@ -387,3 +388,7 @@ def upsert_mission_catalog(spark: SparkSession, folder: str) -> DataFrame:
     upsert.create_catalog(archives.filter(F.col("modification_time") < F.lit("2025-01-01").cast("timestamp")), table)
     upsert.merge_archives(spark, archives, table)
     return spark.read.parquet(table).select(*upsert.UPSERT_COLUMNS)
+
+
+def site_coverage_area(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.site_coverage_area(missions.accepted(_records(spark, folder)))

@@ -10,13 +10,20 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "flightcatalog", driver_memory: str = "8g"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "flightcatalog",
+    driver_memory: str = "8g",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """Session with the settings the catalogue jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffles at run time,
     and handles skewed join keys (one site can hold a large share of the data).
     Many small archives are packed into one split by a high open cost.
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir``, the shared folder that
+    checkpoints and written work go to; on a cluster it must be storage
+    every executor can reach.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -35,6 +42,8 @@ def build_session(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -47,12 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     when it is unset (a local test session) a fresh local folder is created and
     registered with the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # A core setting: it cannot be changed on a running session, so the
+        # fresh folder is registered with the context only.
         root = tempfile.mkdtemp(prefix="flightcatalog-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
