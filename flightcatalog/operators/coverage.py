@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import geodesy, rings
+from ..session import checkpoint_root
 from .surveys import DEFAULT_ROOT, site_of
 
 # Grid cell size in degrees (about 200 m); footprints span a few to a few
@@ -199,6 +200,7 @@ _PIECE = T.StructType(
 def _piece_udf(cell: float):
     @F.pandas_udf(_PIECE)
     def piece(xs: pd.Series, ys: pd.Series, cx: pd.Series, cy: pd.Series) -> pd.DataFrame:
+        """One clipped piece per (ring, cell) row."""
         out = [cell_piece(a, b, int(c), int(d), cell) for a, b, c, d in zip(xs, ys, cx, cy)]
         return pd.DataFrame(
             {
@@ -209,7 +211,9 @@ def _piece_udf(cell: float):
             }
         )
 
-    return piece
+    # Marked non-deterministic so that the optimizer evaluates it once per
+    # row instead of copying it into the filter and each selected field.
+    return piece.asNondeterministic()
 
 
 def _union_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -234,11 +238,18 @@ def site_coverage_area(missions: DataFrame, cell: float = COVER_CELL_DEGREES, ro
     ``missions`` needs ``path``, ``buffered`` (ring in degrees),
     ``buffered_m`` (ring in metres in its own zone) and ``exact``.
     """
-    exact = missions.filter(F.col("exact")).select(
-        "path",
-        site_of(F.col("path"), root).alias("site"),
-        F.col("buffered").alias("ring"),
-        F.abs(rings.signed_area(F.col("buffered_m"))).alias("area_m2"),
+    checkpoint_root(missions.sparkSession)
+    # Every later branch reads these two tables; checkpoints in the shared
+    # folder keep the archives from being read and parsed once per branch.
+    exact = (
+        missions.filter(F.col("exact"))
+        .select(
+            "path",
+            site_of(F.col("path"), root).alias("site"),
+            F.col("buffered").alias("ring"),
+            F.abs(rings.signed_area(F.col("buffered_m"))).alias("area_m2"),
+        )
+        .checkpoint()
     )
     distinct = exact.select(
         "site",
@@ -257,6 +268,7 @@ def site_coverage_area(missions: DataFrame, cell: float = COVER_CELL_DEGREES, ro
         gridded.select("site", "cx", "cy", _piece_udf(cell)("xs", "ys", "cx", "cy").alias("p"))
         .filter(F.col("p").isNotNull())
         .select("site", "cx", "cy", "p.*")
+        .checkpoint()
     )
     keys = ["site", "cx", "cy"]
     cells = pieces.groupBy(*keys).agg(F.max("full").alias("full"), F.max("cell_area_m2").alias("cell_area_m2"))
