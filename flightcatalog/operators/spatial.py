@@ -96,10 +96,15 @@ def intersection_area(ax, ay, bx, by) -> float:
 
 
 @F.pandas_udf(T.DoubleType())
-def _overlap_area(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
+def _overlap_kernel(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
     return pd.Series([intersection_area(a, b, c, d) for a, b, c, d in zip(ax, ay, bx, by)], dtype="float64")
 
 
+# Marked non-deterministic so that the optimizer does not copy the kernel
+# into the filter on its result and run it twice per candidate pair.
+_overlap_area = _overlap_kernel.asNondeterministic()
+
+
 def ring_extents(rings: DataFrame, ring_col: str = "ring") -> DataFrame:
     """path, xs, ys, bounding box and planar area of each ring in (lon, lat)."""
     r = F.col(ring_col)
@@ -126,8 +131,13 @@ def _cells(cell: float) -> F.Column:
 
 
 def overlap_candidates(rings: DataFrame, ring_col: str = "ring", cell: float = CELL_DEGREES) -> DataFrame:
-    """Pairs (a < b) of rings whose bounding boxes overlap, each pair once."""
-    ext = ring_extents(rings, ring_col)
+    """Pairs (a < b) of rings whose bounding boxes overlap, each pair once.
+
+    The ring table feeds both sides of the self-join, so it is checkpointed
+    to the shared folder first: the rings are derived once, not per side.
+    """
+    checkpoint_root(rings.sparkSession)
+    ext = ring_extents(rings, ring_col).checkpoint()
     gridded = ext.select("*", F.explode(_cells(cell)).alias("cell"))
     a = gridded.select(*[F.col(c).alias(f"a_{c}") for c in gridded.columns])
     b = gridded.select(*[F.col(c).alias(f"b_{c}") for c in gridded.columns])
