@@ -10,10 +10,9 @@ site in one place:
    box touches and clipped to that cell.  The piece is projected to metres in
    the transverse Mercator zone of the cell's centre longitude, so a site
    that spans two zones is measured in each cell's own zone.
-3. A cell that some piece covers completely is counted as the whole cell,
-   found by a grouped ``max`` with map-side combining.  Only the remaining
-   cells, where footprint borders run, send their pieces to an exact union
-   kernel, one group per (site, cell).
+3. A cell that some piece covers completely is counted as the whole cell.
+   Only the remaining cells, where footprint borders run, pass their pieces
+   to an exact union kernel, an Arrow-batched UDF over one row per cell.
 4. Cell areas are summed per site.
 
 Rings whose buffer is not exact are left out, as in the overlap job.
@@ -21,8 +20,6 @@ Rings whose buffer is not exact are left out, as in the overlap job.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -161,9 +158,10 @@ def _project(x: np.ndarray, y: np.ndarray, zone: int) -> tuple[np.ndarray, np.nd
     return np.asarray(e, dtype=float), np.asarray(n, dtype=float)
 
 
-def cell_piece(xs, ys, cx: int, cy: int, cell: float):
+def clip_to_cell(xs, ys, cx: int, cy: int, cell: float):
     """The part of a closed (lon, lat) ring inside grid cell (cx, cy):
-    (full, easting, northing, cell_area_m2), or None when they do not meet.
+    ``"full"`` when it covers the cell, an open ring (lon, lat) otherwise,
+    or None when they do not meet.
 
     Clipping runs in degrees relative to the cell's corner, so the area test
     for a full cell is not lost to cancellation.
@@ -178,13 +176,61 @@ def cell_piece(xs, ys, cx: int, cy: int, cell: float):
     a = _area(*piece)
     if a <= 0:
         return None
-    zone = _cell_zone(cx, cell)
-    bx, by = _project(np.array([x0, x0 + cell, x0 + cell, x0]), np.array([y0, y0, y0 + cell, y0 + cell]), zone)
-    box_area = _area(bx - bx[0], by - by[0])
     if a >= (1.0 - FULL_SHARE) * cell * cell:
-        return True, None, None, box_area
-    px, py = _project(piece[0] + x0, piece[1] + y0, zone)
-    return False, px.tolist(), py.tolist(), box_area
+        return "full"
+    return piece[0] + x0, piece[1] + y0
+
+
+def cell_pieces(xs, ys, cx, cy, cell: float) -> pd.DataFrame:
+    """Clip each (ring, cell) row and project the results.
+
+    Returns per row ``full``, the piece's easting and northing (null for a
+    full cell or no piece) and the cell's own area, all in metres in the
+    zone of the cell's centre longitude.  The vertices of a whole batch are
+    projected in one vectorised call.
+    """
+    clipped = [clip_to_cell(a, b, int(c), int(d), cell) for a, b, c, d in zip(xs, ys, cx, cy)]
+    lon, lat, zone, owner = [], [], [], []
+    for i, (piece, c, d) in enumerate(zip(clipped, cx, cy)):
+        if piece is None:
+            continue
+        x0, y0 = int(c) * cell, int(d) * cell
+        z = _cell_zone(int(c), cell)
+        corners = (np.array([x0, x0 + cell, x0 + cell, x0]), np.array([y0, y0, y0 + cell, y0 + cell]))
+        for px, py in (corners,) if isinstance(piece, str) else (corners, piece):
+            lon.append(px)
+            lat.append(py)
+            zone.append(np.full(len(px), float(z)))
+            owner.append(i)
+    full, east, north, box = [None] * len(clipped), [None] * len(clipped), [None] * len(clipped), [None] * len(clipped)
+    if lon:
+        sizes = [len(v) for v in lon]
+        e, n = geodesy.project(np.concatenate(lon), np.concatenate(lat), np.concatenate(zone))
+        e, n = np.asarray(e, dtype=float), np.asarray(n, dtype=float)
+        offsets = np.cumsum([0] + sizes)
+        k = 0
+        while k < len(owner):
+            i = owner[k]
+            be, bn = e[offsets[k] : offsets[k + 1]], n[offsets[k] : offsets[k + 1]]
+            box[i] = _area(be - be[0], bn - bn[0])
+            if isinstance(clipped[i], str):
+                full[i] = True
+                k += 1
+            else:
+                full[i] = False
+                east[i] = e[offsets[k + 1] : offsets[k + 2]].tolist()
+                north[i] = n[offsets[k + 1] : offsets[k + 2]].tolist()
+                k += 2
+    return pd.DataFrame({"full": full, "px": east, "py": north, "cell_area_m2": box})
+
+
+def cell_piece(xs, ys, cx: int, cy: int, cell: float):
+    """``cell_pieces`` for one row: (full, easting, northing, cell_area_m2),
+    or None when the ring and the cell do not meet."""
+    row = cell_pieces([xs], [ys], [cx], [cy], cell).iloc[0]
+    if row["full"] is None:
+        return None
+    return bool(row["full"]), row["px"], row["py"], float(row["cell_area_m2"])
 
 
 _PIECE = T.StructType(
@@ -201,24 +247,25 @@ def _piece_udf(cell: float):
     @F.pandas_udf(_PIECE)
     def piece(xs: pd.Series, ys: pd.Series, cx: pd.Series, cy: pd.Series) -> pd.DataFrame:
         """One clipped piece per (ring, cell) row."""
-        out = [cell_piece(a, b, int(c), int(d), cell) for a, b, c, d in zip(xs, ys, cx, cy)]
-        return pd.DataFrame(
-            {
-                "full": [o[0] if o else None for o in out],
-                "px": [o[1] if o else None for o in out],
-                "py": [o[2] if o else None for o in out],
-                "cell_area_m2": [o[3] if o else None for o in out],
-            }
-        )
+        return cell_pieces(xs, ys, cx, cy, cell)
 
     # Marked non-deterministic so that the optimizer evaluates it once per
     # row instead of copying it into the filter and each selected field.
     return piece.asNondeterministic()
 
 
-def _union_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    area = union_area([(np.asarray(a, dtype=float), np.asarray(b, dtype=float)) for a, b in zip(pdf["px"], pdf["py"])])
-    return pd.DataFrame({"site": [pdf["site"].iloc[0]], "area_m2": [area]})
+@F.pandas_udf(T.DoubleType())
+def _union_kernel(pieces: pd.Series) -> pd.Series:
+    out = []
+    for cell_pieces_ in pieces:
+        if cell_pieces_ is None or len(cell_pieces_) == 0:
+            out.append(0.0)
+            continue
+        out.append(union_area([(np.asarray(p["px"], dtype=float), np.asarray(p["py"], dtype=float)) for p in cell_pieces_]))
+    return pd.Series(out, dtype="float64")
+
+
+_union_udf = _union_kernel.asNondeterministic()
 
 
 def _cell_keys(cell: float):
@@ -239,8 +286,8 @@ def site_coverage_area(missions: DataFrame, cell: float = COVER_CELL_DEGREES, ro
     ``buffered_m`` (ring in metres in its own zone) and ``exact``.
     """
     checkpoint_root(missions.sparkSession)
-    # Every later branch reads these two tables; checkpoints in the shared
-    # folder keep the archives from being read and parsed once per branch.
+    # Three branches read the exact rings; a checkpoint in the shared folder
+    # keeps the archives from being read and parsed once per branch.
     exact = (
         missions.filter(F.col("exact"))
         .select(
@@ -263,26 +310,31 @@ def site_coverage_area(missions: DataFrame, cell: float = COVER_CELL_DEGREES, ro
         F.array_min("ys").alias("miny"),
         F.array_max("ys").alias("maxy"),
     )
-    gridded = boxed.select("site", "xs", "ys", F.inline(_cell_keys(cell)))
+    # The distinct rings are spread over an explicit number of partitions:
+    # adaptive execution would pack this small but CPU-heavy table into one
+    # task.  Copies were already combined map-side by the de-duplication, so
+    # no ring is moved twice and no hot ring lands in one task.
+    parts = int(missions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["site", "cx", "cy"]
+    gridded = boxed.repartition(parts).select("site", "xs", "ys", F.inline(_cell_keys(cell)))
     pieces = (
-        gridded.select("site", "cx", "cy", _piece_udf(cell)("xs", "ys", "cx", "cy").alias("p"))
-        .filter(F.col("p").isNotNull())
-        .select("site", "cx", "cy", "p.*")
-        .checkpoint()
+        gridded.select(*keys, _piece_udf(cell)("xs", "ys", "cx", "cy").alias("p"))
+        .filter(F.col("p.full").isNotNull())
+        .select(*keys, "p.*")
     )
-    keys = ["site", "cx", "cy"]
-    cells = pieces.groupBy(*keys).agg(F.max("full").alias("full"), F.max("cell_area_m2").alias("cell_area_m2"))
-    full_cells = cells.filter(F.col("full")).select("site", F.col("cell_area_m2").alias("area_m2"))
-    open_cells = cells.filter(~F.col("full")).select(*[F.col(k).alias(f"o_{k}") for k in keys])
-    same_cell = functools.reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"o_{k}")) for k in keys])
-    partial = (
-        pieces.filter(~F.col("full"))
-        .join(open_cells, same_cell, "left_semi")
-        .select(*keys, "px", "py")
-        .groupBy(*keys)
-        .applyInPandas(_union_group, "site string, area_m2 double")
+    # Per cell: full if any piece covers it, else the open pieces, whose count
+    # is bounded by the distinct rings whose border crosses that one cell.
+    cells = pieces.groupBy(*keys).agg(
+        F.max("full").alias("full"),
+        F.max("cell_area_m2").alias("cell_area_m2"),
+        F.collect_list(F.when(~F.col("full"), F.struct("px", "py"))).alias("pieces"),
+    )
+    area = F.when(F.col("full"), F.col("cell_area_m2")).otherwise(F.col("open_area"))
+    covered = (
+        cells.select("site", "full", "cell_area_m2", _union_udf(F.when(~F.col("full"), F.col("pieces"))).alias("open_area"))
+        .groupBy("site")
+        .agg(F.sum(area).alias("covered_area_m2"))
     )
-    covered = full_cells.unionByName(partial).groupBy("site").agg(F.sum("area_m2").alias("covered_area_m2"))
     counts = exact.groupBy("site").agg(
         F.countDistinct("path").alias("missions"), F.sum("area_m2").alias("summed_area_m2")
     )
