@@ -5,7 +5,8 @@ grid cell its bounding box touches, rings sharing a cell are paired by an
 equi-join on the cell, and each pair is kept only in the one cell that holds
 the lower-left corner of the two boxes' intersection, so no pair is emitted
 twice and no global distinct is needed.  The exact overlap area of each
-candidate pair is computed by a small vectorised Python kernel.
+candidate pair is computed by a small vectorised Python kernel, once per pair
+of distinct geometries.
 """
 
 from __future__ import annotations
@@ -130,14 +131,32 @@ def _cells(cell: float) -> F.Column:
     )
 
 
+def _with_boxes(rings: DataFrame) -> DataFrame:
+    """path, xs, ys and the bounding box of each ring held as arrays."""
+    return rings.select(
+        "path",
+        "xs",
+        "ys",
+        F.array_min("xs").alias("minx"),
+        F.array_max("xs").alias("maxx"),
+        F.array_min("ys").alias("miny"),
+        F.array_max("ys").alias("maxy"),
+    )
+
+
 def overlap_candidates(rings: DataFrame, ring_col: str = "ring", cell: float = CELL_DEGREES) -> DataFrame:
-    """Pairs (a < b) of rings whose bounding boxes overlap, each pair once.
+    """Pairs (a < b) of rings whose bounding boxes overlap, each pair once."""
+    return _pair_candidates(ring_extents(rings, ring_col), cell)
+
+
+def _pair_candidates(ext: DataFrame, cell: float) -> DataFrame:
+    """Pairs (a < b) of boxed rings whose bounding boxes overlap, each pair once.
 
     The ring table feeds both sides of the self-join, so it is checkpointed
     to the shared folder first: the rings are derived once, not per side.
     """
-    checkpoint_root(rings.sparkSession)
-    ext = ring_extents(rings, ring_col).checkpoint()
+    checkpoint_root(ext.sparkSession)
+    ext = ext.checkpoint()
     gridded = ext.select("*", F.explode(_cells(cell)).alias("cell"))
     a = gridded.select(*[F.col(c).alias(f"a_{c}") for c in gridded.columns])
     b = gridded.select(*[F.col(c).alias(f"b_{c}") for c in gridded.columns])
@@ -169,19 +188,61 @@ def _array_ring_area(xs: str, ys: str) -> F.Column:
 
 def overlapping_footprints(buffers: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
     """Pairs of exact buffered rings that share interior area in (lon, lat),
-    with the overlap as a share of the smaller ring."""
-    cand = overlap_candidates(buffers.filter(F.col("exact")), "ring", cell)
+    with the overlap as a share of the smaller ring.
+
+    Identical rings under several paths (copies of one archive) are found
+    first and stand in for one geometry: the grid join and the area kernel
+    run once per pair of distinct geometries, and the result is expanded to
+    the paths of each.  Copies of one geometry pair with each other at share
+    1.  A footprint copied many times so costs its output rows only, not a
+    kernel call per copy pair in every cell it covers.
+    """
+    spark = buffers.sparkSession
+    checkpoint_root(spark)
+    r = F.col("ring")
+    # Read by the geometry grouping and by the join back to it: checkpointed
+    # so the rings are derived from the archives once.
+    exact = (
+        buffers.filter(F.col("exact"))
+        .select(
+            "path",
+            F.transform(r, lambda p: p.getField("x")).alias("xs"),
+            F.transform(r, lambda p: p.getField("y")).alias("ys"),
+        )
+        .checkpoint()
+    )
+    # Each distinct geometry is named by its smallest path (combined map-side).
+    geoms = exact.groupBy("xs", "ys").agg(F.min("path").alias("gid"))
+    members = (
+        exact.join(geoms, ["xs", "ys"])
+        .select("path", "gid", "xs", "ys", (_array_ring_area("xs", "ys") > 0).alias("solid"))
+        .checkpoint()
+    )
+    distinct = members.filter(F.col("path") == F.col("gid")).select(F.col("gid").alias("path"), "xs", "ys")
+    cand = _pair_candidates(_with_boxes(distinct), cell)
     area = _overlap_area("a_xs", "a_ys", "b_xs", "b_ys")
-    area_a = _array_ring_area("a_xs", "a_ys")
-    area_b = _array_ring_area("b_xs", "b_ys")
-    df = cand.select(
-        F.col("a_path").alias("path_a"),
-        F.col("b_path").alias("path_b"),
-        area.alias("overlap"),
-        F.least(area_a, area_b).alias("smaller"),
+    smaller = F.least(_array_ring_area("a_xs", "a_ys"), _array_ring_area("b_xs", "b_ys"))
+    pairs = cand.select(
+        F.col("a_path").alias("ga"), F.col("b_path").alias("gb"), area.alias("overlap"), smaller.alias("smaller")
     )
     share = F.least(F.try_divide(F.col("overlap"), F.col("smaller")), F.lit(1.0))
-    return df.filter(F.col("overlap") > F.col("smaller") * TOUCH_SHARE).select("path_a", "path_b", share.alias("overlap_share"))
+    geometry_pairs = pairs.filter(F.col("overlap") > F.col("smaller") * TOUCH_SHARE).select(
+        "ga", "gb", share.alias("overlap_share")
+    )
+    who = members.select("path", "gid", "solid")
+    a = who.select(F.col("path").alias("pa"), F.col("gid").alias("ga"))
+    b = who.select(F.col("path").alias("pb"), F.col("gid").alias("gb"))
+    across = geometry_pairs.join(a, "ga").join(b, "gb").select(
+        F.least("pa", "pb").alias("path_a"), F.greatest("pa", "pb").alias("path_b"), "overlap_share"
+    )
+    solid = who.filter(F.col("solid"))
+    copies = (
+        solid.select(F.col("path").alias("path_a"), "gid")
+        .join(solid.select(F.col("path").alias("path_b"), "gid"), "gid")
+        .filter(F.col("path_a") < F.col("path_b"))
+        .select("path_a", "path_b", F.lit(1.0).alias("overlap_share"))
+    )
+    return across.unionByName(copies)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
