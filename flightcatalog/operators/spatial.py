@@ -186,16 +186,16 @@ def _array_ring_area(xs: str, ys: str) -> F.Column:
     return F.abs(F.aggregate(F.sequence(F.lit(1), F.size(xs) - 1), F.lit(0.0), term)) / 2
 
 
-def overlapping_footprints(buffers: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
-    """Pairs of exact buffered rings that share interior area in (lon, lat),
-    with the overlap as a share of the smaller ring.
-
-    Identical rings under several paths (copies of one archive) are found
-    first and stand in for one geometry: the grid join and the area kernel
-    run once per pair of distinct geometries, and the result is expanded to
-    the paths of each.  Copies of one geometry pair with each other at share
-    1.  A footprint copied many times so costs its output rows only, not a
-    kernel call per copy pair in every cell it covers.
+def geometry_overlaps(buffers: DataFrame, cell: float = CELL_DEGREES) -> tuple[DataFrame, DataFrame]:
+    """Overlaps between distinct geometries.
+
+    Identical rings under several paths (copies of one archive) stand in for
+    one geometry, named by its smallest path (``gid``).  Returns the members
+    (path, gid, solid: the ring has area) and the pairs of distinct
+    geometries (ga < gb) that share interior area, with the overlap as a
+    share of the smaller ring.  The grid join and the area kernel run once
+    per pair of distinct geometries, so a footprint copied many times costs
+    no kernel call per copy pair.
     """
     spark = buffers.sparkSession
     checkpoint_root(spark)
@@ -229,7 +229,17 @@ def overlapping_footprints(buffers: DataFrame, cell: float = CELL_DEGREES) -> Da
     geometry_pairs = pairs.filter(F.col("overlap") > F.col("smaller") * TOUCH_SHARE).select(
         "ga", "gb", share.alias("overlap_share")
     )
-    who = members.select("path", "gid", "solid")
+    return members.select("path", "gid", "solid"), geometry_pairs
+
+
+def overlapping_footprints(buffers: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """Pairs of exact buffered rings that share interior area in (lon, lat),
+    with the overlap as a share of the smaller ring.
+
+    Overlaps are measured between distinct geometries and expanded to the
+    paths of each; copies of one geometry pair with each other at share 1.
+    """
+    who, geometry_pairs = geometry_overlaps(buffers, cell)
     a = who.select(F.col("path").alias("pa"), F.col("gid").alias("ga"))
     b = who.select(F.col("path").alias("pb"), F.col("gid").alias("gb"))
     across = geometry_pairs.join(a, "ga").join(b, "gb").select(
@@ -275,15 +285,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
-def footprint_clusters(buffers: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Connected areas of overlapping exact buffered footprints."""
-    nodes = buffers.filter(F.col("exact")).select(F.col("path").alias("node"))
-    edges = overlaps.select(F.col("path_a").alias("a"), F.col("path_b").alias("b"))
+def footprint_clusters(buffers: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """Connected areas of overlapping exact buffered footprints.
+
+    Components are found on the graph of distinct geometries, so copies of
+    one footprint add no edges; each path then takes its geometry's label.
+    A ring without area overlaps nothing, so each of its paths is alone.
+    The smallest geometry name in a component is its smallest path.
+    """
+    who, geometry_pairs = geometry_overlaps(buffers, cell)
+    solid = who.filter(F.col("solid"))
+    nodes = solid.filter(F.col("path") == F.col("gid")).select(F.col("gid").alias("node"))
+    edges = geometry_pairs.select(F.col("ga").alias("a"), F.col("gb").alias("b"))
     labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("path"), F.col("label").alias("cluster_id"), "cluster_size"
+    labelled = solid.join(labels.withColumnRenamed("node", "gid"), "gid").select("path", "label").unionByName(
+        who.filter(~F.col("solid")).select("path", F.col("path").alias("label"))
     )
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("cluster_size"))
+    return labelled.join(sizes, "label").select("path", F.col("label").alias("cluster_id"), "cluster_size")
 
 
 def ring_key(ring_col: str = "ring") -> F.Column:

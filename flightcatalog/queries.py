@@ -29,7 +29,7 @@ from .plans import catalog
 from .plans import survey_sync as ss
 from .plans import upsert
 from .plans import user_sync as us
-from .session import checkpoint_root, new_work_dir
+from .session import new_work_dir
 from .streaming import catalog_stream as cs
 
 # ---------------------------------------------------------------------------
@@ -197,9 +197,7 @@ def overlapping_footprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def footprint_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    checkpoint_root(spark)
-    buffers = fp.buffer_footprints(missions.accepted(_records(spark, folder))).checkpoint()
-    return spatial.footprint_clusters(buffers, spatial.overlapping_footprints(buffers))
+    return spatial.footprint_clusters(fp.buffer_footprints(missions.accepted(_records(spark, folder))))
 
 
 def repeat_flights(spark: SparkSession, folder: str) -> DataFrame:

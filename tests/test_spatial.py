@@ -76,3 +76,55 @@ def test_overlaps_on_tables_match_every_pair(spark, sf001):
     rows = [(r["path"], [tuple(p) for p in r["ring"]] if r["ring"] else None, bool(r["exact"])) for r in buffers]
     rows = [r for r in rows if r[1] is not None]
     _check(queries.overlapping_footprints(spark, sf001).collect(), _brute(rows))
+
+
+def _brute_clusters(rows):
+    """Union-find over the brute-force overlap pairs."""
+    parent = {r[0]: r[0] for r in rows if r[2]}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in _brute(rows):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for p in parent:
+        groups.setdefault(find(p), []).append(p)
+    return {p: (min(g), len(g)) for g in groups.values() for p in g}
+
+
+def _cluster_rows(df):
+    return {r["path"]: (r["cluster_id"], r["cluster_size"]) for r in df.collect()}
+
+
+def test_clusters_of_made_up_rings(spark):
+    rows = [
+        ("a", _rect(147.000, -42.000, 0.010, 0.010), True),
+        ("b", _rect(147.005, -42.005, 0.010, 0.010), True),
+        ("c", _rect(146.990, -42.000, 0.010, 0.010), True),
+        ("d1", _rect(147.008, -41.995, 0.004, 0.004), True),
+        ("d2", _rect(147.008, -41.995, 0.004, 0.004), True),
+        ("e1", [(147.0, -42.0, 0.0), (147.002, -42.0, 0.0), (147.004, -42.0, 0.0), (147.0, -42.0, 0.0)], True),
+        ("e2", [(147.0, -42.0, 0.0), (147.002, -42.0, 0.0), (147.004, -42.0, 0.0), (147.0, -42.0, 0.0)], True),
+        ("f", _rect(147.001, -41.999, 0.002, 0.002), False),
+        ("g", _rect(150.0, -30.0, 0.01, 0.01), True),
+        # A chain g - h - i where g and i do not meet.
+        ("h", _rect(150.008, -30.0, 0.01, 0.01), True),
+        ("i", _rect(150.016, -30.0, 0.01, 0.01), True),
+    ]
+    got = _cluster_rows(spatial.footprint_clusters(spark.createDataFrame(rows, SCHEMA)))
+    want = _brute_clusters(rows)
+    assert want["i"] == ("g", 3) and want["d2"] == ("a", 4) and want["e2"] == ("e2", 1)
+    assert got == want
+
+
+def test_clusters_on_tables(spark, sf001):
+    from flightcatalog import queries
+
+    buffers = queries.buffer_footprints(spark, sf001).collect()
+    rows = [(r["path"], [tuple(p) for p in r["ring"]], bool(r["exact"])) for r in buffers if r["ring"]]
+    assert _cluster_rows(queries.footprint_clusters(spark, sf001)) == _brute_clusters(rows)
