@@ -163,7 +163,7 @@ def add_areas(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Contract-shaped views over a table that has the columns above.
+# Result views over a table that has the columns above.
 
 
 def build_footprints(df: DataFrame) -> DataFrame:
