@@ -256,12 +256,13 @@ def _piece_udf(cell: float):
 
 @F.pandas_udf(T.DoubleType())
 def _union_kernel(pieces: pd.Series) -> pd.Series:
+    """Union area of each cell's open pieces; 0 for a full cell (null)."""
     out = []
-    for cell_pieces_ in pieces:
-        if cell_pieces_ is None or len(cell_pieces_) == 0:
+    for in_cell in pieces:
+        if in_cell is None or len(in_cell) == 0:
             out.append(0.0)
             continue
-        out.append(union_area([(np.asarray(p["px"], dtype=float), np.asarray(p["py"], dtype=float)) for p in cell_pieces_]))
+        out.append(union_area([(np.asarray(p["px"], dtype=float), np.asarray(p["py"], dtype=float)) for p in in_cell]))
     return pd.Series(out, dtype="float64")
 
 
