@@ -29,7 +29,7 @@ from .plans import catalog
 from .plans import survey_sync as ss
 from .plans import upsert
 from .plans import user_sync as us
-from .session import new_work_dir
+from .session import checkpoint_root, new_work_dir
 from .streaming import catalog_stream as cs
 
 # ---------------------------------------------------------------------------
@@ -229,8 +229,11 @@ def stale_mission_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misplaced_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The survey table is read twice by the job; a checkpoint of it (one row
+    per survey) saves deriving it from the listing twice."""
     listing = _listing(spark, folder)
-    return sv.misplaced_archives(sv.discover_surveys(listing), listing)
+    checkpoint_root(spark)
+    return sv.misplaced_archives(sv.discover_surveys(listing).checkpoint(), listing)
 
 
 def survey_counts_by_site(spark: SparkSession, folder: str) -> DataFrame:
