@@ -175,3 +175,20 @@ def test_site_coverage_bounds_on_tables(spark, sf001):
         assert r["distinct_footprints"] <= r["missions"]
     accepted = queries.footprint_area(spark, sf001).agg(F.sum("buffered_area_m2")).first()[0]
     assert sum(r["summed_area_m2"] for r in rows) == pytest.approx(accepted, rel=1e-9)
+
+
+def test_site_of_paths(spark):
+    from flightcatalog.operators.surveys import site_of
+
+    paths = [
+        "file:/data/surveys/ABC/20240101/survey_x/metadata/a.kmz",
+        "/data/surveys/ABC/20240101/survey_x/metadata/a.kmz",
+        "file:///data/surveys/DEF/x.kmz",
+        "file:/data/surveys/a.kmz",
+        "file:/data/surveysX/GHI/x.kmz",
+        "file:/elsewhere/data/surveys/JKL/x.kmz",
+        None,
+    ]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = [r[0] for r in df.select(site_of(F.col("path"), "/data/surveys/")).collect()]
+    assert got == ["ABC", "ABC", "DEF", None, None, None, None]
