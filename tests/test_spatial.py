@@ -13,6 +13,7 @@ SCHEMA = "path string, ring array<struct<x:double,y:double,z:double>>, exact boo
 
 
 def _rect(x0, y0, w, h):
+    """A made-up rectangular ring for the tests, in degrees."""
     xs = [x0, x0 + w, x0 + w, x0, x0]
     ys = [y0, y0, y0 + h, y0 + h, y0]
     return [(float(x), float(y), 0.0) for x, y in zip(xs, ys)]
