@@ -39,7 +39,11 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def linked_groups(
-    buckets: DataFrame, near: Callable[[Column, Column], Column], verify: Callable[[DataFrame], DataFrame]
+    buckets: DataFrame,
+    near: Callable[[Column, Column], Column],
+    verify: Callable[[DataFrame], DataFrame],
+    details: DataFrame | None = None,
+    closer: Callable[[Column, Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Groups of rows (bucket, id, traits) that meet in a bucket and pass ``verify``.
 
@@ -48,12 +52,17 @@ def linked_groups(
     against the smallest id of its bucket, which settles a bucket of copies in
     one test a row.  Then rows that are still apart from that group are tested
     against the rest of the bucket, so no link is lost, while a large group
-    never forms all its pairs.  Returns id and group for all linked rows.
+    never forms all its pairs.  ``closer(details, details, bucket)`` may narrow
+    the pairs of that second pass by a table ``details`` (id, details); it must
+    hold for every true link in at least one bucket.  Returns id and group for
+    all linked rows.
     """
+    # Both uses below read one exchange.
+    buckets = buckets.repartition("bucket")
     first = buckets.groupBy("bucket").agg(
         F.min(F.struct("id", "traits")).alias("first"), F.count(F.lit(1)).alias("members")
     )
-    shared = stored(buckets.join(first.filter("members > 1").drop("members"), "bucket"), "buckets")
+    shared = stored(buckets.join(first.filter("members > 1"), "bucket"), "buckets")
 
     candidates = shared.filter((F.col("id") != F.col("first.id")) & near(F.col("traits"), F.col("first.traits")))
     links = stored(verify(candidates.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()), "links")
@@ -62,7 +71,8 @@ def linked_groups(
     own = groups.select("id", F.col("group").alias("_own"))
     lead = groups.select(F.col("id").alias("_first"), F.col("group").alias("_lead"))
     members = (
-        shared.select("bucket", "id", "traits", F.col("first.id").alias("_first"))
+        shared.filter("members > 2")  # the only pair of two has been tested
+        .select("bucket", "id", "traits", F.col("first.id").alias("_first"))
         .join(own, "id", "left")
         .join(lead, "_first", "left")
         .select(
@@ -74,11 +84,16 @@ def linked_groups(
             F.coalesce("_lead", "_first").alias("lead"),
         )
     )
-    apart = members.filter("own != lead").alias("x")
-    rest = members.filter("NOT tested").alias("y")
-    pairs = apart.join(rest, F.expr("x.bucket = y.bucket AND x.own != y.own")).filter(
-        near(F.col("x.traits"), F.col("y.traits"))
-    )
+    members = stored(members, "members")
+    apart = members.filter("own != lead")
+    rest = members.filter("NOT tested").join(apart.select("bucket").distinct(), "bucket", "left_semi")
+    if details is not None:
+        apart, rest = apart.join(details, "id"), rest.join(details, "id")
+    apart, rest = apart.alias("x"), rest.alias("y")
+    condition = F.expr("x.bucket = y.bucket AND x.own != y.own") & near(F.col("x.traits"), F.col("y.traits"))
+    if closer is not None:
+        condition &= closer(F.col("x.details"), F.col("y.details"), F.col("x.bucket"))
+    pairs = apart.join(rest, condition)
     pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = stored(verify(pairs), "links")
     return groups if more.isEmpty() else connected(links.union(more))

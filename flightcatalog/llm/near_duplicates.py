@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flightcatalog.llm import hashing
 from flightcatalog.llm.alignment import aligned
 from flightcatalog.llm.groups import linked_groups
-from flightcatalog.llm.tables import stored
+from flightcatalog.llm.tables import by_keys, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -29,6 +29,8 @@ SKETCHES = 40
 SAMPLED = 6
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
+#: 64-bit words of the parity sketch.
+PARITY = 16
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -62,6 +64,16 @@ def sketches(values: np.ndarray) -> np.ndarray:
     return hashing.mixed(total).view(np.int64)
 
 
+def parity(values: np.ndarray) -> np.ndarray:
+    """Whether each of 1024 slots holds an odd number of the shingles.
+
+    Two sketches differ in at most as many bits as the documents have shingles
+    that only one of them holds.
+    """
+    slots = np.bincount((hashing.mixed(values) >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY)
+    return np.packbits((slots & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
@@ -69,8 +81,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             values = shingles(text)
             if len(values):
                 digest = hashlib.blake2b(values.tobytes(), digest_size=16).digest()
-                out.append((doc_id, digest, len(values), sketches(values)))
-        yield pd.DataFrame(out, columns=["doc_id", "digest", "shingles", "sketches"])
+                out.append((doc_id, digest, len(values), sketches(values), parity(values)))
+        yield pd.DataFrame(out, columns=["doc_id", "digest", "shingles", "sketches", "parity"])
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,12 +112,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     known = stored(
         texts.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(
-            _sketch, "doc_id long, digest binary, shingles int, sketches array<long>"
+            _sketch, "doc_id long, digest binary, shingles int, sketches array<long>, parity array<long>"
         ),
         "sketches",
     )
     # Equal texts are one node; its smallest doc_id stands for all.
-    nodes = known.groupBy("digest").agg(F.min(F.struct("doc_id", "shingles", "sketches")).alias("node"))
+    nodes = known.groupBy("digest").agg(F.min(F.struct("doc_id", "shingles", "sketches", "parity")).alias("node"))
+    nodes = stored(nodes.select("digest", "node"), "distinct-texts")
+    words = [F.get("node.parity", F.lit(i)).alias(f"p{i}") for i in range(PARITY)]
+    details = nodes.select(
+        F.col("node.doc_id").alias("id"), F.struct("node.shingles", "node.sketches", *words).alias("details")
+    )
     buckets = nodes.select(
         F.explode("node.sketches").alias("bucket"), F.col("node.doc_id").alias("id"), F.col("node.shingles").alias("traits")
     )
@@ -113,18 +130,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     def near(x, y):
         return F.least(x, y) >= SIMILARITY * F.greatest(x, y)
 
+    def closer(x, y, bucket):
+        apart = sum((F.bit_count(x[f"p{i}"].bitwiseXOR(y[f"p{i}"])) for i in range(PARITY)), F.lit(0))
+        # The shingles that only one document holds, at the least similarity.
+        allowed = (1 - SIMILARITY) / (1 + SIMILARITY) * (x["shingles"] + y["shingles"]) + 1e-6
+        # A pair that meets in several buckets counts in the first.
+        return (apart <= allowed) & (F.get(F.array_intersect(x["sketches"], y["sketches"]), F.lit(0)) == bucket)
+
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        needed = stored(texts.join(ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
+        needed = stored(by_keys(texts, "doc_id", ids)[0].join(ids, "doc_id"), "texts")
         left = needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
         right = needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
         return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInPandas(
             _similar, "a long, b long"
         )
 
-    groups = linked_groups(buckets, near, verify)
-    node_of = known.groupBy("digest").agg(F.min("doc_id").alias("id")).join(groups, "id", "left")
+    groups = linked_groups(buckets, near, verify, details, closer)
+    node_of = nodes.select("digest", F.col("node.doc_id").alias("id")).join(groups, "id", "left")
     named = known.select("doc_id", "digest").join(
         node_of.select("digest", F.coalesce("group", "id").alias("group_id")), "digest"
     )

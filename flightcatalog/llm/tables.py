@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightcatalog.session import checkpoint_root
@@ -22,6 +22,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Size of the key filter below; it bounds what is broadcast.
+SLOTS = 1 << 20
+
+
+def by_keys(df: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows whose ``key`` may be in ``keys`` and rows whose key is not.
+
+    ``keys`` has one column.  Keys are hashed into a fixed number of slots, so
+    that rows without a partner (most, while ``keys`` is short) stay out of the
+    shuffle of the join that follows.
+    """
+
+    def slot(column: str) -> Column:
+        return F.coalesce(F.pmod(F.xxhash64(column), F.lit(SLOTS)), F.lit(-1))
+
+    taken = F.broadcast(keys.select(slot(keys.columns[0]).alias("_slot")).distinct())
+    here = slot(key) == F.col("_slot")
+    return df.join(taken, here, "left_semi"), df.join(taken, here, "left_anti")
+
+
 def with_row_numbers(df: DataFrame, order: list[str], name: str) -> DataFrame:
     """Add the 0-based position of each row in the order of ``order``.
 
