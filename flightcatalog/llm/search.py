@@ -17,6 +17,10 @@ from flightcatalog.llm.blocks import highest, merged, search_blocks
 
 #: Queries scored together; their score arrays stay in the processor's cache.
 TILE = 64
+#: A term is common if at least one row in so many has it; common terms are
+#: added so many at a time.
+SPREAD = 4
+TERMS = 16
 
 
 def _postings(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -46,18 +50,24 @@ def _search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         rows = rows.drop_duplicates("id").sort_values("id").reset_index(drop=True)
         ids, kind = rows["id"].to_numpy(), _score_type(queries, rows)
         postings = {term: (row, weight.astype(kind)) for term, row, weight in _postings(rows)}
+        # Terms that many rows have are kept as whole lines of weights.
+        common = {term: i for i, term in enumerate(t for t, (row, _) in postings.items() if SPREAD * len(row) >= len(rows))}
+        lines = np.zeros((len(common), len(rows)), kind)
+        for term, i in common.items():
+            lines[i, postings[term][0]] = postings[term][1]
         found = []
         for start in range(0, len(queries), TILE):
             tile = queries.iloc[start : start + TILE]
             scores = np.zeros((len(tile), len(rows)), kind)
+            weights = np.zeros((len(tile), len(common)), kind)
             for term, of, weight in _postings(tile):
-                if term in postings:
+                if term in common:
+                    weights[of, common[term]] = weight
+                elif term in postings:
                     row, posted = postings[term]
-                    added = np.multiply.outer(weight.astype(kind), posted)
-                    if added.shape == scores.shape:  # every query and row has the term, in order
-                        scores += added
-                    else:
-                        scores[np.ix_(of, row)] += added
+                    scores[np.ix_(of, row)] += np.multiply.outer(weight.astype(kind), posted)
+            for term in range(0, len(common), TERMS):
+                scores += weights[:, term : term + TERMS] @ lines[term : term + TERMS]
             for own, line in zip(tile["id"], scores, strict=True):
                 best = highest(line, k + 1)  # one more, as the query may be among them
                 best = best[ids[best] != own][:k]
