@@ -61,15 +61,18 @@ def words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(lines)
 
 
-def labelled(values: np.ndarray) -> np.ndarray:
-    """Make repeated values distinct by the number of their occurrence."""
-    order = np.argsort(values, kind="stable")
-    ranked = values[order]
+def labelled(values: np.ndarray, part: np.ndarray | None = None) -> np.ndarray:
+    """Make repeated values distinct by the number of their occurrence, counted
+    in each ``part`` anew if given."""
+    keys = values if part is None else part.astype(np.uint64) << np.uint64(40) | values >> np.uint64(24)
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
     new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
     if new.all():
         return values
     first = np.flatnonzero(new)
     occurrence = np.arange(len(values)) - np.repeat(first, np.diff(np.append(first, len(values))))
     out = np.empty_like(values)
-    out[order] = np.where(occurrence > 0, mixed(ranked + occurrence.astype(np.uint64)), ranked)
+    own = values[order]
+    out[order] = np.where(occurrence > 0, mixed(own + occurrence.astype(np.uint64)), own)
     return out

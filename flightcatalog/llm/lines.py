@@ -19,27 +19,37 @@ from pyspark.sql import functions as F
 from flightcatalog.llm import hashing
 from flightcatalog.llm.alignment import aligned
 from flightcatalog.llm.groups import linked_groups
-from flightcatalog.llm.tables import stored
+from flightcatalog.llm.tables import by_keys, stored
 
 SIMILARITY = 0.8
 BITS_APART = 3
+LINES = ("doc_id", "line", "hash", "simhash", "words", "parity")
 #: (first bit, width) of the five blocks of a SimHash.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
-def line_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line number, hash and SimHash of every line that has words."""
+def line_hashes(text: str | None) -> tuple[np.ndarray, ...]:
+    """Line number, hash, SimHash, number of words and word parity of every line
+    that has words.
+
+    The parity has a bit for each of 64 slots that holds an odd number of words,
+    so two lines differ in at least as many words as bits.
+    """
     words, line = hashing.words(text)
     if not len(words):
-        return line, words.view(np.int64), words.view(np.int64)
+        empty = words.view(np.int64)
+        return line, empty, empty, empty, empty
     starts = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
     counts = np.diff(np.append(starts, len(words)))
     within = np.arange(len(words)) - np.repeat(starts, counts)
     whole = hashing.mixed(np.add.reduceat(words * hashing.POWERS[within % hashing.BLOCK], starts))
+    # Each repeat of a word counts on its own, or frequent words decide all bits.
+    words = hashing.labelled(words, line)
     bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
     ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
     similar = np.packbits(2 * ones > counts[:, None], axis=1).view(np.int64).ravel()
-    return line[starts], whole.view(np.int64), similar
+    parity = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), starts)
+    return line[starts], whole.view(np.int64), similar, counts, parity.view(np.int64)
 
 
 def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -47,9 +57,9 @@ def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for start in range(0, len(batch), 1000):
             part = batch.iloc[start : start + 1000]
             found = [line_hashes(t) for t in part["text"]]
-            line, whole, similar = (np.concatenate(x) for x in zip(*found, strict=True))
             ids = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found])
-            yield pd.DataFrame({"doc_id": ids, "line": line, "hash": whole, "simhash": similar})
+            columns = (np.concatenate(x) for x in zip(*found, strict=True))
+            yield pd.DataFrame(dict(zip(LINES, [ids, *columns], strict=True)))
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,10 +93,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     without words are no repeats.  Rows without a doc_id or text have none.
     """
     texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = stored(texts.mapInPandas(_hash_lines, "doc_id long, line int, hash long, simhash long"), "lines")
+    lines = stored(texts.mapInPandas(_hash_lines, "doc_id long, line int, hash long, simhash long, words int, parity long"), "lines")
     distinct = stored(
         lines.groupBy("hash").agg(
-            F.min("simhash").alias("simhash"), F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n")
+            F.min(F.struct("doc_id", "line")).alias("first"),
+            F.count(F.lit(1)).alias("n"),
+            *[F.min(c).alias(c) for c in ("simhash", "words", "parity")],
         ),
         "distinct-lines",
     )
@@ -95,6 +107,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def near(x: Column, y: Column) -> Column:
         return F.bit_count(x.bitwiseXOR(y)) <= BITS_APART
 
+    details = distinct.select(F.col("hash").alias("id"), F.struct("words", "parity").alias("details"))
+
+    def closer(x: Column, y: Column, bucket: Column) -> Column:
+        apart = F.bit_count(x["parity"].bitwiseXOR(y["parity"]))
+        return apart <= (1 - SIMILARITY) * (x["words"] + y["words"]) + 1e-6
+
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         wanted = (
@@ -104,7 +122,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("first.doc_id")
             .agg(F.collect_list(F.struct("hash", "first.line")).alias("wanted"))
         )
-        split = texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select(F.struct(F.split("text", "\n").alias("lines"), "wanted").alias("s"))
+        wanted = stored(wanted, "wanted-lines")
+        near_texts, _ = by_keys(texts, "doc_id", wanted.select("doc_id"))
+        split = near_texts.join(wanted, "doc_id").select(
+            F.struct(F.split("text", "\n").alias("lines"), "wanted").alias("s")
+        )
         needed = stored(
             split.select(
                 F.inline(F.flatten(F.transform(F.array("s"), lambda s: F.transform(
@@ -117,7 +139,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         return pairs.join(left, "a").join(right, "b").mapInPandas(_similar, "a long, b long")
 
-    groups = linked_groups(buckets, near, verify)
+    groups = linked_groups(buckets, near, verify, details, closer)
     named = distinct.join(groups.select(F.col("id").alias("hash"), "group"), "hash", "left")
     named = named.withColumn("group", F.coalesce("group", "hash"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).filter("n > 1")
@@ -147,8 +169,11 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
 
     An empty table gives an empty result; a null or empty text stays as it is.
     """
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    rows = docs.select(F.struct("*").alias("_doc")).join(found, F.col("_doc.doc_id") == F.col("_id"), "left")
+    found = stored(repeated_lines(docs), "repeats").select(
+        F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats")
+    )
+    changed, same = by_keys(docs.select(F.struct("*").alias("_doc")), "_doc.doc_id", found.select("_id"))
+    rows = changed.join(found, F.col("_doc.doc_id") == F.col("_id"), "left").unionByName(same, allowMissingColumns=True)
     text = F.when(F.col("_repeats").isNull(), F.col("_doc.text")).otherwise(_without(F.col("_doc.text"), F.col("_repeats")))
     return rows.select(F.col("_doc").withField("text", text).alias("document"), F.col("_repeats").alias("repeats"))
 
