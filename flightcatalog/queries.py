@@ -363,13 +363,22 @@ def user_metadata_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Incremental jobs
 
 
+def _archive_source(folder: str) -> str:
+    """The archive table as a stream source.
+
+    A stream takes a folder or a pattern; this pattern matches the table both as
+    one file and as a folder of part files.
+    """
+    return os.path.join(folder, f"{tables.ARCHIVES}.parque[t]")
+
+
 def stream_mission_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the archive table through the incremental catalogue job and
     return the catalogue it built."""
     work = new_work_dir(spark, "catalog-stream")
     catalog_path, rejects_path = os.path.join(work, "catalog"), os.path.join(work, "rejects")
     cs.stream_mission_catalog(
-        spark, folder, catalog_path, rejects_path, os.path.join(work, "checkpoint"), glob=f"{tables.ARCHIVES}.parquet"
+        spark, _archive_source(folder), catalog_path, rejects_path, os.path.join(work, "checkpoint")
     )
     return cs.read_batches(spark, catalog_path, cs.CATALOG_SCHEMA)
 
@@ -377,7 +386,7 @@ def stream_mission_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def daily_archive_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "daily-arrivals")
     out = os.path.join(work, "daily")
-    cs.daily_archive_arrivals(spark, folder, out, os.path.join(work, "checkpoint"), glob=f"{tables.ARCHIVES}.parquet")
+    cs.daily_archive_arrivals(spark, _archive_source(folder), out, os.path.join(work, "checkpoint"))
     return spark.read.parquet(out)
 
 

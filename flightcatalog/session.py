@@ -58,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to storage that every executor can reach")
         # A core setting: it cannot be changed on a running session, so the
         # fresh folder is registered with the context only.
         root = tempfile.mkdtemp(prefix="flightcatalog-")
