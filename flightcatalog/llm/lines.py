@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flightcatalog.llm import hashing
 from flightcatalog.llm.alignment import aligned
 from flightcatalog.llm.groups import linked_groups
-from flightcatalog.llm.tables import by_keys, stored
+from flightcatalog.llm.tables import by_keys, in_parts, stored
 
 SIMILARITY = 0.8
 BITS_APART = 3
@@ -53,13 +53,11 @@ def line_hashes(text: str | None) -> tuple[np.ndarray, ...]:
 
 
 def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for start in range(0, len(batch), 1000):
-            part = batch.iloc[start : start + 1000]
-            found = [line_hashes(t) for t in part["text"]]
-            ids = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found])
-            columns = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pd.DataFrame(dict(zip(LINES, [ids, *columns], strict=True)))
+    for part in in_parts(batches):
+        found = [line_hashes(t) for t in part["text"]]
+        ids = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found])
+        columns = (np.concatenate(x) for x in zip(*found, strict=True))
+        yield pd.DataFrame(dict(zip(LINES, [ids, *columns], strict=True)))
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flightcatalog.llm import hashing
 from flightcatalog.llm.alignment import aligned
 from flightcatalog.llm.groups import linked_groups
-from flightcatalog.llm.tables import by_keys, stored
+from flightcatalog.llm.tables import by_keys, in_parts, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -75,7 +75,7 @@ def parity(values: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in in_parts(batches):
         out = []
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             values = shingles(text)
@@ -87,7 +87,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     last, values = None, None
-    for batch in batches:
+    for batch in in_parts(batches):
         keep = []
         for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"], strict=True):
             if a != last:

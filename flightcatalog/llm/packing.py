@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightcatalog.llm.tables import stored
+from flightcatalog.llm.tables import in_parts, stored
 
 WINDOW = 1024
 ITERATIONS = 400
@@ -54,7 +54,7 @@ def tokenize(docs: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(ranks)
         chunk = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [
                 np.array([*tokenizer.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u2") for text in batch["text"]
             ]
@@ -190,7 +190,7 @@ def pack_documents(docs: DataFrame, ranks: str, window: int = WINDOW) -> DataFra
     plan = plan_sequences(histogram, int(histogram[0]), window)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             out = []
             for r in batch.itertuples(index=False):
                 ids = np.frombuffer(r.ids, "<u2").astype("<u4")
