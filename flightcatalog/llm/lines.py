@@ -1,8 +1,8 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines are compared by their lower-case words.  Distinct lines get a 64-bit
-SimHash; lines whose hashes differ in up to three bits agree on at least two of
-five blocks of bits, which are the join keys.  Candidates must be similar by
+SimHash; lines whose hashes differ in up to three bits agree on at least three of
+six blocks of bits, which are the join keys.  Candidates must be similar by
 word edits.  Of each connected group of lines one occurrence stays.
 """
 
@@ -24,8 +24,10 @@ from flightcatalog.llm.tables import by_keys, in_parts, stored
 SIMILARITY = 0.8
 BITS_APART = 3
 LINES = ("doc_id", "line", "hash", "simhash", "words", "parity")
-#: (first bit, width) of the five blocks of a SimHash.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+#: (first bit, width) of the six blocks of a SimHash.  Three blocks make a key of
+#: about 32 bits, so few unlike lines of a large corpus meet by chance.
+BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+AGREEING = len(BLOCKS) - BITS_APART
 
 
 def line_hashes(text: str | None) -> tuple[np.ndarray, ...]:
@@ -71,17 +73,16 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _keys(simhash: Column) -> Column:
-    """One join key per pair of blocks."""
+    """One join key per choice of blocks that may agree."""
 
-    def block(first: int, width: int) -> Column:
-        return F.shiftrightunsigned(simhash, first).bitwiseAND(F.lit((1 << width) - 1))
+    def key(number: int, chosen: tuple) -> Column:
+        value = F.lit(number).cast("long")
+        for first, width in chosen:
+            block = F.shiftrightunsigned(simhash, first).bitwiseAND(F.lit((1 << width) - 1))
+            value = F.shiftleft(value, width) + block
+        return value
 
-    return F.array(
-        *[
-            F.lit(n << 26) + F.shiftleft(block(*BLOCKS[i]), 13) + block(*BLOCKS[j])
-            for n, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
-        ]
-    )
+    return F.array(*[key(n, chosen) for n, chosen in enumerate(combinations(BLOCKS, AGREEING))])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
