@@ -106,23 +106,6 @@ def _overlap_kernel(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series)
 _overlap_area = _overlap_kernel.asNondeterministic()
 
 
-def ring_extents(rings: DataFrame, ring_col: str = "ring") -> DataFrame:
-    """path, xs, ys, bounding box and planar area of each ring in (lon, lat)."""
-    r = F.col(ring_col)
-    df = rings.select(
-        "path",
-        F.transform(r, lambda p: p.getField("x")).alias("xs"),
-        F.transform(r, lambda p: p.getField("y")).alias("ys"),
-    )
-    return df.select(
-        "*",
-        F.array_min("xs").alias("minx"),
-        F.array_max("xs").alias("maxx"),
-        F.array_min("ys").alias("miny"),
-        F.array_max("ys").alias("maxy"),
-    )
-
-
 def _cells(cell: float) -> F.Column:
     x0, x1 = F.floor(F.col("minx") / cell), F.floor(F.col("maxx") / cell)
     y0, y1 = F.floor(F.col("miny") / cell), F.floor(F.col("maxy") / cell)
@@ -144,11 +127,6 @@ def _with_boxes(rings: DataFrame) -> DataFrame:
     )
 
 
-def overlap_candidates(rings: DataFrame, ring_col: str = "ring", cell: float = CELL_DEGREES) -> DataFrame:
-    """Pairs (a < b) of rings whose bounding boxes overlap, each pair once."""
-    return _pair_candidates(ring_extents(rings, ring_col), cell)
-
-
 def _pair_candidates(ext: DataFrame, cell: float) -> DataFrame:
     """Pairs (a < b) of boxed rings whose bounding boxes overlap, each pair once.
 
@@ -269,6 +247,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
+    # Read in every round: stored, so the edges are derived once.
+    both = both.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
@@ -307,7 +287,10 @@ def footprint_clusters(buffers: DataFrame, cell: float = CELL_DEGREES) -> DataFr
 
 def ring_key(ring_col: str = "ring") -> F.Column:
     """A raw ring on the 1e-7 degree grid, z ignored, in a canonical rotation
-    and direction: the smallest of all rotations of both directions."""
+    and direction: the smallest rotation of either direction.
+
+    The smallest rotation starts at the smallest vertex, so only rotations to it
+    are built (several if the ring passes that vertex more than once)."""
     pts = F.transform(
         F.col(ring_col),
         lambda p: F.struct(
@@ -320,10 +303,12 @@ def ring_key(ring_col: str = "ring") -> F.Column:
     rev = F.reverse(fwd)
 
     def rotations(arr):
-        return F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda k: F.concat(F.slice(arr, k + 1, n - k), F.slice(arr, F.lit(1), k)),
-        )
+        def from_smallest(least):
+            starts = F.filter(F.sequence(F.lit(0), n - 1), lambda k: F.get(arr, k) == least)
+            return F.transform(starts, lambda k: F.concat(F.slice(arr, k + 1, n - k), F.slice(arr, F.lit(1), k)))
+
+        # The one-element array binds the smallest vertex once per ring.
+        return F.flatten(F.transform(F.array(F.array_min(arr)), from_smallest))
 
     return F.array_min(F.concat(rotations(fwd), rotations(rev)))
 

@@ -129,3 +129,24 @@ def test_clusters_on_tables(spark, sf001):
     buffers = queries.buffer_footprints(spark, sf001).collect()
     rows = [(r["path"], [tuple(p) for p in r["ring"]], bool(r["exact"])) for r in buffers if r["ring"]]
     assert _cluster_rows(queries.footprint_clusters(spark, sf001)) == _brute_clusters(rows)
+
+
+def test_repeat_flights_ignore_start_and_direction(spark):
+    """Made-up rings: one outline from every start in both directions, one that
+    passes its smallest vertex twice, and one flown once."""
+    outlines = {
+        "l": [(1, 1), (3, 1), (3, 2), (2, 2), (2, 3), (1, 3)],
+        "bow": [(1, 1), (2, 1), (2, 2), (1, 1), (3, 2), (1, 3)],
+    }
+    rows = []
+    for name, points in outlines.items():
+        for step, way in ((1, "f"), (-1, "r")):
+            turned = points[::step]
+            for k in range(len(points)):
+                ring = turned[k:] + turned[:k]
+                ring = [(float(x), float(y), float(k)) for x, y in ring + ring[:1]]
+                rows.append((f"{name}{way}{k}", None, 10 * k, ring))
+    rows.append(("alone", None, 5, [(1.0, 1.0, 0.0), (3.0, 1.0, 0.0), (3.0, 2.0, 0.0), (1.0, 1.0, 0.0)]))
+    schema = "path string, error string, mission_updated_timestamp long, ring array<struct<x:double,y:double,z:double>>"
+    got = spatial.repeat_flights(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(tuple(r) for r in got) == [("bowf0", 12, 0, 50), ("lf0", 12, 0, 50)]
