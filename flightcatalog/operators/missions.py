@@ -36,6 +36,15 @@ CATALOG_COLUMNS = (
 )
 
 PROPERTY_COLUMNS = CATALOG_COLUMNS[1:]
+FLIGHT_COLUMNS = (
+    "mission_updated_timestamp",
+    "flight_height_m",
+    "flight_speed_ms",
+    "orientation_deg",
+    "margin_m",
+    "forward_overlap",
+    "side_overlap",
+)
 
 
 def _missing(tag: str) -> Column:
@@ -96,16 +105,7 @@ def catalog_rows(records: DataFrame) -> DataFrame:
 
 
 def flight_parameters(records: DataFrame) -> DataFrame:
-    return accepted(records).select(
-        "path",
-        "mission_updated_timestamp",
-        "flight_height_m",
-        "flight_speed_ms",
-        "orientation_deg",
-        "margin_m",
-        "forward_overlap",
-        "side_overlap",
-    )
+    return accepted(records).select("path", *FLIGHT_COLUMNS)
 
 
 def classify_terrain(records: DataFrame) -> DataFrame:

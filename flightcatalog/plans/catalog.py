@@ -7,6 +7,8 @@ for typing, geometry and validation.  Archive bytes are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from ..operators import missions
 from ..sources.templates import read_templates
 
 FEATURE_COLUMNS = ("path", "output_path", "feature_type", "geometry_type", "ring", "properties_json")
+#: What ``mission_features`` reads of a record.
+FEATURE_INPUTS = (*missions.PROPERTY_COLUMNS, "buffered")
 
 
 def archive_templates(archives: DataFrame) -> DataFrame:
@@ -37,9 +41,22 @@ def unpack_templates(archives: DataFrame) -> DataFrame:
     return fld.distinct_paths(raw).select("path", "xml", "error")
 
 
-def archive_records(archives: DataFrame) -> DataFrame:
+def _one_per_path(records: DataFrame, columns: Iterable[str] | None) -> DataFrame:
+    """Mission records reduced to one row per path, with only ``columns``
+    besides the path and the error if they are given."""
+    if columns is not None:
+        time = ["modification_time"] if "modification_time" in records.columns else []
+        records = records.select(*dict.fromkeys(["path", *time, "error", *columns]))
+    return fld.distinct_paths(records)
+
+
+def archive_records(archives: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One mission record per distinct archive path, accepted or not.
 
+    ``columns`` names the values the caller reads besides ``path`` and
+    ``error``; values that neither these nor the checks need, such as buffers
+    and WKT, are then not computed.  Without it a record has every value.
+
     Records are built per delivery and then reduced to one row per path.
     The reduction is also a plan barrier: filters on derived columns such
     as ``error`` stay above it instead of being pushed down through (and
@@ -47,31 +64,27 @@ def archive_records(archives: DataFrame) -> DataFrame:
     """
     cols = ["path", "content"] + (["modification_time"] if "modification_time" in archives.columns else [])
     raw = read_templates(archives.select(*cols), "content", zipped=True)
-    return fld.distinct_paths(missions.mission_records(raw))
+    return _one_per_path(missions.mission_records(raw), columns)
 
 
-def template_records(templates: DataFrame) -> DataFrame:
+def template_records(templates: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One mission record per template path (see ``archive_records``)."""
-    return fld.distinct_paths(missions.mission_records(plan_templates(templates)))
+    return _one_per_path(missions.mission_records(plan_templates(templates)), columns)
 
 
 def mission_catalog(archives: DataFrame) -> DataFrame:
     """One typed mission record per distinct archive that passes every check."""
-    return missions.catalog_rows(archive_records(archives))
+    return missions.catalog_rows(archive_records(archives, missions.CATALOG_COLUMNS))
 
 
 def mission_rejects(archives: DataFrame) -> DataFrame:
     """Every distinct archive that fails a check, with the first failure."""
-    return missions.rejected(archive_records(archives))
+    return missions.rejected(archive_records(archives, ()))
 
 
 def template_catalog(templates: DataFrame) -> DataFrame:
     """Mission records for unpacked plan templates, keyed by file path."""
-    return missions.catalog_rows(template_records(templates))
-
-
-def template_rejects(templates: DataFrame) -> DataFrame:
-    return missions.rejected(template_records(templates))
+    return missions.catalog_rows(template_records(templates, missions.CATALOG_COLUMNS))
 
 
 def feature_output_path(path):

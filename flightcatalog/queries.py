@@ -40,8 +40,9 @@ def _archives(spark: SparkSession, folder: str) -> DataFrame:
     return tables.load_archives(spark, folder)
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.archive_records(_archives(spark, folder))
+def _records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Mission records with the values that a job reads besides the error."""
+    return catalog.archive_records(_archives(spark, folder), columns)
 
 
 def _templates(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +106,7 @@ def mission_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Write the catalogue and rejects tables and return the catalogue."""
     work = new_work_dir(spark, "mission-catalog")
     catalog_path, rejects_path = os.path.join(work, "catalog"), os.path.join(work, "rejects")
-    catalog.write_catalog(_records(spark, folder), catalog_path, rejects_path)
+    catalog.write_catalog(_records(spark, folder, *missions.CATALOG_COLUMNS), catalog_path, rejects_path)
     return spark.read.parquet(catalog_path)
 
 
@@ -118,42 +119,42 @@ def template_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_parameters(spark: SparkSession, folder: str) -> DataFrame:
-    return missions.flight_parameters(_records(spark, folder))
+    return missions.flight_parameters(_records(spark, folder, *missions.FLIGHT_COLUMNS))
 
 
 def classify_terrain(spark: SparkSession, folder: str) -> DataFrame:
-    return missions.classify_terrain(_records(spark, folder))
+    return missions.classify_terrain(_records(spark, folder, "terrain_follow", "terrain_type"))
 
 
 def takeoff_offset(spark: SparkSession, folder: str) -> DataFrame:
-    return missions.takeoff_offset(_records(spark, folder))
+    return missions.takeoff_offset(_records(spark, folder, "target_surface_takeoff_m"))
 
 
 def mission_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write all Features as one dataset and return them."""
     out = os.path.join(new_work_dir(spark, "mission-features"), "features")
-    catalog.mission_features(_records(spark, folder)).write.mode("overwrite").parquet(out)
+    catalog.mission_features(_records(spark, folder, *catalog.FEATURE_INPUTS)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def unknown_platform_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.unknown_platform_report(_records(spark, folder))
+    return reports.unknown_platform_report(_records(spark, folder, "platform_known", "platform_code"))
 
 
 def unknown_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.unknown_sensor_report(_records(spark, folder))
+    return reports.unknown_sensor_report(_records(spark, folder, "sensor_known", "sensor_code"))
 
 
 def missions_by_platform_sensor(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.missions_by_platform_sensor(_records(spark, folder))
+    return reports.missions_by_platform_sensor(_records(spark, folder, "platform", "sensor", "flight_height_m", "flight_speed_ms"))
 
 
 def missions_by_zone(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.missions_by_zone(_records(spark, folder))
+    return reports.missions_by_zone(_records(spark, folder, "utm_crs", "exact", "ring_m", "buffered_m"))
 
 
 def approx_speed_quantiles_by_platform(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_speed_quantiles_by_platform(_records(spark, folder))
+    return reports.approx_speed_quantiles_by_platform(_records(spark, folder, "platform", "flight_speed_ms"))
 
 
 def reject_reasons_by_site(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,43 +166,43 @@ def reject_reasons_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    return fp.build_footprints(_records(spark, folder))
+    return fp.build_footprints(_records(spark, folder, "coordinates", "ring", "n_vertices", "ring_valid"))
 
 
 def footprint_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    return fp.footprint_centroids(_records(spark, folder))
+    return fp.footprint_centroids(_records(spark, folder, "ring_valid", "centroid_lon", "centroid_lat"))
 
 
 def assign_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return fp.assign_zones(_records(spark, folder))
+    return fp.assign_zones(_records(spark, folder, "ring_valid", "zone", "utm_crs", "in_range"))
 
 
 def project_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    return fp.project_footprints(_records(spark, folder))
+    return fp.project_footprints(_records(spark, folder, "ring_valid", "in_range", "ring_m"))
 
 
 def buffer_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    return fp.buffer_footprints(missions.accepted(_records(spark, folder)))
+    return fp.buffer_footprints(missions.accepted(_records(spark, folder, "buffered", "exact")))
 
 
 def footprint_wkt(spark: SparkSession, folder: str) -> DataFrame:
-    return fp.footprint_wkt(missions.accepted(_records(spark, folder)))
+    return fp.footprint_wkt(missions.accepted(_records(spark, folder, "polygon", "polygon_with_buffer")))
 
 
 def footprint_area(spark: SparkSession, folder: str) -> DataFrame:
-    return fp.footprint_area(missions.accepted(_records(spark, folder)))
+    return fp.footprint_area(missions.accepted(_records(spark, folder, "exact", "ring_m", "buffered_m")))
 
 
 def overlapping_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    return spatial.overlapping_footprints(fp.buffer_footprints(missions.accepted(_records(spark, folder))))
+    return spatial.overlapping_footprints(fp.buffer_footprints(missions.accepted(_records(spark, folder, "buffered", "exact"))))
 
 
 def footprint_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return spatial.footprint_clusters(fp.buffer_footprints(missions.accepted(_records(spark, folder))))
+    return spatial.footprint_clusters(fp.buffer_footprints(missions.accepted(_records(spark, folder, "buffered", "exact"))))
 
 
 def repeat_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return spatial.repeat_flights(_records(spark, folder))
+    return spatial.repeat_flights(_records(spark, folder, "mission_updated_timestamp", "ring"))
 
 
 # ---------------------------------------------------------------------------
@@ -250,15 +251,15 @@ def resolve_surveys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_missions(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.survey_missions(_audit(spark, folder), _records(spark, folder)).drop("date", "terrain_type")
+    return ss.survey_missions(_audit(spark, folder), _records(spark, folder, *ss.MISSION_VALUES)).drop("date", "terrain_type")
 
 
 def terrain_mode_by_site(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.terrain_mode_by_site(ss.survey_missions(_audit(spark, folder), _records(spark, folder)))
+    return reports.terrain_mode_by_site(ss.survey_missions(_audit(spark, folder), _records(spark, folder, *ss.MISSION_VALUES)))
 
 
 def approx_distinct_surveys_by_platform(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_surveys_by_platform(ss.survey_missions(_audit(spark, folder), _records(spark, folder)))
+    return reports.approx_distinct_surveys_by_platform(ss.survey_missions(_audit(spark, folder), _records(spark, folder, *ss.MISSION_VALUES)))
 
 
 def _sync_all(spark: SparkSession, folder: str, overwrite: bool, publish: bool) -> DataFrame:
@@ -266,7 +267,7 @@ def _sync_all(spark: SparkSession, folder: str, overwrite: bool, publish: bool)
     Feature files of written surveys are published under the work folder."""
     work = new_work_dir(spark, "survey-sync")
     listing = _listing(spark, folder)
-    records = _records(spark, folder).persist()
+    records = _records(spark, folder, *(catalog.FEATURE_INPUTS if publish else ())).persist()
     try:
         outcomes = ss.survey_outcomes(sv.audit_archives(sv.discover_surveys(listing), listing), listing, records, overwrite)
         outcomes.write.mode("overwrite").parquet(os.path.join(work, "outcomes"))
@@ -292,7 +293,7 @@ def survey_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_requested_surveys(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "request-sync")
-    records = _records(spark, folder).persist()
+    records = _records(spark, folder, *catalog.FEATURE_INPUTS).persist()
     try:
         outcomes = ss.request_outcomes(tables.load_requests(spark, folder), _listing(spark, folder), records)
         outcomes.write.mode("overwrite").parquet(os.path.join(work, "outcomes"))
@@ -401,4 +402,4 @@ def upsert_mission_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_coverage_area(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.site_coverage_area(missions.accepted(_records(spark, folder)))
+    return coverage.site_coverage_area(missions.accepted(_records(spark, folder, "buffered", "buffered_m", "exact")))

@@ -149,6 +149,36 @@ def test_values_of_accepted_mission(records):
     assert r.polygon_with_buffer.startswith("POLYGON ((") and r.exact
 
 
+@pytest.fixture(scope="module")
+def archives(spark):
+    rows = [(f"file:/s/{name}.kmz", content) for name, content in CASES.items()]
+    return spark.createDataFrame(rows, "path string, content binary")
+
+
+@pytest.mark.parametrize("columns", [(), ("platform", "flight_speed_ms"), ("zone", "in_range", "ring_valid"), ("buffered", "exact")])
+def test_records_with_some_columns_equal_whole_records(archives, records, columns):
+    got = catalog.archive_records(archives, columns).collect()
+    assert len(got) == len(CASES)
+    for r in got:
+        whole = records[r.path.rsplit("/", 1)[1][:-4]]
+        assert r.asDict() == {c: whole[c] for c in ("path", "error", *columns)}
+
+
+def test_rejects_compute_no_projection_buffer_or_text(spark, archives):
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    geometry = ("ring_m#", "buffered#", "_frames#", "polygon_with_buffer#")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        rejects, whole = plan(catalog.mission_rejects(archives)), plan(catalog.mission_catalog(archives))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert not [c for c in geometry if c in rejects]
+    assert [c for c in geometry if c in whole]
+    assert len(rejects) < len(whole) / 2
+
+
 @pytest.mark.parametrize(
     "flags, follow, kind",
     [
