@@ -20,12 +20,18 @@ OUTCOME_COLUMNS = ("sheet_path", "row_idx", "survey_uid", "output_path", "status
 
 
 def row_outcomes(rows: DataFrame, listing: DataFrame, overwrite: bool = False) -> DataFrame:
-    """One outcome per annotation row, in sheet order, with ``metadata_dir``."""
-    matched = an.match_user_folders(rows.select("sheet_path", "row_idx", "survey_uid", "folder"), listing)
+    """One outcome per annotation row, with ``metadata_dir``.
+
+    A row with an ``error`` (a workbook that could not be read) is a warning."""
+    error = F.col("error") if "error" in rows.columns else F.lit(None).cast("string")
+    matched = an.match_user_folders(
+        rows.select("sheet_path", "row_idx", "survey_uid", "folder", error.alias("error")), listing
+    )
     no_uid = an.is_blank(F.col("survey_uid"))
     no_folder = an.is_blank(F.col("folder"))
     warn_reason = (
-        F.when(no_uid, F.lit("no_uid"))
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(no_uid, F.lit("no_uid"))
         .when(no_folder, F.lit("no_folder"))
         .when(~F.col("found"), F.lit("no_metadata"))
     )
@@ -60,7 +66,7 @@ def row_outcomes(rows: DataFrame, listing: DataFrame, overwrite: bool = False) -
     return df.select(
         "sheet_path", "row_idx", "survey_uid", "output_path", status.alias("status"), reason.alias("reason"),
         F.when(F.col("warn_reason").isNull(), F.col("metadata_dir")).alias("metadata_dir"),
-    ).orderBy("sheet_path", "row_idx")
+    )
 
 
 def run_summary(outcomes: DataFrame) -> DataFrame:
