@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..operators import fields as fld
 from ..operators import missions
+from ..session import checkpoint_root
+from ..sinks.files import write_sidecar_files
 from ..sources.templates import read_templates
 
 FEATURE_COLUMNS = ("path", "output_path", "feature_type", "geometry_type", "ring", "properties_json")
@@ -125,8 +127,21 @@ def feature_json(features: DataFrame) -> DataFrame:
     return features.select("path", "output_path", F.to_json(doc).alias("json"))
 
 
-def write_catalog(records: DataFrame, catalog_path: str, rejects_path: str, mode: str = "overwrite") -> None:
-    """Write accepted records and rejects as two Parquet tables keyed by path.
+def publish_beside_archives(archives: DataFrame, base: str | None = None) -> DataFrame:
+    """Write the Feature of every accepted archive to a ``.json`` file of the same
+    name beside it, and return the rejects (path and error).
+
+    ``archives`` is usually ``scan_archives(spark, folder)``.  Files are replaced
+    one by one, each at once.  ``base`` puts the files below another folder.
+    """
+    checkpoint_root(archives.sparkSession)
+    records = archive_records(archives, FEATURE_INPUTS).checkpoint()
+    write_sidecar_files(feature_json(mission_features(records)), "output_path", "json", base)
+    return missions.rejected(records)
+
+
+def write_catalog(records: DataFrame, catalog_path: str, rejects_path: str, mode: str = "errorifexists") -> None:
+    """Write accepted records and rejects as two new Parquet tables keyed by path.
 
     Records are computed once and kept (memory, then disk) for both writes.
     """

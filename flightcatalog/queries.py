@@ -398,7 +398,7 @@ def upsert_mission_catalog(spark: SparkSession, folder: str) -> DataFrame:
     archives = _archives(spark, folder)
     upsert.create_catalog(archives.filter(F.col("modification_time") < F.lit("2025-01-01").cast("timestamp")), table)
     upsert.merge_archives(spark, archives, table)
-    return spark.read.parquet(table).select(*upsert.UPSERT_COLUMNS)
+    return upsert.current_catalog(spark, table).select(*upsert.UPSERT_COLUMNS)
 
 
 def site_coverage_area(spark: SparkSession, folder: str) -> DataFrame:

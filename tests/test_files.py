@@ -5,6 +5,7 @@ Archives, workbooks and folders are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import json
 import os
@@ -13,9 +14,10 @@ import zipfile
 
 import pytest
 
-from flightcatalog.operators import surveys as sv
+from flightcatalog.operators import annotations, surveys as sv
 from flightcatalog.plans import catalog
 from flightcatalog.plans import survey_sync as ss
+from flightcatalog.plans import upsert, user_sync
 from flightcatalog.sources.files import list_tree, read_user_metadata, scan_archives
 
 from .test_missions import kmz, template
@@ -91,8 +93,10 @@ def test_survey_sync_and_rerun(spark, tree):
 
 
 def _workbook(rows: list[list]) -> bytes:
-    # A minimal made-up workbook: inline strings and numbers, first sheet only.
+    # A minimal made-up workbook: inline strings, numbers and dates, first sheet only.
     def cell(ref, v):
+        if isinstance(v, dt.date):
+            return f'<c r="{ref}" s="1"><v>{(v - dt.date(1899, 12, 30)).days}</v></c>'
         if isinstance(v, str):
             return f'<c r="{ref}" t="inlineStr"><is><t>{v}</t></is></c>'
         return f'<c r="{ref}"><v>{v}</v></c>'
@@ -111,6 +115,7 @@ def _workbook(rows: list[list]) -> bytes:
             '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
             '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
         )
+        z.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
         z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
     return buf.getvalue()
 
@@ -119,7 +124,7 @@ def test_read_user_metadata(spark):
     folder = tempfile.mkdtemp(prefix="sheets-")
     rows = [
         ["survey_uid", "folder", "date", "pilot", "cost", "open_folder"],
-        ["S1_20240101_a", "/d/S1/20240101/survey_a", 45292, "p-1", 12.5, "open"],
+        ["S1_20240101_a", "/d/S1/20240101/survey_a", dt.date(2024, 1, 1), "p-1", 12.5, "open"],
         ["S1_20240102_b", "/d/S1/20240102/survey_b", "02/01/2024", None, None, None],
     ]
     _write(f"{folder}/log.xlsx", _workbook(rows))
@@ -130,3 +135,96 @@ def test_read_user_metadata(spark):
     )
     assert (got[1].date, got[1].pilot, got[1].cost) == ("02/01/2024", None, None)
     assert got[0].sheet_path.endswith("/log.xlsx") and not got[0].sheet_path.startswith("file:")
+
+
+def test_workbook_columns_reach_the_record(spark):
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    rows = [
+        ["survey_uid", "folder", "date", "crew", "flights", "note", "note"],
+        ["S1_20240101_a", "/d/a", "20240101", 'The "B" team', 3, "x", "y"],
+        ["S1_20240102_b", "/d/b", 20240102, None, None, None, None],
+        ["S1_20240103_c", "/d/c", dt.date(2024, 1, 3), "C", 1.5, None, "z"],
+    ]
+    _write(f"{folder}/log.xlsx", _workbook(rows))
+    got = annotations.user_records(read_user_metadata(spark, folder)).orderBy("row_idx").collect()
+    records = [json.loads(r.record_json) for r in got]
+    assert [r["date"] for r in records] == ["20240101", "20240102", "2024-01-03"]
+    assert [(r["crew"], r["flights"], r["note"], r["note.1"]) for r in records] == [
+        ('The "B" team', 3, "x", "y"), (None, None, None, None), ("C", 1.5, None, "z")
+    ]
+    assert all("folder" not in r and r["pilot"] is None for r in records)
+
+
+def test_unreadable_workbook_is_a_warning(spark):
+    folder = tempfile.mkdtemp(prefix="sheets-")
+    _write(f"{folder}/good.xlsx", _workbook([["survey_uid", "folder"], ["u", "/d/a"]]))
+    _write(f"{folder}/bad.xlsx", b"not a workbook")
+    rows = read_user_metadata(spark, folder)
+    listing = spark.createDataFrame([("/d/a/metadata", True)], "path string, is_dir boolean")
+    got = {os.path.basename(r.sheet_path): (r.status, r.reason) for r in user_sync.row_outcomes(rows, listing).collect()}
+    assert got == {"good.xlsx": ("written", None), "bad.xlsx": ("warning", "unreadable_workbook")}
+
+
+@pytest.mark.parametrize("overwrite, kept, statuses", [
+    (False, {"/m/a/metadata/u_user.json": "first"}, ["written", "skipped", "skipped", "warning", "warning", "warning"]),
+    (True, {"/m/a/metadata/u_user.json": "second", "/m/b/metadata/v_user.json": "again"},
+     ["written", "written", "written", "warning", "warning", "warning"]),
+])
+def test_annotation_sync(spark, overwrite, kept, statuses):
+    columns = "sheet_path string, row_idx long, survey_uid string, folder string, note string"
+    rows = spark.createDataFrame(
+        [
+            ("s", 0, "u", "/m/a", "first"),
+            ("s", 1, "u", "\\m\\a\\", "second"),
+            ("s", 2, "v", "/m/b/", "again"),
+            ("s", 3, None, "/m/a", None),
+            ("s", 4, "w", " ", None),
+            ("s", 5, "w", "/m/none", None),
+        ],
+        columns,
+    )
+    listing = spark.createDataFrame(
+        [
+            ("/m/a/metadata", "/m/a", "metadata", True),
+            ("/m/b/metadata", "/m/b", "metadata", True),
+            ("/m/a/metadata/user_metadata.json", "/m/a/metadata", "user_metadata.json", False),
+            ("/m/b/metadata/v_user.json", "/m/b/metadata", "v_user.json", False),
+        ],
+        "path string, parent string, name string, is_dir boolean",
+    )
+    outcomes = user_sync.row_outcomes(rows, listing, overwrite).cache()
+    assert [r.status for r in outcomes.orderBy("row_idx").collect()] == statuses
+    assert tuple(user_sync.run_summary(outcomes).first()) == tuple(statuses.count(s) for s in ("written", "skipped", "warning"))
+    published = user_sync.records_to_publish(rows, outcomes, overwrite).collect()
+    assert {r.output_path: json.loads(r.record_json)["note"] for r in published} == kept
+    old = user_sync.superseded_user_files(outcomes, listing).collect()
+    assert [r.old_path for r in old] == ["/m/a/metadata/user_metadata.json"]
+
+
+def test_features_beside_their_archives(spark, tree):
+    _write(f"{tree}/S3/broken.kmz", b"not an archive")
+    rejects = catalog.publish_beside_archives(scan_archives(spark, tree)).collect()
+    assert [(os.path.basename(r["path"]), r["error"]) for r in rejects] == [("broken.kmz", "bad_zip")]
+    assert not os.path.exists(f"{tree}/S3/broken.json")
+    for name in ("S1/20240102/survey_b/metadata/plan", "S2/20240106/survey_f/metadata/old/older"):
+        assert json.load(open(f"{tree}/{name}.json"))["type"] == "Feature"
+
+
+def test_upsert_keeps_the_newest_file_of_each_path(spark, tmp_path):
+    def archives(*rows):
+        made = [(path, dt.datetime(2024, 1, day), kmz(template({"globalShootHeight": height}))) for path, day, height in rows]
+        return spark.createDataFrame(made, "path string, modification_time timestamp, content binary")
+
+    def heights():
+        return {r["path"]: r["flight_height_m"] for r in upsert.current_catalog(spark, table).collect()}
+
+    table = str(tmp_path / "catalog")
+    upsert.create_catalog(archives(("a", 5, 50), ("b", 5, 50), ("c", 5, 50)), table)
+    batch = archives(("a", 6, 60), ("b", 4, 40), ("c", 5, 70), ("d", 1, 10))
+    upsert.merge_archives(spark, batch, table)
+    expected = {"a": 60, "b": 50, "c": 50, "d": 10}
+    assert heights() == expected
+    rows = spark.read.parquet(table).count()
+    upsert.merge_archives(spark, batch, table)
+    assert heights() == expected
+    assert spark.read.parquet(table).count() == rows
