@@ -21,6 +21,9 @@ from ..session import checkpoint_root
 
 # Grid cell size in degrees for the overlap join.
 CELL_DEGREES = 0.01
+#: Rings wider than this many cells go to a grid with cells GROWTH times as wide,
+#: and so on; the last of the LEVELS grids spans the globe.
+RING_CELLS, GROWTH, LEVELS = 4, 8.0, 6
 # Overlap areas below this share of the smaller ring count as touching only.
 TOUCH_SHARE = 1e-9
 # Coordinates are compared on a 1e-7 degree grid when matching raw rings.
@@ -106,7 +109,7 @@ def _overlap_kernel(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series)
 _overlap_area = _overlap_kernel.asNondeterministic()
 
 
-def _cells(cell: float) -> F.Column:
+def _cells(cell: F.Column) -> F.Column:
     x0, x1 = F.floor(F.col("minx") / cell), F.floor(F.col("maxx") / cell)
     y0, y1 = F.floor(F.col("miny") / cell), F.floor(F.col("maxy") / cell)
     return F.flatten(
@@ -130,26 +133,46 @@ def _with_boxes(rings: DataFrame) -> DataFrame:
 def _pair_candidates(ext: DataFrame, cell: float) -> DataFrame:
     """Pairs (a < b) of boxed rings whose bounding boxes overlap, each pair once.
 
+    A ring is listed in the cells of a grid whose size suits its own, and for
+    the larger rings it may meet also in all coarser grids.  So a ring of any
+    width has a few cells, and a pair meets in the grid of the larger ring.
+
     The ring table feeds both sides of the self-join, so it is checkpointed
     to the shared folder first: the rings are derived once, not per side.
     """
     checkpoint_root(ext.sparkSession)
-    ext = ext.checkpoint()
-    gridded = ext.select("*", F.explode(_cells(cell)).alias("cell"))
-    a = gridded.select(*[F.col(c).alias(f"a_{c}") for c in gridded.columns])
-    b = gridded.select(*[F.col(c).alias(f"b_{c}") for c in gridded.columns])
-    pairs = a.join(b, (F.col("a_cell") == F.col("b_cell")) & (F.col("a_path") < F.col("b_path")))
-    boxes = (
-        (F.col("a_minx") < F.col("b_maxx"))
-        & (F.col("b_minx") < F.col("a_maxx"))
-        & (F.col("a_miny") < F.col("b_maxy"))
-        & (F.col("b_miny") < F.col("a_maxy"))
-    )
+    extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+    level = F.ceil(F.log(extent / (RING_CELLS * cell)) / F.log(F.lit(GROWTH)))
+    ext = ext.withColumn("level", F.least(F.greatest(level, F.lit(0)), F.lit(LEVELS - 1)).cast("int")).checkpoint()
+
+    def gridded(at):
+        listed = ext.withColumn("at", at).withColumn("size", cell * F.pow(F.lit(GROWTH), "at"))
+        return listed.select("*", F.explode(_cells(F.col("size"))).alias("cell"))
+
+    own = gridded(F.col("level"))
+    all_levels = gridded(F.explode(F.sequence("level", F.lit(LEVELS - 1))))
+    x = own.select(*[F.col(c).alias(f"x_{c}") for c in own.columns])
+    y = all_levels.select(*[F.col(c).alias(f"y_{c}") for c in all_levels.columns])
     corner = F.struct(
-        F.floor(F.greatest("a_minx", "b_minx") / cell).alias("cx"),
-        F.floor(F.greatest("a_miny", "b_miny") / cell).alias("cy"),
+        F.floor(F.greatest("x_minx", "y_minx") / F.col("x_size")).alias("cx"),
+        F.floor(F.greatest("x_miny", "y_miny") / F.col("x_size")).alias("cy"),
+    )
+    pairs = x.join(
+        y,
+        (F.col("x_at") == F.col("y_at"))
+        & (F.col("x_cell") == F.col("y_cell"))
+        & ((F.col("y_level") < F.col("x_level")) | (F.col("x_path") < F.col("y_path")))
+        & (F.col("x_minx") < F.col("y_maxx"))
+        & (F.col("y_minx") < F.col("x_maxx"))
+        & (F.col("x_miny") < F.col("y_maxy"))
+        & (F.col("y_miny") < F.col("x_maxy"))
+        & (F.col("x_cell") == corner),
+    )
+    in_order = F.col("x_path") < F.col("y_path")
+    return pairs.select(
+        *[F.when(in_order, F.col(f"x_{c}")).otherwise(F.col(f"y_{c}")).alias(f"a_{c}") for c in ("path", "xs", "ys")],
+        *[F.when(in_order, F.col(f"y_{c}")).otherwise(F.col(f"x_{c}")).alias(f"b_{c}") for c in ("path", "xs", "ys")],
     )
-    return pairs.filter(boxes & (F.col("a_cell") == corner))
 
 
 def _array_ring_area(xs: str, ys: str) -> F.Column:

@@ -150,3 +150,19 @@ def test_repeat_flights_ignore_start_and_direction(spark):
     schema = "path string, error string, mission_updated_timestamp long, ring array<struct<x:double,y:double,z:double>>"
     got = spatial.repeat_flights(spark.createDataFrame(rows, schema)).collect()
     assert sorted(tuple(r) for r in got) == [("bowf0", 12, 0, 50), ("lf0", 12, 0, 50)]
+
+
+def test_overlaps_of_rings_of_very_different_width(spark):
+    # One vertex ten degrees off makes a ring with a box of a million small cells.
+    spike = [(147.0, -42.0, 0.0), (147.0, -41.996, 0.0), (157.0, -41.998, 0.0), (147.0, -42.0, 0.0)]
+    rows = [
+        ("b", spike, True),
+        ("a", _rect(147.001, -41.999, 0.002, 0.002), True),
+        ("c", _rect(150.0, -42.0, 0.01, 0.01), True),
+        ("d", _rect(150.0, -41.0, 0.01, 0.01), True),
+        ("e", _rect(149.9, -42.1, 0.2, 0.2), True),
+        ("f", _rect(150.005, -42.005, 0.01, 0.01), True),
+    ]
+    want = _brute(rows)
+    assert {("a", "b"), ("b", "c"), ("b", "e"), ("c", "e"), ("c", "f"), ("e", "f")} <= set(want)
+    _check(spatial.overlapping_footprints(spark.createDataFrame(rows, SCHEMA)).collect(), want)
