@@ -6,8 +6,9 @@ site in one place:
 
 1. Rings are de-duplicated per site first (a copy adds no ground), so a
    plan flown many times costs one ring.
-2. Each ring is listed in every cell of a fixed lon/lat grid its bounding
-   box touches and clipped to that cell.  The piece is projected to metres in
+2. Wide rings are cut into parts first, so that the work follows their outline
+   and not their bounding box.  Each part is listed in every cell of a fixed
+   lon/lat grid its bounding box touches and clipped to that cell.  The piece is projected to metres in
    the transverse Mercator zone of the cell's centre longitude, so a site
    that spans two zones is measured in each cell's own zone.
 3. A cell that some piece covers completely is counted as the whole cell.
@@ -15,7 +16,8 @@ site in one place:
    to an exact union kernel, an Arrow-batched UDF over one row per cell.
 4. Cell areas are summed per site.
 
-Rings whose buffer is not exact are left out, as in the overlap job.
+Where a margin closes a notch of a ring, the ring, its edge strips and its corner
+pieces go into the union instead of the buffered outline.
 """
 
 from __future__ import annotations
@@ -28,16 +30,21 @@ from pyspark.sql import types as T
 
 from ..functions import geodesy, rings
 from ..session import checkpoint_root
+from .footprints import add_ground
 from .surveys import DEFAULT_ROOT, site_of
 
 # Grid cell size in degrees (about 200 m); footprints span a few to a few
 # dozen cells.  A smaller cell makes more cells full and each union smaller.
 COVER_CELL_DEGREES = 0.002
+# Rings wider than this many cells are cut into parts.
+PART_CELLS = 32
 # A piece within this share of the cell's area covers the cell.
 FULL_SHARE = 1e-9
 # Slabs per block in the union sweep, times edges, bounds its working memory.
 SWEEP_CELLS = 1 << 21
 
+#: What the job reads of a mission besides its path.
+MISSION_VALUES = ("buffered", "buffered_m", "exact", "ring_m", "zone", "margin_m")
 COVERAGE_COLUMNS = ("site", "missions", "distinct_footprints", "summed_area_m2", "covered_area_m2")
 
 
@@ -149,6 +156,35 @@ def union_area(polygons: list) -> float:
     return total
 
 
+def narrow_parts(xs, ys, cell: float) -> list[dict]:
+    """A closed ring cut along grid lines until no part is wider than
+    ``PART_CELLS`` cells.  Empty halves are dropped on the way."""
+    parts, todo = [], [(np.asarray(xs, dtype=float)[:-1], np.asarray(ys, dtype=float)[:-1])]
+    while todo:
+        x, y = todo.pop()
+        width, height = np.ptp(x), np.ptp(y)
+        if max(width, height) <= PART_CELLS * cell:
+            parts.append({"xs": np.append(x, x[0]), "ys": np.append(y, y[0])})
+            continue
+        along = x if width >= height else y
+        middle = round((along.min() + along.max()) / 2 / cell) * cell
+        inf = np.inf
+        if width >= height:
+            halves = ((-inf, -inf, middle, inf), (middle, -inf, inf, inf))
+        else:
+            halves = ((-inf, -inf, inf, middle), (-inf, middle, inf, inf))
+        todo += [half for box in halves if (half := clip_to_box(x, y, *box)) is not None]
+    return parts
+
+
+def _parts_udf(cell: float):
+    @F.pandas_udf("array<struct<xs:array<double>,ys:array<double>>>")
+    def parts(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        return pd.Series([narrow_parts(x, y, cell) for x, y in zip(xs, ys)])
+
+    return parts.asNondeterministic()
+
+
 def _cell_zone(cx: float, cell: float) -> int:
     return int(np.floor((cx * cell + 0.5 * cell + 180.0) / 6.0)) + 1
 
@@ -278,46 +314,48 @@ def _cell_keys(cell: float):
 
 
 def site_coverage_area(missions: DataFrame, cell: float = COVER_CELL_DEGREES, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Per site: accepted missions with an exact buffer, their distinct
-    buffered rings, the sum of their buffered areas (overlaps counted each
-    time) and the ground covered by their union (overlaps counted once), in
-    square metres.
+    """Per site: accepted missions, their distinct buffered footprints, the sum
+    of their buffered areas (overlaps counted each time) and the ground covered
+    by their union (overlaps counted once), in square metres.
 
-    ``missions`` needs ``path``, ``buffered`` (ring in degrees),
-    ``buffered_m`` (ring in metres in its own zone) and ``exact``.
+    ``missions`` needs ``path`` and ``MISSION_VALUES``.
     """
     checkpoint_root(missions.sparkSession)
-    # Three branches read the exact rings; a checkpoint in the shared folder
+
+    def arrays(ring, x="xs", y="ys"):
+        return F.struct(F.transform(ring, lambda p: p["x"]).alias(x), F.transform(ring, lambda p: p["y"]).alias(y))
+
+    # Several branches read the footprints; a checkpoint in the shared folder
     # keeps the archives from being read and parsed once per branch.
-    exact = (
-        missions.filter(F.col("exact"))
+    exact_area = F.abs(rings.signed_area(F.col("buffered_m")))
+    pieces_m = F.transform("ground_m", lambda ring: arrays(ring, "px", "py"))
+    footprints = (
+        add_ground(missions)
         .select(
             "path",
             site_of(F.col("path"), root).alias("site"),
-            F.col("buffered").alias("ring"),
-            F.abs(rings.signed_area(F.col("buffered_m"))).alias("area_m2"),
+            F.transform("ground", lambda ring: arrays(ring)).alias("rings"),
+            (F.when(F.col("exact"), exact_area).otherwise(F.lit(0.0)) + _union_udf(F.when(~F.col("exact"), pieces_m))).alias("area_m2"),
         )
         .checkpoint()
     )
-    distinct = exact.select(
-        "site",
-        F.transform("ring", lambda p: p.getField("x")).alias("xs"),
-        F.transform("ring", lambda p: p.getField("y")).alias("ys"),
-    ).dropDuplicates(["site", "xs", "ys"])
-    boxed = distinct.select(
+    distinct = footprints.select("site", "rings").distinct()
+    parts = distinct.select("site", F.inline("rings")).distinct().select("site", F.explode(_parts_udf(cell)("xs", "ys")).alias("part"))
+    boxed = parts.select("site", "part.*").select(
         "*",
         F.array_min("xs").alias("minx"),
         F.array_max("xs").alias("maxx"),
         F.array_min("ys").alias("miny"),
         F.array_max("ys").alias("maxy"),
     )
-    # The distinct rings are spread over an explicit number of partitions:
+    # The parts are spread over an explicit number of partitions:
     # adaptive execution would pack this small but CPU-heavy table into one
     # task.  Copies were already combined map-side by the de-duplication, so
     # no ring is moved twice and no hot ring lands in one task.
-    parts = int(missions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = missions.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     keys = ["site", "cx", "cy"]
-    gridded = boxed.repartition(parts).select("site", "xs", "ys", F.inline(_cell_keys(cell)))
+    gridded = boxed.repartition(tasks).select("site", "xs", "ys", F.inline(_cell_keys(cell)))
     pieces = (
         gridded.select(*keys, _piece_udf(cell)("xs", "ys", "cx", "cy").alias("p"))
         .filter(F.col("p.full").isNotNull())
@@ -336,8 +374,8 @@ def site_coverage_area(missions: DataFrame, cell: float = COVER_CELL_DEGREES, ro
         .groupBy("site")
         .agg(F.sum(area).alias("covered_area_m2"))
     )
-    counts = exact.groupBy("site").agg(
-        F.countDistinct("path").alias("missions"), F.sum("area_m2").alias("summed_area_m2")
+    counts = footprints.groupBy("site").agg(
+        F.count("path").alias("missions"), F.sum("area_m2").alias("summed_area_m2")
     )
     rings_per_site = distinct.groupBy(F.col("site").alias("r_site")).agg(F.count("*").alias("distinct_footprints"))
     covered = covered.withColumnRenamed("site", "c_site")

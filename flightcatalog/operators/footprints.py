@@ -10,6 +10,7 @@ Column names added:
 * ``add_zone``       ring_moments, centroid_lon, centroid_lat, zone, utm_crs, in_range
 * ``add_projection`` ring_m (metres in the ring's own zone)
 * ``add_buffer``     buffered (degrees), buffered_m (metres), exact
+* ``add_ground``     ground (degrees), ground_m (metres)
 * ``add_wkt``        polygon, polygon_with_buffer
 """
 
@@ -131,6 +132,30 @@ def add_buffer(df: DataFrame, margin: str = "margin_m") -> DataFrame:
     return _apply(df, _buffer_steps(margin), ("_open", "_cw", "_frames", "_emitted", "_flat", "_offset_m"))
 
 
+@functools.cache
+def _ground_steps() -> tuple:
+    margin = F.col("margin_m")
+    grown = F.concat(F.array("ring_m"), rings.offset_pieces(F.col("_frames"), F.col("_emitted"), margin))
+    rings_m = F.when(F.col("exact"), F.array("buffered_m")).when(margin > 0, grown).otherwise(F.array())
+    in_degrees = F.transform("ground_m", lambda ring: rings.unproject_ring(ring, F.col("zone")))
+    return (
+        *_buffer_steps("margin_m")[:4],
+        ("ground_m", rings_m),
+        ("ground", F.when(F.col("exact"), F.array("buffered")).otherwise(in_degrees)),
+    )
+
+
+def add_ground(df: DataFrame) -> DataFrame:
+    """The ground of each buffered footprint as rings whose union it is:
+    ``ground_m`` in metres and ``ground`` in degrees.
+
+    An exact buffer is one ring.  Where a margin closes a notch, the raw ring, a
+    strip per edge and a piece per outer corner stand for it.  A negative margin
+    whose offset isn't exact leaves no ring.
+    """
+    return _apply(df, _ground_steps(), ("_open", "_cw", "_frames", "_emitted"))
+
+
 @functools.cache
 def _wkt_steps(margin: str) -> tuple:
     return (

@@ -402,4 +402,4 @@ def upsert_mission_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_coverage_area(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.site_coverage_area(missions.accepted(_records(spark, folder, "buffered", "buffered_m", "exact")))
+    return coverage.site_coverage_area(missions.accepted(_records(spark, folder, *coverage.MISSION_VALUES)))

@@ -118,17 +118,34 @@ def _mission(path, lon, lat, w, h):
         [(float(a), float(b), 0.0) for a, b in zip(x, y)],
         [(float(a), float(b), 0.0) for a, b in zip(e, n)],
         True,
+        None,
+        zone,
+        0.0,
     )
 
 
+def _notched(path, lon, lat, margin):
+    """A made-up square with a narrow notch that its margin closes, and the area
+    of the square grown by the margin."""
+    x = lon + 0.001 * np.array([0, 0, 0.48, 0.48, 0.52, 0.52, 1, 1, 0])
+    y = lat + 0.001 * np.array([0, 1, 1, 0.4, 0.4, 1, 1, 0, 0])
+    zone = int(np.floor((lon + 180) / 6)) + 1
+    e, n = geodesy.project(x, y, np.full(len(x), float(zone)))
+    ring = [(float(a), float(b), 0.0) for a, b in zip(e, n)]
+    width, height = np.hypot(e[7] - e[0], n[7] - n[0]), np.hypot(e[1] - e[0], n[1] - n[0])
+    return (path, None, None, False, ring, zone, margin), (width + 2 * margin) * (height + 2 * margin)
+
+
 SCHEMA = (
     "path string, buffered array<struct<x:double,y:double,z:double>>, "
-    "buffered_m array<struct<x:double,y:double,z:double>>, exact boolean"
+    "buffered_m array<struct<x:double,y:double,z:double>>, exact boolean, "
+    "ring_m array<struct<x:double,y:double,z:double>>, zone int, margin_m double"
 )
 
 
 def test_site_coverage_job(spark):
     root = "/data/surveys"
+    notched, grown = _notched(f"file:{root}/NOTCH/2024-01-03/survey_c/metadata/c.kmz", 146.0, -30.0, 5.0)
     rows = [
         # One site with one footprint and a copy of it under another path.
         _mission(f"file:{root}/ALONE/2024-01-01/survey_a/metadata/a.kmz", 147.0031, -42.0047, 0.0071, 0.0052),
@@ -138,13 +155,15 @@ def test_site_coverage_job(spark):
         _mission(f"file:{root}/PAIR/2024-01-01/survey_b/metadata/b.kmz", 146.0037, -29.9991, 0.0050, 0.0040),
         # A site across the boundary of zones 55 and 56 (150 degrees east).
         _mission(f"file:{root}/EDGE/2024-01-01/survey_a/metadata/a.kmz", 149.9973, -33.0021, 0.0061, 0.0033),
-        # Outside the survey tree, and a ring without an exact buffer.
+        # Outside the survey tree, and a ring whose margin closes a notch.
         _mission("file:/elsewhere/x.kmz", 140.0005, -20.0005, 0.003, 0.003),
-        _mission(f"file:{root}/PAIR/2024-01-03/survey_c/metadata/c.kmz", 146.0, -30.0, 0.1, 0.1)[:3] + (False,),
+        notched,
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r["site"]: r for r in coverage.site_coverage_area(df, root=root).collect()}
-    assert set(got) == {"ALONE", "PAIR", "EDGE", None}
+    assert set(got) == {"ALONE", "PAIR", "EDGE", "NOTCH", None}
+    assert got["NOTCH"]["summed_area_m2"] == pytest.approx(grown, rel=1e-4)
+    assert got["NOTCH"]["covered_area_m2"] == pytest.approx(grown, rel=1e-4)
 
     alone = got["ALONE"]
     assert (alone["missions"], alone["distinct_footprints"]) == (2, 1)
@@ -163,6 +182,20 @@ def test_site_coverage_job(spark):
     assert got[None]["covered_area_m2"] == pytest.approx(got[None]["summed_area_m2"], rel=1e-6)
 
 
+def test_one_vertex_far_off(spark):
+    # The box of this ring spans 25 million cells, its outline about 15,000.
+    x, y = np.array([147.0, 147.0, 157.0, 147.0]), np.array([-42.0, -41.996, -41.998, -42.0])
+    parts = coverage.narrow_parts(x, y, coverage.COVER_CELL_DEGREES)
+    assert len(parts) < 1000
+    areas = [_area((p["xs"][:-1] - 147, p["ys"][:-1] + 42)) for p in parts]
+    assert sum(areas) == pytest.approx(0.004 * 10 / 2, rel=1e-6)
+
+    ring = [(float(a), float(b), 0.0) for a, b in zip(x, y)]
+    df = spark.createDataFrame([("x.kmz", ring, ring, True, None, 55, 0.0)], SCHEMA)
+    fine, coarse = (coverage.site_coverage_area(df, cell).first()["covered_area_m2"] for cell in (0.002, 0.004))
+    assert fine == pytest.approx(coarse, rel=1e-3)
+
+
 def test_site_coverage_bounds_on_tables(spark, sf001):
     from flightcatalog import queries
 
@@ -173,8 +206,10 @@ def test_site_coverage_bounds_on_tables(spark, sf001):
     for r in rows:
         assert 0 < r["covered_area_m2"] <= r["summed_area_m2"] * (1 + 1e-9)
         assert r["distinct_footprints"] <= r["missions"]
-    accepted = queries.footprint_area(spark, sf001).agg(F.sum("buffered_area_m2")).first()[0]
-    assert sum(r["summed_area_m2"] for r in rows) == pytest.approx(accepted, rel=1e-9)
+    accepted = queries.mission_catalog(spark, sf001).count()
+    exact_area = queries.footprint_area(spark, sf001).agg(F.sum("buffered_area_m2")).first()[0]
+    assert sum(r["missions"] for r in rows) == accepted
+    assert sum(r["summed_area_m2"] for r in rows) >= exact_area
 
 
 def test_site_of_paths(spark):
