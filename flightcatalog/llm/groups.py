@@ -62,7 +62,9 @@ def linked_groups(
     first = buckets.groupBy("bucket").agg(
         F.min(F.struct("id", "traits")).alias("first"), F.count(F.lit(1)).alias("members")
     )
-    shared = stored(buckets.join(first.filter("members > 1"), "bucket"), "buckets")
+    # A bucket of two has one pair; its second row is enough, if the two can be linked.
+    useful = (F.col("members") > 2) | ((F.col("id") != F.col("first.id")) & near(F.col("traits"), F.col("first.traits")))
+    shared = stored(buckets.join(first.filter("members > 1"), "bucket").filter(useful), "buckets")
 
     candidates = shared.filter((F.col("id") != F.col("first.id")) & near(F.col("traits"), F.col("first.traits")))
     links = stored(verify(candidates.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()), "links")

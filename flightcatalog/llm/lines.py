@@ -1,15 +1,15 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by their lower-case words.  Distinct lines get a 64-bit
-SimHash; lines whose hashes differ in up to three bits agree on at least three of
-six blocks of bits, which are the join keys.  Candidates must be similar by
-word edits.  Of each connected group of lines one occurrence stays.
+Lines are compared by their lower-case words.  Distinct lines get a sketch of
+48 min-hashes, a byte each: two lines agree on a byte as often as their joint
+words are common to both.  Groups of four bytes are the join keys.  Candidates
+must be close by SimHash and by sketch, then similar by word edits.  Of each
+connected group of lines one occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -22,25 +22,36 @@ from flightcatalog.llm.groups import linked_groups
 from flightcatalog.llm.tables import by_keys, in_parts, stored
 
 SIMILARITY = 0.8
-BITS_APART = 3
-LINES = ("doc_id", "line", "hash", "simhash", "words", "parity")
-#: (first bit, width) of the six blocks of a SimHash.  Three blocks make a key of
-#: about 32 bits, so few unlike lines of a large corpus meet by chance.
-BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
-AGREEING = len(BLOCKS) - BITS_APART
+#: Bits in which SimHashes and sketches of similar lines may differ.  At the least
+#: similarity they differ in 13 of 64 and 64 of 384 on average; unlike lines in
+#: about 30 and 150.
+BITS_APART = 26
+SKETCH_BITS_APART = 120
+#: The sketch: columns of eight bytes.
+SKETCH = tuple(f"sketch{i}" for i in range(6))
+LINES = ("doc_id", "line", "hash", "simhash", *SKETCH)
+SCHEMA = ", ".join(f"{c} {'int' if c == 'line' else 'long'}" for c in LINES)
+_SEEDS = np.random.default_rng(13).integers(1, 1 << 32, (8 * len(SKETCH), 1), dtype=np.uint32)
+_ODD = np.uint32(0x9E3779B1)
+
+
+def line_sketches(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sketch of every line, one row per column of ``SKETCH``."""
+    short = (words >> np.uint64(32)).astype(np.uint32)
+    least = np.empty((len(_SEEDS), len(starts)), np.uint32)
+    step = max(1, (1 << 18) // len(words))
+    for i in range(0, len(_SEEDS), step):
+        least[i : i + step] = np.minimum.reduceat((short ^ _SEEDS[i : i + step]) * _ODD, starts, axis=1)
+    lanes = (least * _ODD >> np.uint32(24)).astype(np.uint8)
+    return np.ascontiguousarray(lanes.T).view(np.int64).T
 
 
 def line_hashes(text: str | None) -> tuple[np.ndarray, ...]:
-    """Line number, hash, SimHash, number of words and word parity of every line
-    that has words.
-
-    The parity has a bit for each of 64 slots that holds an odd number of words,
-    so two lines differ in at least as many words as bits.
-    """
+    """Line number, hash, SimHash and sketch columns of every line that has words."""
     words, line = hashing.words(text)
     if not len(words):
         empty = words.view(np.int64)
-        return line, empty, empty, empty, empty
+        return line, empty, empty, *[empty] * len(SKETCH)
     starts = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
     counts = np.diff(np.append(starts, len(words)))
     within = np.arange(len(words)) - np.repeat(starts, counts)
@@ -50,8 +61,7 @@ def line_hashes(text: str | None) -> tuple[np.ndarray, ...]:
     bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
     ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
     similar = np.packbits(2 * ones > counts[:, None], axis=1).view(np.int64).ravel()
-    parity = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), starts)
-    return line[starts], whole.view(np.int64), similar, counts, parity.view(np.int64)
+    return line[starts], whole.view(np.int64), similar, *line_sketches(words, starts)
 
 
 def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,17 +82,23 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _keys(simhash: Column) -> Column:
-    """One join key per choice of blocks that may agree."""
+def _keys() -> Column:
+    """Join keys of four sketch bytes each: every half column, and bytes taken from
+    four columns in turn, so that two keys have at most one byte in common."""
+    keys = []
+    for half in (0, 32):
+        columns = [F.shiftrightunsigned(c, half) for c in SKETCH]
+        for first in range(len(SKETCH)):
+            for step in (0, 1):
+                value = F.lit(len(keys) << 32).cast("long")
+                for i in range(4):
+                    value += columns[(first + i * step) % len(SKETCH)].bitwiseAND(F.lit(0xFF << 8 * i).cast("long"))
+                keys.append(value)
+    return F.array(*keys)
 
-    def key(number: int, chosen: tuple) -> Column:
-        value = F.lit(number).cast("long")
-        for first, width in chosen:
-            block = F.shiftrightunsigned(simhash, first).bitwiseAND(F.lit((1 << width) - 1))
-            value = F.shiftleft(value, width) + block
-        return value
 
-    return F.array(*[key(n, chosen) for n, chosen in enumerate(combinations(BLOCKS, AGREEING))])
+def _bits_apart(x: Column, y: Column) -> Column:
+    return sum((F.bit_count(x[c].bitwiseXOR(y[c])) for c in SKETCH), F.lit(0))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -92,28 +108,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     without words are no repeats.  Rows without a doc_id or text have none.
     """
     texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = stored(texts.mapInPandas(_hash_lines, "doc_id long, line int, hash long, simhash long, words int, parity long"), "lines")
+    lines = stored(texts.mapInPandas(_hash_lines, SCHEMA), "lines")
     distinct = stored(
         lines.groupBy("hash").agg(
             F.min(F.struct("doc_id", "line")).alias("first"),
             F.count(F.lit(1)).alias("n"),
-            *[F.min(c).alias(c) for c in ("simhash", "words", "parity")],
+            *[F.min(c).alias(c) for c in ("simhash", *SKETCH)],
         ),
         "distinct-lines",
     )
-    buckets = distinct.select(F.explode(_keys(F.col("simhash"))).alias("bucket"), F.col("hash").alias("id"), F.col("simhash").alias("traits"))
+    buckets = distinct.select(F.explode(_keys()).alias("bucket"), F.col("hash").alias("id"), F.col("simhash").alias("traits"))
 
     def near(x: Column, y: Column) -> Column:
         return F.bit_count(x.bitwiseXOR(y)) <= BITS_APART
 
-    details = distinct.select(F.col("hash").alias("id"), F.struct("words", "parity").alias("details"))
+    details = distinct.select(F.col("hash").alias("id"), F.struct(*SKETCH).alias("details"))
 
     def closer(x: Column, y: Column, bucket: Column) -> Column:
-        apart = F.bit_count(x["parity"].bitwiseXOR(y["parity"]))
-        return apart <= (1 - SIMILARITY) * (x["words"] + y["words"]) + 1e-6
+        return _bits_apart(x, y) <= SKETCH_BITS_APART
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
+        # Sketches rule out most unlike pairs before any text is read.
+        x, y = (details.select(F.col("id").alias(c), F.col("details").alias(f"_{c}")) for c in "ab")
+        close = _bits_apart(F.col("_a"), F.col("_b")) <= SKETCH_BITS_APART
+        pairs = stored(pairs.join(x, "a").join(y, "b").filter(close).select("a", "b"), "pairs")
         wanted = (
             pairs.select(F.explode(F.array("a", "b")).alias("hash"))
             .distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 
 from flightcatalog.llm import language, licenses, lines, mixing, near_duplicates, packing, repeats, sharding
+from tests.llm.conftest import edited, sentence
 
 
 def test_near_copies_share_a_group(odd_docs):
@@ -31,6 +33,18 @@ def test_one_occurrence_of_each_line_stays(odd_docs, odd_texts):
     assert len(rows) == len(odd_texts)
 
 
+@pytest.mark.parametrize("words", [5, 10, 20, 50])
+def test_lines_with_a_tenth_or_fifth_of_words_changed_go(spark, words):
+    rng = random.Random(words)
+    whole = [sentence(rng, words) for _ in range(400)]
+    changes = [words // 5 if i % 2 else max(1, words // 10) for i in range(400)]
+    near = [edited(rng, line, n) for line, n in zip(whole, changes, strict=True)]
+    docs = spark.createDataFrame([(0, "\n".join(whole)), (1, "\n".join(near))], "doc_id long, text string")
+    found = {r["doc_id"]: r["repeats"] for r in lines.repeated_lines(docs).collect()}
+    assert set(found) == {1}
+    assert len(found[1]) >= 0.97 * 400
+
+
 def test_repeated_bytes_match_a_count_of_all_strings(odd_docs, odd_texts):
     data = {i: (t or "").encode() for i, t in odd_texts.items()}
     count = Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
