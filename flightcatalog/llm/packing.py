@@ -27,6 +27,8 @@ WINDOW = 1024
 ITERATIONS = 400
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A marker that is one id wherever a text holds it.
+MARKERS = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 0
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -38,7 +40,7 @@ def _tokenizer(ranks: str):
 
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=MARKERS)
 
 
 def tokenize(docs: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:
@@ -56,7 +58,8 @@ def tokenize(docs: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:
         chunk = TaskContext.get().partitionId() << 32
         for batch in in_parts(batches):
             ids = [
-                np.array([*tokenizer.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u2") for text in batch["text"]
+                np.array([*tokenizer.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u2")
+                for text in batch["text"]
             ]
             out = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "ids": [x.tobytes() for x in ids]})
             out["n"] = [len(x) for x in ids]

@@ -62,7 +62,6 @@ def test_packed_pieces_hold_every_id_once(spark, odd_docs, odd_texts):
     tokenizers = pytest.importorskip("tokenizers")
     file = packing.vocabulary_file()
     reference = tokenizers.Tokenizer.from_file(file.replace(".tiktoken", ".json"))
-    reference.encode_special_tokens = True
     pieces = packing.pack_documents(odd_docs, file).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*reference.encode(odd_texts[doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
@@ -75,6 +74,18 @@ def test_packed_pieces_hold_every_id_once(spark, odd_docs, odd_texts):
     assert (np.sort(sequences.sum())[1:] == 1024).all()
 
 
+def test_end_of_text_marker_is_one_id(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    file = packing.vocabulary_file()
+    reference = tokenizers.Tokenizer.from_file(file.replace(".tiktoken", ".json"))
+    # Made up for the test: texts that hold the marker, whole or in part.
+    texts = ["end <|endoftext|> start", "<|endoftext|><|endoftext|>", "a  <|endoftext|>  b\n", "<|endoftext| >"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["ids"] for r in packing.tokenize(docs, file).collect()}
+    for i, text in enumerate(texts):
+        assert np.frombuffer(found[i], "<u2").tolist() == [*reference.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_shards_are_equal_and_reproducible(odd_docs):
     first = sharding.shard_documents(odd_docs, 7).toPandas()
     again = sharding.shard_documents(odd_docs.repartition(5), 7).toPandas()
