@@ -3,7 +3,9 @@
 A document is the sequence of its five-word shingles, repeated ones told apart
 by their occurrence.  A sketch is the few shingles with the smallest hashes, kept
 in text order, so documents share a sketch if they share those shingles in the
-same order.  Candidates are verified by a banded alignment of all shingles.
+same order.  Short texts have too few shingles to sample; they also meet by what is
+left when shingles are cut off their ends.  Candidates are verified by a banded
+alignment of all shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ SKETCHES = 40
 SAMPLED = 6
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
+#: Texts of fewer shingles also get the keys of ``end_cuts``.  Similar ones can
+#: differ in four shingles at most, and an edit further inside changes more.
+SHORT = 25
 #: 64-bit words of the parity sketch.
 PARITY = 16
 
@@ -46,6 +51,13 @@ def shingles(text: str | None) -> np.ndarray:
     return hashing.labelled(hashing.mixed(total))
 
 
+def end_cuts(values: np.ndarray) -> np.ndarray:
+    """One hash per way to cut up to a fifth of the shingles off the two ends."""
+    size = len(values)
+    cuts = [values[start : size - cut + start] for cut in range(size // 5 + 1) for start in range(cut + 1)]
+    return hashing.mixed(np.array([(x * hashing.POWERS[: len(x)]).sum() for x in cuts], np.uint64)).view(np.int64)
+
+
 def sketches(values: np.ndarray) -> np.ndarray:
     """One hash per sketch of a document's shingles."""
     count = min(SAMPLED, len(values))
@@ -81,7 +93,10 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             values = shingles(text)
             if len(values):
                 digest = hashlib.blake2b(values.tobytes(), digest_size=16).digest()
-                out.append((doc_id, digest, len(values), sketches(values), parity(values)))
+                keys = sketches(values)
+                if len(values) < SHORT:
+                    keys = np.concatenate((keys, end_cuts(values)))
+                out.append((doc_id, digest, len(values), keys, parity(values)))
         yield pd.DataFrame(out, columns=["doc_id", "digest", "shingles", "sketches", "parity"])
 
 

@@ -23,6 +23,18 @@ def test_near_copies_share_a_group(odd_docs):
     assert kept.count() == odd_docs.count() - 3
 
 
+@pytest.mark.parametrize("words", [8, 9, 12])
+def test_short_texts_that_differ_at_an_end_share_a_group(spark, words):
+    rng = random.Random(words)
+    texts = {}
+    for i in range(0, 100, 2):
+        texts[i] = sentence(rng, words)
+        texts[i + 1] = texts[i] + " more" if i % 4 else "more " + texts[i]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    group = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert group == {i: i - i % 2 for i in texts}
+
+
 def test_one_occurrence_of_each_line_stays(odd_docs, odd_texts):
     rows = lines.deduplicate_lines(odd_docs).select("document.doc_id", "document.text").collect()
     left = Counter(x.lower() for r in rows for x in (r["text"] or "").split("\n") if re.search(r"\w", x))
