@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from flightcatalog.llm import (
     blocks,
+    clusters,
     language,
     licenses,
     lines,
     mixing,
     near_duplicates as duplicates,
     packing,
+    pieces,
     pivots,
     repeats,
     search,
     sharding,
+    token_links,
 )
 from flightcatalog.tables import load
 
@@ -110,3 +113,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up over every document."""
+    docs = load(spark, folder, "documents")
+    return token_links.link_tokens(docs, packing.vocabulary_file(), pieces.piece_model())
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, in steps of 1/1024."""
+    points = clusters.whole_vectors(load(spark, folder, "embeddings"), components=64, scale=1024)
+    return clusters.cluster_vectors(points).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"),
+    )
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and what they decode to, as digests."""
+    rows = pieces.encode_pieces(load(spark, folder, "documents"), pieces.piece_model())
+    return rows.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+#: Where this process wrote the tables that ``stored`` returned.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once nothing will read them again."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def in_parts(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
@@ -31,6 +46,15 @@ def in_parts(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.D
             yield batch.iloc[start : start + rows]
 
 
+def text_parts(batches: Iterator[pd.DataFrame], rows: int = 1000, characters: int = 1 << 22) -> Iterator[pd.DataFrame]:
+    """Batches with a ``text`` column in parts of at most ``rows`` rows and about
+    ``characters`` characters; a longer text is a part of its own."""
+    for batch in in_parts(batches, rows):
+        sizes = pd.Series([len(text or "") for text in batch["text"]], batch.index, "int64")
+        for _, part in batch.groupby((sizes.cumsum() - sizes) // characters):
+            yield part
+
+
 #: Size of the key filter below; it bounds what is broadcast.
 SLOTS = 1 << 20
 
