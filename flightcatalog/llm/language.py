@@ -49,24 +49,29 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Words are bounded by single blanks.  An n-gram is coded as its code points,
     21 bits each.
     """
-    grams, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     text = text or ""
+    grams, counts, words = [np.empty(0, np.int64)], [np.empty(0, np.int64)], False
+    last = np.array([32])  # n-grams that began in the block before go on from here
     for start in range(0, len(text), BLOCK):
         points = np.frombuffer(text[start : start + BLOCK].lower().encode("utf-32-le", "surrogatepass"), "<u4")
         letter = _letters()[points]
-        if not letter.any():
+        words |= letter.any()
+        keep = letter | np.concatenate(([not start or last[-1] != 32], letter[:-1]))
+        new = np.where(letter, points, 32).astype(np.int64)[keep]
+        if start + BLOCK >= len(text):
+            new = np.append(new, 32)
+        if not len(new):
             continue
-        points = np.where(letter, points, 32).astype(np.int64)
-        keep = letter | np.concatenate(([True], letter[:-1]))
-        points = np.concatenate(([32], points[keep], [32]))
+        points = np.concatenate((last, new))
         pairs = points[:-1] << 21 | points[1:]
         triples = pairs[:-1] << 21 | points[2:]
-        found, number = _counted(np.concatenate((points[points != 32], pairs, triples)))
+        found, number = _counted(np.concatenate((new[new != 32], pairs[len(last) - 1 :], triples)))
         grams.append(found)
         counts.append(number)
-    if len(grams) == 2:
-        return grams[1], counts[1]
-    return _counted(np.concatenate(grams), np.concatenate(counts)) if len(grams) > 2 else (grams[0], counts[0])
+        last = points[-2:]
+    if not words:
+        return grams[0], counts[0]
+    return (grams[1], counts[1]) if len(grams) == 2 else _counted(np.concatenate(grams), np.concatenate(counts))
 
 
 def ranked(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:

@@ -65,9 +65,10 @@ def position_of(words: Column, target: Column, slope: Column) -> Column:
     """Training time (0 to 1) at which a source has delivered ``words`` words.
 
     The schedule target x (1 + slope x (1 - 2t)) has the integral
-    target x ((1 + slope) t - slope t^2), solved here for t.
+    target x ((1 + slope) t - slope t^2), solved here for t.  A source without
+    words has no positions.
     """
-    done = words / target
+    done = F.try_divide(words, target)
     root = F.sqrt(F.greatest((1 + slope) * (1 + slope) - 4 * slope * done, F.lit(0.0)))
     return F.when(slope == 0, done).otherwise((1 + slope - root) / (2 * slope))
 
@@ -80,7 +81,7 @@ def plan_mix(docs: DataFrame, share: float = 1.5, limit: float = 2.0, seed: int
     is used.  Sources are read in a fixed pseudo-random order, again from the
     start when they are used up; the last document read may be taken in part.
     Reruns agree.  Documents that the mix leaves out have taken 0 and no
-    copies.
+    copies, as have those without words.  An empty table gives an empty result.
     """
     slim = docs.select(
         "doc_id",

@@ -131,6 +131,16 @@ def test_mix_meets_its_targets(odd_docs, odd_texts):
     assert taken == Counter({i: n for i, n in plan["taken"].items() if n})
 
 
+def test_a_source_without_words_takes_no_part_in_the_mix(spark):
+    rows = [(1, "one two three", "a"), (2, None, "b"), (3, " \n", "b"), (4, "", None), (5, "four", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = {r["doc_id"]: r for r in mixing.plan_mix(docs).collect()}
+    assert {i: r["size"] for i, r in plan.items()} == {1: 3, 2: 0, 3: 0, 4: 0, 5: 1}
+    assert [(plan[i]["taken"], plan[i]["target"], plan[i]["copies"]) for i in (2, 3, 4)] == [(0, 0.0, [])] * 3
+    assert plan[1]["taken"] + plan[5]["taken"] == 6
+    assert {r["doc_id"] for r in mixing.training_order(docs).collect()} == {1, 5}
+
+
 def test_license_phrases_are_counted_in_place(spark):
     texts = {
         1: "Released under the MIT License. mit-license",
@@ -147,6 +157,15 @@ def test_license_phrases_are_counted_in_place(spark):
     assert [found[5]["base_labels"], found[5]["labels"], found[5]["score"]] == ["", "mit", 1.0]
 
 
+@pytest.mark.parametrize("block", [1, 7, 50])
+def test_long_texts_are_counted_in_blocks(monkeypatch, odd_texts, block):
+    texts = [t for t in odd_texts.values() if t and len(t) < 2000]
+    whole = [language.ngrams(t) for t in texts]
+    monkeypatch.setattr(language, "BLOCK", block)
+    for text, expected in zip(texts, whole, strict=True):
+        assert all((a == b).all() for a, b in zip(language.ngrams(text), expected, strict=True))
+
+
 def test_languages_are_told_apart(spark):
     # Short made-up texts from common words of two languages.
     english = ["the house and the garden with the old tree", "they said that the weather was nice"]
