@@ -127,7 +127,6 @@ def plain_number(v: Column) -> Column:
 
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(a < F.lit(5e-13), F.lit("0"))
         .when((a >= F.lit(1e2)) & (a < F.lit(1e3)), short(12))
         .when((a >= F.lit(1e1)) & (a < F.lit(1e2)), short(13))
         .when((a >= F.lit(1.0)) & (a < F.lit(1e1)), short(14))

@@ -121,7 +121,7 @@ def terrain_columns() -> tuple[Column, Column]:
 
     Following is enabled only when surfaceFollowModeEnable is numerically 1
     and isRealtimeSurfaceFollow is present; the type is then 0 (model), 1
-    (real time) or the flag's text followed by ' Unknown'.
+    (real time) or the flag as typed, followed by ' Unknown'.
     """
     enable = num_value(F.col("surfaceFollowModeEnable"))
     realtime_raw = F.col("isRealtimeSurfaceFollow")
@@ -132,7 +132,7 @@ def terrain_columns() -> tuple[Column, Column]:
         F.when(~enabled, F.lit("N/A"))
         .when(realtime == 0, F.lit("AGL model"))
         .when(realtime == 1, F.lit("real time follow"))
-        .otherwise(F.concat(realtime_raw, F.lit(" Unknown")))
+        .otherwise(F.concat(typed_text(realtime_raw), F.lit(" Unknown")))
     )
     return follow, kind
 

@@ -127,17 +127,20 @@ def feature_json(features: DataFrame) -> DataFrame:
     return features.select("path", "output_path", F.to_json(doc).alias("json"))
 
 
-def publish_beside_archives(archives: DataFrame, base: str | None = None) -> DataFrame:
-    """Write the Feature of every accepted archive to a ``.json`` file of the same
-    name beside it, and return the rejects (path and error).
-
-    ``archives`` is usually ``scan_archives(spark, folder)``.  Files are replaced
-    one by one, each at once.  ``base`` puts the files below another folder.
+def extract_archives(archives: DataFrame, base: str | None = None) -> DataFrame:
+    """Write the Feature of every accepted archive to a ``.json`` file of the same name
+    beside it, and return each archive's outcome: path, output_path, status (written or
+    failed) and the first failed check as error.
+
+    ``archives`` is usually ``scan_archives(spark, folder)``.  Outcomes are stored before
+    the first file is written.  A file is replaced whole, and only by an accepted
+    archive, so a run can be repeated.  ``base`` puts the files below another folder.
     """
     checkpoint_root(archives.sparkSession)
     records = archive_records(archives, FEATURE_INPUTS).checkpoint()
     write_sidecar_files(feature_json(mission_features(records)), "output_path", "json", base)
-    return missions.rejected(records)
+    status = F.when(F.col("error").isNull(), F.lit("written")).otherwise(F.lit("failed"))
+    return records.select("path", feature_output_path(F.col("path")).alias("output_path"), status.alias("status"), "error")
 
 
 def write_catalog(records: DataFrame, catalog_path: str, rejects_path: str, mode: str = "errorifexists") -> None:

@@ -30,6 +30,7 @@ from .plans import survey_sync as ss
 from .plans import upsert
 from .plans import user_sync as us
 from .session import checkpoint_root, new_work_dir
+from .sources import workbooks
 from .streaming import catalog_stream as cs
 
 # ---------------------------------------------------------------------------
@@ -254,6 +255,16 @@ def survey_missions(spark: SparkSession, folder: str) -> DataFrame:
     return ss.survey_missions(_audit(spark, folder), _records(spark, folder, *ss.MISSION_VALUES)).drop("date", "terrain_type")
 
 
+def survey_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Every survey with its mission settings and field annotations."""
+    return ss.survey_dataset(
+        _audit(spark, folder),
+        _records(spark, folder, *ss.DATASET_VALUES),
+        tables.load_annotations(spark, folder),
+        _listing(spark, folder),
+    )
+
+
 def terrain_mode_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return reports.terrain_mode_by_site(ss.survey_missions(_audit(spark, folder), _records(spark, folder, *ss.MISSION_VALUES)))
 
@@ -360,6 +371,22 @@ def user_metadata_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return us.run_summary(_user_sync(spark, folder, overwrite=False, publish=False))
 
 
+def read_user_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.read_user_metadata(tables.load(spark, folder, tables.WORKBOOKS))
+
+
+def publish_workbook_records(spark: SparkSession, folder: str, overwrite: bool = False) -> DataFrame:
+    """Outcomes of all workbook rows; their record files and the list of older files
+    that these replace are written below the work folder."""
+    work = new_work_dir(spark, "workbook-records")
+    listing = _listing(spark, folder)
+    us.workbook_outcomes(read_user_metadata(spark, folder), listing, overwrite).write.parquet(os.path.join(work, "outcomes"))
+    kept = spark.read.parquet(os.path.join(work, "outcomes"))
+    us.publish_workbook_records(kept, overwrite, base=os.path.join(work, "tree"))
+    us.superseded_user_files(kept, listing).write.parquet(os.path.join(work, "superseded"))
+    return kept.drop("metadata_dir")
+
+
 # ---------------------------------------------------------------------------
 # Incremental jobs
 

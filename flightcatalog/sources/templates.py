@@ -43,6 +43,7 @@ SCALAR_TAGS = (
     "height",
 )
 
+UNREADABLE = "unreadable"
 BAD_ZIP = "bad_zip"
 MISSING_TEMPLATE = "missing_template"
 BAD_XML = "bad_xml"
@@ -88,9 +89,10 @@ def template_values(root: ET.Element) -> dict:
 
 
 def unzip_template(content: bytes | None) -> tuple[bytes | None, str | None]:
-    """The template member's bytes, or an error code."""
+    """The template member's bytes, or an error code.  An archive without content is
+    one that could not be read."""
     if content is None:
-        return None, BAD_ZIP
+        return None, UNREADABLE
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if TEMPLATE_MEMBER not in archive.namelist():

@@ -17,6 +17,7 @@ TEMPLATES = "mission_templates"
 LISTING = "survey_files"
 ANNOTATIONS = "annotation_rows"
 REQUESTS = "survey_requests"
+WORKBOOKS = "annotation_workbooks"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -14,11 +14,11 @@ import zipfile
 
 import pytest
 
-from flightcatalog.operators import annotations, surveys as sv
+from flightcatalog.operators import surveys as sv
 from flightcatalog.plans import catalog
 from flightcatalog.plans import survey_sync as ss
 from flightcatalog.plans import upsert, user_sync
-from flightcatalog.sources.files import list_tree, read_user_metadata, scan_archives
+from flightcatalog.sources.files import list_tree, scan_archives
 
 from .test_missions import kmz, template
 
@@ -64,6 +64,69 @@ def test_scan_archives_any_case_and_depth(spark, tree):
     assert f"file:{tree}/S2/20240106/survey_f/metadata/old/older.kmz" in paths
 
 
+@pytest.fixture()
+def linked(tree):
+    """Links to a file, to folders beside and above the link, and to nothing."""
+    meta = f"{tree}/S1/20240101/survey_a/metadata"
+    os.symlink(f"{meta}/S1_20240101_a.kmz", f"{meta}/current.KMZ")
+    os.symlink(f"{meta}/gone", f"{meta}/missing.kmz")
+    os.symlink(f"{tree}/S1", f"{meta}/up")
+    os.symlink(f"{tree}/S2/20240104", f"{tree}/S1/shared")
+    os.symlink(f"{tree}/S1", f"{tree}/S2/20240104/back")
+    os.symlink(tree, f"{tree}/S3/root")
+    os.makedirs(f"{tree}/S3/folder.kmz/.hidden")
+    _write(f"{tree}/S3/folder.kmz/.hidden/_Ü 1.kmz", b"not an archive")
+    return tree
+
+
+def test_linked_folders_are_listed_once_and_never_inside_themselves(spark, linked):
+    rows = {r.path[len(linked) + 1 :]: r for r in list_tree(spark, linked).collect()}
+    meta = "S1/20240101/survey_a/metadata"
+    assert rows["S1/shared"].is_dir and rows["S1/shared/survey_d/metadata"].parent == f"{linked}/S1/shared/survey_d"
+    for link in (f"{meta}/up", "S3/root", "S1/shared/back"):
+        assert rows[link].is_dir
+        assert not [path for path in rows if path.startswith(f"{link}/")]
+    # The other way round the link leads to a folder not yet entered.
+    assert "S2/20240104/back/20240101/survey_a/metadata/current.KMZ" in rows
+    assert not [path for path in rows if path.startswith("S2/20240104/back/shared/")]
+    size = rows[f"{meta}/S1_20240101_a.kmz"].size
+    assert [(rows[f"{meta}/{n}"].is_dir, rows[f"{meta}/{n}"].size) for n in ("current.KMZ", "missing.kmz")] == [(False, size), (False, None)]
+
+
+def test_archives_behind_links_and_hidden_names(spark, linked):
+    rows = {r.path[len(f"file:{linked}") + 1 :]: r for r in scan_archives(spark, linked).collect()}
+    assert len(rows) == 10
+    broken = rows["S1/20240101/survey_a/metadata/missing.kmz"]
+    assert (broken.length, broken.content, broken.error) == (None, None, "unreadable")
+    empty = rows["S2/20240106/survey_f/metadata/S2_20240106_f.kmz"]
+    assert (empty.length, empty.content, empty.error) == (0, b"", None)
+    assert rows["S3/folder.kmz/.hidden/_Ü 1.kmz"].length == 14
+    whole, link = (rows[f"S1/20240101/survey_a/metadata/{n}"] for n in ("S1_20240101_a.kmz", "current.KMZ"))
+    assert link.content == whole.content and link.length == len(whole.content)
+
+
+@pytest.mark.parametrize("scan", [list_tree, scan_archives])
+def test_missing_root_is_an_error(spark, tree, scan):
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        scan(spark, f"{tree}/none").collect()
+
+
+def test_every_archive_has_an_outcome_on_every_run(spark, linked):
+    old = f"{linked}/S1/20240102/survey_b/metadata/plan.json"
+    kept = f"{linked}/S3/folder.kmz/.hidden/_Ü 1.json"
+    for path in (old, kept):
+        _write(path, b"old")
+    runs = [sorted(map(tuple, catalog.extract_archives(scan_archives(spark, linked)).collect())) for _ in range(2)]
+    assert runs[0] == runs[1]
+    errors = {os.path.basename(path): error for path, _, status, error in runs[0] if status == "failed"}
+    assert errors == {"missing.kmz": "unreadable", "S2_20240106_f.kmz": "bad_zip", "_Ü 1.kmz": "bad_zip"}
+    for path, output, status, error in runs[0]:
+        assert output == os.path.splitext(path[5:])[0] + ".json"
+        if status == "written":
+            assert error is None and json.load(open(output))["type"] == "Feature"
+    assert open(kept).read() == "old"
+
+
 def _sync(spark, tree):
     listing = list_tree(spark, tree).cache()
     audit = sv.audit_archives(sv.discover_surveys(listing, tree), listing)
@@ -92,79 +155,6 @@ def test_survey_sync_and_rerun(spark, tree):
     assert "written" not in {status for status, _ in second.values()}
 
 
-def _workbook(rows: list[list]) -> bytes:
-    # A minimal made-up workbook: inline strings, numbers and dates, first sheet only.
-    def cell(ref, v):
-        if isinstance(v, dt.date):
-            return f'<c r="{ref}" s="1"><v>{(v - dt.date(1899, 12, 30)).days}</v></c>'
-        if isinstance(v, str):
-            return f'<c r="{ref}" t="inlineStr"><is><t>{v}</t></is></c>'
-        return f'<c r="{ref}"><v>{v}</v></c>'
-
-    body = "".join(
-        f'<row r="{i + 1}">' + "".join(cell(f"{chr(65 + j)}{i + 1}", v) for j, v in enumerate(r) if v is not None) + "</row>"
-        for i, r in enumerate(rows)
-    )
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="s" sheetId="1" r:id="rId1"/></sheets></workbook>')
-        z.writestr(
-            "xl/_rels/workbook.xml.rels",
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
-        )
-        z.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
-        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
-    return buf.getvalue()
-
-
-def test_read_user_metadata(spark):
-    folder = tempfile.mkdtemp(prefix="sheets-")
-    rows = [
-        ["survey_uid", "folder", "date", "pilot", "cost", "open_folder"],
-        ["S1_20240101_a", "/d/S1/20240101/survey_a", dt.date(2024, 1, 1), "p-1", 12.5, "open"],
-        ["S1_20240102_b", "/d/S1/20240102/survey_b", "02/01/2024", None, None, None],
-    ]
-    _write(f"{folder}/log.xlsx", _workbook(rows))
-    got = read_user_metadata(spark, folder).orderBy("row_idx").collect()
-    assert [r.row_idx for r in got] == [0, 1]
-    assert (got[0].survey_uid, got[0].date, got[0].pilot, got[0].cost, got[0].open_folder) == (
-        "S1_20240101_a", "2024-01-01", "p-1", 12.5, "open"
-    )
-    assert (got[1].date, got[1].pilot, got[1].cost) == ("02/01/2024", None, None)
-    assert got[0].sheet_path.endswith("/log.xlsx") and not got[0].sheet_path.startswith("file:")
-
-
-def test_workbook_columns_reach_the_record(spark):
-    folder = tempfile.mkdtemp(prefix="sheets-")
-    rows = [
-        ["survey_uid", "folder", "date", "crew", "flights", "note", "note"],
-        ["S1_20240101_a", "/d/a", "20240101", 'The "B" team', 3, "x", "y"],
-        ["S1_20240102_b", "/d/b", 20240102, None, None, None, None],
-        ["S1_20240103_c", "/d/c", dt.date(2024, 1, 3), "C", 1.5, None, "z"],
-    ]
-    _write(f"{folder}/log.xlsx", _workbook(rows))
-    got = annotations.user_records(read_user_metadata(spark, folder)).orderBy("row_idx").collect()
-    records = [json.loads(r.record_json) for r in got]
-    assert [r["date"] for r in records] == ["20240101", "20240102", "2024-01-03"]
-    assert [(r["crew"], r["flights"], r["note"], r["note.1"]) for r in records] == [
-        ('The "B" team', 3, "x", "y"), (None, None, None, None), ("C", 1.5, None, "z")
-    ]
-    assert all("folder" not in r and r["pilot"] is None for r in records)
-
-
-def test_unreadable_workbook_is_a_warning(spark):
-    folder = tempfile.mkdtemp(prefix="sheets-")
-    _write(f"{folder}/good.xlsx", _workbook([["survey_uid", "folder"], ["u", "/d/a"]]))
-    _write(f"{folder}/bad.xlsx", b"not a workbook")
-    rows = read_user_metadata(spark, folder)
-    listing = spark.createDataFrame([("/d/a/metadata", True)], "path string, is_dir boolean")
-    got = {os.path.basename(r.sheet_path): (r.status, r.reason) for r in user_sync.row_outcomes(rows, listing).collect()}
-    assert got == {"good.xlsx": ("written", None), "bad.xlsx": ("warning", "unreadable_workbook")}
-
-
 @pytest.mark.parametrize("overwrite, kept, statuses", [
     (False, {"/m/a/metadata/u_user.json": "first"}, ["written", "skipped", "skipped", "warning", "warning", "warning"]),
     (True, {"/m/a/metadata/u_user.json": "second", "/m/b/metadata/v_user.json": "again"},
@@ -201,15 +191,6 @@ def test_annotation_sync(spark, overwrite, kept, statuses):
     assert [r.old_path for r in old] == ["/m/a/metadata/user_metadata.json"]
 
 
-def test_features_beside_their_archives(spark, tree):
-    _write(f"{tree}/S3/broken.kmz", b"not an archive")
-    rejects = catalog.publish_beside_archives(scan_archives(spark, tree)).collect()
-    assert [(os.path.basename(r["path"]), r["error"]) for r in rejects] == [("broken.kmz", "bad_zip")]
-    assert not os.path.exists(f"{tree}/S3/broken.json")
-    for name in ("S1/20240102/survey_b/metadata/plan", "S2/20240106/survey_f/metadata/old/older"):
-        assert json.load(open(f"{tree}/{name}.json"))["type"] == "Feature"
-
-
 def test_upsert_keeps_the_newest_file_of_each_path(spark, tmp_path):
     def archives(*rows):
         made = [(path, dt.datetime(2024, 1, day), kmz(template({"globalShootHeight": height}))) for path, day, height in rows]

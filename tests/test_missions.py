@@ -84,6 +84,7 @@ CASES = {
     "blank_line": kmz(template(coords="147.0,-42.0,0\n\n147.004,-42.0,0\n147.004,-41.998,0")),
     "two_points": kmz(template(coords="147.0,-42.0,0\n147.004,-42.0,0")),
     "margin_text": kmz(template({"margin": "wide"})),
+    "swapped_and_text": kmz(template({"margin": "wide"}, coords="-42.000,147.000,0\n-42.000,147.004,0\n-41.998,147.004,0")),
     "swapped": kmz(template(coords="-42.000,147.000,0\n-42.000,147.004,0\n-41.998,147.004,0")),
     "no_update": kmz(template({"updateTime": None})),
     "update_fraction": kmz(template({"updateTime": "1700000000000.5"})),
@@ -111,6 +112,7 @@ EXPECTED = {
     "two_points": "bad_coordinates",
     "margin_text": "not_numeric:margin",
     "swapped": "zone_out_of_range",
+    "swapped_and_text": "zone_out_of_range",
     "no_update": "missing:updateTime",
     "update_fraction": "not_numeric:updateTime",
     "direction_text": "not_numeric:direction",
@@ -188,6 +190,9 @@ def test_rejects_compute_no_projection_buffer_or_text(spark, archives):
         ({"isRealtimeSurfaceFollow": "0"}, "Enabled", "AGL model"),
         ({"surfaceFollowModeEnable": "1.0", "isRealtimeSurfaceFollow": "1"}, "Enabled", "real time follow"),
         ({"isRealtimeSurfaceFollow": "2"}, "Enabled", "2 Unknown"),
+        ({"isRealtimeSurfaceFollow": "02"}, "Enabled", "2 Unknown"),
+        ({"isRealtimeSurfaceFollow": "2.0"}, "Enabled", "2.0 Unknown"),
+        ({"isRealtimeSurfaceFollow": "Auto"}, "Enabled", "Auto Unknown"),
         ({"isRealtimeSurfaceFollow": ""}, "Enabled", " Unknown"),
     ],
 )
