@@ -39,6 +39,11 @@ def _point(x: Column, y: Column, z: Column | None = None) -> Column:
 # Parsing
 
 
+def axis(points: Column, name: str) -> Column:
+    """One coordinate of every point."""
+    return F.transform(points, lambda p: p[name])
+
+
 def coordinate_lines(coords: Column) -> Column:
     """Each line of coordinate text as struct(n, x, y, z): the number of
     comma-separated parts and the first three parts as numbers (null when
@@ -355,27 +360,6 @@ def offset_keeps_edges(frames: Column, emitted: Column) -> Column:
     return F.forall(F.sequence(F.lit(0), k - 1), ok)
 
 
-def offset_pieces(frames: Column, emitted: Column, margin: Column) -> Column:
-    """Closed rings that a positive margin adds to a clockwise cycle: a strip
-    along every edge and a piece at every outer corner.  Together with the
-    cycle they cover its buffer, also where the offset outline crosses itself.
-    """
-    k = F.size(frames)
-
-    def pieces(i):
-        f, g = _at(frames, i), _at(frames, F.pmod(i + 1, k))
-        px, py = f.getField("px"), f.getField("py")
-        nx, ny = -f.getField("vy") * margin, f.getField("vx") * margin
-        corner, end = _point(px, py), _point(g.getField("px"), g.getField("py"))
-        start = _point(px + nx, py + ny)
-        strip = F.array(corner, start, _point(g.getField("px") + nx, g.getField("py") + ny), end, corner)
-        before = _point(px - f.getField("uy") * margin, py + f.getField("ux") * margin)
-        wedge = F.concat(F.array(corner, before), _at(emitted, i), F.array(start, corner))
-        return F.when(f.getField("cross") < 0, F.array(strip, wedge)).otherwise(F.array(strip))
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), k - 1), pieces))
-
-
 def offset_well_posed(frames: Column, margin: Column) -> Column:
     """No inside corner turns back on itself (parallel offset lines)."""
     return F.forall(
@@ -421,3 +405,17 @@ def polygon_z_wkt(ring: Column) -> Column:
 
 def polygon_wkt(ring: Column) -> Column:
     return F.concat(F.lit("POLYGON (("), wkt_xy(ring), F.lit("))"))
+
+
+def parts_wkt(parts: Column) -> Column:
+    """An outline of parts, each an outer ring and its holes, as text."""
+
+    def part(rings: Column) -> Column:
+        return F.concat(F.lit("("), F.array_join(F.transform(rings, lambda r: F.concat(F.lit("("), wkt_xy(r), F.lit(")"))), ", "), F.lit(")"))
+
+    text = F.array_join(F.transform(parts, part), ", ")
+    return (
+        F.when(F.size(parts) == 0, F.lit("POLYGON EMPTY"))
+        .when(F.size(parts) == 1, F.concat(F.lit("POLYGON "), text))
+        .otherwise(F.concat(F.lit("MULTIPOLYGON ("), text, F.lit(")")))
+    )

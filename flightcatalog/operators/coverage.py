@@ -1,64 +1,51 @@
-"""Ground area per site covered by the union of buffered footprints.
-
-Summing footprint areas counts every repeated or adjacent flight again; the
-union counts ground once.  The union is built without ever gathering a whole
-site in one place:
-
-1. Rings are de-duplicated per site first (a copy adds no ground), so a
-   plan flown many times costs one ring.
-2. Wide rings are cut into parts first, so that the work follows their outline
-   and not their bounding box.  Each part is listed in every cell of a fixed
-   lon/lat grid its bounding box touches and clipped to that cell.  The piece is projected to metres in
-   the transverse Mercator zone of the cell's centre longitude, so a site
-   that spans two zones is measured in each cell's own zone.
-3. A cell that some piece covers completely is counted as the whole cell.
-   Only the remaining cells, where footprint borders run, pass their pieces
-   to an exact union kernel, an Arrow-batched UDF over one row per cell.
-4. Cell areas are summed per site.
-
-Where a margin closes a notch of a ring, the ring, its edge strips and its corner
-pieces go into the union instead of the buffered outline.
+"""Ground covered by many footprints together, each spot counted once.
+
+Footprints are cut along a grid and only pieces in the same cell are laid over each
+other, so no site is ever gathered in one place.  A cell that one piece fills needs no
+more work.  A cell in which many borders run is split into finer ones, again and again,
+until few pieces are left in each: the work follows the edge of the covered ground, and
+no row holds a crowded cell.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions import geodesy, rings
+from ..functions import geodesy
+from ..functions.rings import axis
+from ..functions.outlines import counter_clockwise, signed_area, union_area
 from ..session import checkpoint_root
-from .footprints import add_ground
-from .surveys import DEFAULT_ROOT, site_of
+from .footprints import GROUND_INPUTS, add_ground
+from .surveys import DEFAULT_ROOT, date_of, site_of
 
-# Grid cell size in degrees (about 200 m); footprints span a few to a few
-# dozen cells.  A smaller cell makes more cells full and each union smaller.
-COVER_CELL_DEGREES = 0.002
-# Rings wider than this many cells are cut into parts.
+#: Grid cell size in degrees (about 200 m); footprints span a few to a few dozen cells.
+CELL_DEGREES = 0.002
+#: Rings wider than this many cells are cut into parts first, so that the work follows
+#: their outline and not their bounding box.
 PART_CELLS = 32
-# A piece within this share of the cell's area covers the cell.
+#: A piece within this share of the cell's area fills the cell.
 FULL_SHARE = 1e-9
-# Slabs per block in the union sweep, times edges, bounds its working memory.
-SWEEP_CELLS = 1 << 21
+#: Cells with more pieces are split into SPLIT x SPLIT; after MAX_SPLITS the largest piece
+#: stands for a cell, which by then is a 16-millionth of the first.
+MAX_PIECES = 64
+SPLIT = 4
+MAX_SPLITS = 6
+#: The layer of footprints without a month; it comes after all others.
+NO_MONTH = (1 << 31) - 1
 
-#: What the job reads of a mission besides its path.
-MISSION_VALUES = ("buffered", "buffered_m", "exact", "ring_m", "zone", "margin_m")
 COVERAGE_COLUMNS = ("site", "missions", "distinct_footprints", "summed_area_m2", "covered_area_m2")
 
 
-def _ccw(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An open ring turned counter-clockwise."""
-    a = np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y)
-    return (x[::-1], y[::-1]) if a < 0 else (x, y)
-
-
 def clip_to_box(x: np.ndarray, y: np.ndarray, x0: float, y0: float, x1: float, y1: float):
-    """Sutherland-Hodgman clip of an open ring to an axis-aligned box.
+    """Clip an open ring to an axis-aligned box, side by side.
 
-    A non-convex ring may come back with zero-width bridges along the box
-    border; they enclose no area and cancel in the union sweep.
+    A non-convex ring may come back with zero-width bridges along the box border; they
+    enclose no area and cancel in the union.
     """
     pts = list(zip(x.tolist(), y.tolist()))
     # Each side as (axis, bound, keep_greater).
@@ -85,77 +72,6 @@ def clip_to_box(x: np.ndarray, y: np.ndarray, x0: float, y0: float, x1: float, y
     return arr[:, 0], arr[:, 1]
 
 
-def _area(x: np.ndarray, y: np.ndarray) -> float:
-    return 0.5 * float(np.dot(x, np.roll(y, -1)) - np.dot(np.roll(x, -1), y))
-
-
-def _crossing_xs(x1, y1, x2, y2) -> np.ndarray:
-    """x of every proper crossing between two edges, in blocks of rows."""
-    n = len(x1)
-    out = []
-    block = max(1, SWEEP_CELLS // max(n, 1))
-    dx, dy = x2 - x1, y2 - y1
-    for s in range(0, n, block):
-        e = slice(s, min(n, s + block))
-        ax, ay, adx, ady = x1[e, None], y1[e, None], dx[e, None], dy[e, None]
-        den = adx * dy[None, :] - ady * dx[None, :]
-        rx, ry = x1[None, :] - ax, y1[None, :] - ay
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t = (rx * dy[None, :] - ry * dx[None, :]) / den
-            u = (rx * ady - ry * adx) / den
-        hit = (den != 0) & (t > 0) & (t < 1) & (u > 0) & (u < 1)
-        out.append((ax + t * adx)[hit])
-    return np.concatenate(out) if out else np.empty(0)
-
-
-def union_area(polygons: list) -> float:
-    """Exact area of the union of simple polygons, each an open ring (x, y).
-
-    The plane is cut into vertical slabs at every vertex and every edge
-    crossing.  Inside a slab no edges meet, so the covered length of a
-    vertical line is linear in x and the slab's area is its width times the
-    covered length at its middle.  With every ring counter-clockwise, an edge
-    running right enters a ring upward (+1) and one running left leaves it
-    (-1); a height is covered where the running sum is positive.
-    """
-    if not polygons:
-        return 0.0
-    ox = min(float(np.min(p[0])) for p in polygons)
-    oy = min(float(np.min(p[1])) for p in polygons)
-    xs1, ys1, xs2, ys2 = [], [], [], []
-    for px, py in polygons:
-        px, py = _ccw(np.asarray(px, dtype=float) - ox, np.asarray(py, dtype=float) - oy)
-        xs1.append(px)
-        ys1.append(py)
-        xs2.append(np.roll(px, -1))
-        ys2.append(np.roll(py, -1))
-    x1, y1, x2, y2 = (np.concatenate(v) for v in (xs1, ys1, xs2, ys2))
-    keep = x1 != x2
-    x1, y1, x2, y2 = x1[keep], y1[keep], x2[keep], y2[keep]
-    if len(x1) == 0:
-        return 0.0
-    events = np.unique(np.concatenate([x1, x2, _crossing_xs(x1, y1, x2, y2)]))
-    mids = 0.5 * (events[:-1] + events[1:])
-    widths = np.diff(events)
-    sign = np.where(x2 > x1, 1.0, -1.0)
-    lo, hi = np.minimum(x1, x2), np.maximum(x1, x2)
-    slope = (y2 - y1) / (x2 - x1)
-    total = 0.0
-    block = max(1, SWEEP_CELLS // len(x1))
-    for s in range(0, len(mids), block):
-        m = mids[s : s + block, None]
-        active = (lo[None, :] < m) & (m < hi[None, :])
-        y = np.where(active, y1[None, :] + (m - x1[None, :]) * slope[None, :], np.inf)
-        order = np.argsort(y, axis=1)
-        ys = np.take_along_axis(y, order, axis=1)
-        cover = np.cumsum(np.take_along_axis(np.where(active, sign[None, :], 0.0), order, axis=1), axis=1)
-        # Inactive edges sort last at +inf, where the running sum is back to 0.
-        gaps = np.diff(np.where(np.isfinite(ys), ys, 0.0), axis=1)
-        covered = np.where(cover[:, :-1] > 0.5, gaps, 0.0).sum(axis=1)
-        total += float(np.dot(covered, widths[s : s + block]))
-    return total
-
-
 def narrow_parts(xs, ys, cell: float) -> list[dict]:
     """A closed ring cut along grid lines until no part is wider than
     ``PART_CELLS`` cells.  Empty halves are dropped on the way."""
@@ -177,220 +93,243 @@ def narrow_parts(xs, ys, cell: float) -> list[dict]:
     return parts
 
 
-def _parts_udf(cell: float):
+def clip_to_cell(xs, ys, cx: int, cy: int, cell: float) -> dict | None:
+    """The piece of a closed ring in grid cell (cx, cy), or none: ``share``, the part of
+    the cell it covers, and its open ring ``px``, ``py`` with the cell as unit square (null
+    if it fills the cell)."""
+    x, y = (np.asarray(v, dtype=float)[:-1] / cell - c for v, c in ((xs, cx), (ys, cy)))
+    piece = clip_to_box(*counter_clockwise(x, y), 0.0, 0.0, 1.0, 1.0)
+    share = 0.0 if piece is None else signed_area(*piece)
+    if share <= 0:
+        return None
+    if share >= 1 - FULL_SHARE:
+        return {"share": 1.0, "px": None, "py": None}
+    # Rounded, so that borders which run together are the same border.
+    return {"share": share, "px": piece[0].round(12), "py": piece[1].round(12)}
+
+
+def _clip(cell: float):
+    @F.pandas_udf("share double, px array<double>, py array<double>")
+    def clip(xs: pd.Series, ys: pd.Series, cx: pd.Series, cy: pd.Series) -> pd.DataFrame:
+        none = {"share": None, "px": None, "py": None}
+        found = [clip_to_cell(*row, cell) or none for row in zip(xs, ys, cx, cy, strict=True)]
+        return pd.DataFrame(found, columns=list(none))
+
+    # Non-deterministic, so that the plan runs it once a row.
+    return clip.asNondeterministic()
+
+
+def _narrow(cell: float):
     @F.pandas_udf("array<struct<xs:array<double>,ys:array<double>>>")
     def parts(xs: pd.Series, ys: pd.Series) -> pd.Series:
-        return pd.Series([narrow_parts(x, y, cell) for x, y in zip(xs, ys)])
+        return pd.Series([narrow_parts(x, y, cell) for x, y in zip(xs, ys, strict=True)])
 
     return parts.asNondeterministic()
 
 
-def _cell_zone(cx: float, cell: float) -> int:
-    return int(np.floor((cx * cell + 0.5 * cell + 180.0) / 6.0)) + 1
-
+def layer_shares(pieces: list[dict], full: int | None) -> list[dict]:
+    """The share of a cell that each layer covers and no smaller layer does.  ``full`` is
+    the smallest layer with a piece that fills the cell."""
+    shares, rings, before = [], [], 0.0
+    for layer in sorted({p["layer"] for p in pieces}):
+        rings += [(np.asarray(p["px"]), np.asarray(p["py"])) for p in pieces if p["layer"] == layer]
+        covered = union_area(rings)
+        shares.append({"layer": layer, "share": covered - before})
+        before = covered
+    return shares if full is None else [*shares, {"layer": full, "share": 1 - before}]
 
-def _project(x: np.ndarray, y: np.ndarray, zone: int) -> tuple[np.ndarray, np.ndarray]:
-    e, n = geodesy.project(x, y, np.full(len(x), float(zone)))
-    return np.asarray(e, dtype=float), np.asarray(n, dtype=float)
 
+def _layer_shares(pieces: pd.Series, full: pd.Series) -> pd.Series:
+    return pd.Series([layer_shares(list(p), None if pd.isna(f) else int(f)) for p, f in zip(pieces, full, strict=True)])
 
-def clip_to_cell(xs, ys, cx: int, cy: int, cell: float):
-    """The part of a closed (lon, lat) ring inside grid cell (cx, cy):
-    ``"full"`` when it covers the cell, an open ring (lon, lat) otherwise,
-    or None when they do not meet.
 
-    Clipping runs in degrees relative to the cell's corner, so the area test
-    for a full cell is not lost to cancellation.
-    """
-    x0, y0 = cx * cell, cy * cell
-    x = np.asarray(xs, dtype=float)[:-1] - x0
-    y = np.asarray(ys, dtype=float)[:-1] - y0
-    x, y = _ccw(x, y)
-    piece = clip_to_box(x, y, 0.0, 0.0, cell, cell)
-    if piece is None:
-        return None
-    a = _area(*piece)
-    if a <= 0:
-        return None
-    if a >= (1.0 - FULL_SHARE) * cell * cell:
-        return "full"
-    return piece[0] + x0, piece[1] + y0
+def _cells_within(xs: Column, ys: Column, cell: float, last: int | None = None) -> Column:
+    """The grid cells that a ring's bounding box touches, up to number ``last``."""
 
+    def span(values: Column) -> Column:
+        first, end = (F.floor(f(values) / cell) for f in (F.array_min, F.array_max))
+        return F.sequence(first, end if last is None else F.least(end, F.lit(last)))
 
-def cell_pieces(xs, ys, cx, cy, cell: float) -> pd.DataFrame:
-    """Clip each (ring, cell) row and project the results.
+    return F.flatten(F.transform(span(xs), lambda cx: F.transform(span(ys), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
 
-    Returns per row ``full``, the piece's easting and northing (null for a
-    full cell or no piece) and the cell's own area, all in metres in the
-    zone of the cell's centre longitude.  The vertices of a whole batch are
-    projected in one vectorised call.
-    """
-    clipped = [clip_to_cell(a, b, int(c), int(d), cell) for a, b, c, d in zip(xs, ys, cx, cy)]
-    lon, lat, zone, owner = [], [], [], []
-    for i, (piece, c, d) in enumerate(zip(clipped, cx, cy)):
-        if piece is None:
-            continue
-        x0, y0 = int(c) * cell, int(d) * cell
-        z = _cell_zone(int(c), cell)
-        corners = (np.array([x0, x0 + cell, x0 + cell, x0]), np.array([y0, y0, y0 + cell, y0 + cell]))
-        for px, py in (corners,) if isinstance(piece, str) else (corners, piece):
-            lon.append(px)
-            lat.append(py)
-            zone.append(np.full(len(px), float(z)))
-            owner.append(i)
-    full, east, north, box = [None] * len(clipped), [None] * len(clipped), [None] * len(clipped), [None] * len(clipped)
-    if lon:
-        sizes = [len(v) for v in lon]
-        e, n = geodesy.project(np.concatenate(lon), np.concatenate(lat), np.concatenate(zone))
-        e, n = np.asarray(e, dtype=float), np.asarray(n, dtype=float)
-        offsets = np.cumsum([0] + sizes)
-        k = 0
-        while k < len(owner):
-            i = owner[k]
-            be, bn = e[offsets[k] : offsets[k + 1]], n[offsets[k] : offsets[k + 1]]
-            box[i] = _area(be - be[0], bn - bn[0])
-            if isinstance(clipped[i], str):
-                full[i] = True
-                k += 1
-            else:
-                full[i] = False
-                east[i] = e[offsets[k + 1] : offsets[k + 2]].tolist()
-                north[i] = n[offsets[k + 1] : offsets[k + 2]].tolist()
-                k += 2
-    return pd.DataFrame({"full": full, "px": east, "py": north, "cell_area_m2": box})
-
-
-def cell_piece(xs, ys, cx: int, cy: int, cell: float):
-    """``cell_pieces`` for one row: (full, easting, northing, cell_area_m2),
-    or None when the ring and the cell do not meet."""
-    row = cell_pieces([xs], [ys], [cx], [cy], cell).iloc[0]
-    if row["full"] is None:
-        return None
-    return bool(row["full"]), row["px"], row["py"], float(row["cell_area_m2"])
 
+def _tasks(df: DataFrame) -> int:
+    """Tasks for clipping: adaptive execution would pack these small tables into one."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
 
-_PIECE = T.StructType(
-    [
-        T.StructField("full", T.BooleanType()),
-        T.StructField("px", T.ArrayType(T.DoubleType())),
-        T.StructField("py", T.ArrayType(T.DoubleType())),
-        T.StructField("cell_area_m2", T.DoubleType()),
-    ]
-)
 
+def cell_pieces(rings: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """Cut closed rings (xs, ys in degrees) along the grid: the other columns of ``rings``,
+    cx, cy, share, px and py (see ``clip_to_cell``), stored."""
+    others = [c for c in rings.columns if c not in ("xs", "ys")]
+    parts = rings.repartition(_tasks(rings)).select(*others, F.explode(_narrow(cell)("xs", "ys")).alias("part"))
+    gridded = parts.select(*others, "part.*").select("*", F.inline(_cells_within(F.col("xs"), F.col("ys"), cell)))
+    pieces = gridded.select(*others, "cx", "cy", _clip(cell)("xs", "ys", "cx", "cy").alias("piece"))
+    checkpoint_root(rings.sparkSession)
+    return pieces.select(*others, "cx", "cy", "piece.*").filter("share IS NOT NULL").checkpoint()
 
-def _piece_udf(cell: float):
-    @F.pandas_udf(_PIECE)
-    def piece(xs: pd.Series, ys: pd.Series, cx: pd.Series, cy: pd.Series) -> pd.DataFrame:
-        """One clipped piece per (ring, cell) row."""
-        return cell_pieces(xs, ys, cx, cy, cell)
 
-    # Marked non-deterministic so that the optimizer evaluates it once per
-    # row instead of copying it into the filter and each selected field.
-    return piece.asNondeterministic()
+def covered_shares(pieces: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per cell of ``cell_pieces``, the share that each layer is the first to cover:
+    ``keys``, cx, cy, layer and share.  ``pieces`` needs a column ``layer``; only pieces
+    with the same ``keys`` are laid over each other."""
+    cells = [*keys, "cx", "cy"]
+    inner = [*cells, "part"]
+    left = pieces.select(*cells, F.lit(0).cast("long").alias("part"), "layer", "share", "px", "py")
+    shares_of = F.pandas_udf(_layer_shares, "array<struct<layer:int,share:double>>")
+    done = []
+    for splits in range(MAX_SPLITS + 1):
+        is_full = F.col("px").isNull()
+        counts = left.groupBy(*[F.col(c).alias(f"_{c}") for c in inner]).agg(
+            F.min(F.when(is_full, F.col("layer"))).alias("_full"), F.count_if(~is_full).alias("_open")
+        )
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in inner])
+        # What a full piece of an earlier layer covers adds nothing.
+        first = F.col("_full").isNull() | (F.col("layer") < F.col("_full"))
+        useful = left.join(counts, same).filter(first | (is_full & (F.col("layer") == F.col("_full"))))
+        crowded = F.col("_open") > MAX_PIECES
+        opened = F.collect_set(F.when(~is_full, F.struct("layer", "px", "py")))
+        if splits == MAX_SPLITS:
+            crowded, largest = F.lit(False), F.max_by(F.struct("layer", "px", "py"), F.when(~is_full, F.col("share")))
+            opened = F.when(F.max("_open") > MAX_PIECES, F.array(largest)).otherwise(opened)
+        few = useful.filter(~crowded).groupBy(*inner).agg(opened.alias("pieces"), F.min("_full").alias("full"))
+        shares = few.select(*cells, F.inline(shares_of("pieces", "full")))
+        done.append(shares.withColumn("share", F.col("share") / float(SPLIT ** (2 * splits))))
+        if splits == MAX_SPLITS:
+            break
+        corners = [F.array(*map(F.lit, side)) for side in ([0.0, 1.0, 1.0, 0.0, 0.0], [0.0, 0.0, 1.0, 1.0, 0.0])]
+        closed = [
+            F.when(is_full, whole).otherwise(F.concat(c, F.slice(c, 1, 1)))
+            for c, whole in zip(("px", "py"), corners, strict=True)
+        ]
+        whole = useful.filter(crowded).select(*inner, "layer", closed[0].alias("xs"), closed[1].alias("ys")).distinct()
+        finer = whole.repartition(_tasks(whole)).select(
+            *[F.col(c).alias(f"_{c}") for c in inner],
+            "layer",
+            "xs",
+            "ys",
+            F.inline(_cells_within(F.col("xs"), F.col("ys"), 1 / SPLIT, SPLIT - 1)),
+        )
+        part = F.col("_part") * SPLIT * SPLIT + F.col("cx") * SPLIT + F.col("cy")
+        left = (
+            finer.select(
+                *[F.col(f"_{c}").alias(c) for c in cells],
+                part.alias("part"),
+                "layer",
+                _clip(1 / SPLIT)("xs", "ys", "cx", "cy").alias("piece"),
+            )
+            .select(*inner, "layer", "piece.*")
+            .filter("share IS NOT NULL")
+            .checkpoint()
+        )
+        if left.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, done).groupBy(*cells, "layer").agg(F.sum("share").alias("share"))
 
 
-@F.pandas_udf(T.DoubleType())
-def _union_kernel(pieces: pd.Series) -> pd.Series:
-    """Union area of each cell's open pieces; 0 for a full cell (null)."""
-    out = []
-    for in_cell in pieces:
-        if in_cell is None or len(in_cell) == 0:
-            out.append(0.0)
-            continue
-        out.append(union_area([(np.asarray(p["px"], dtype=float), np.asarray(p["py"], dtype=float)) for p in in_cell]))
-    return pd.Series(out, dtype="float64")
+def _cell_areas(cell: float):
+    @F.pandas_udf("double")
+    def areas(cx: pd.Series, cy: pd.Series) -> pd.Series:
+        """Square metres of each cell, in the zone of its centre."""
+        zone = np.floor(((cx + 0.5) * cell + 180) / 6) + 1
+        corners = [geodesy.project((cx + a) * cell, (cy + b) * cell, zone) for a, b in ((0, 0), (1, 0), (1, 1), (0, 1))]
+        (x1, y1), (x2, y2), (x3, y3), (x4, y4) = corners
+        return ((x3 - x1) * (y4 - y2) - (x4 - x2) * (y3 - y1)) / 2
 
+    return areas
 
-_union_udf = _union_kernel.asNondeterministic()
 
+def _ground_rings() -> Column:
+    """Each part of ``ground`` as one closed ring (xs, ys).  Holes hang on a line that is
+    walked both ways, so they enclose nothing."""
 
-def _cell_keys(cell: float):
-    x0, x1 = F.floor(F.col("minx") / cell), F.floor(F.col("maxx") / cell)
-    y0, y1 = F.floor(F.col("miny") / cell), F.floor(F.col("maxy") / cell)
-    return F.flatten(
-        F.transform(F.sequence(x0, x1), lambda cx: F.transform(F.sequence(y0, y1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))))
-    )
+    def ring(part: Column) -> Column:
+        start = F.slice(F.get(part, F.lit(0)), 1, 1)
+        points = F.flatten(F.transform(part, lambda r: F.concat(r, start)))
+        return F.struct(*[axis(points, c).alias(f"{c}s") for c in "xy"])
 
+    return F.transform("ground", ring)
 
-def site_coverage_area(missions: DataFrame, cell: float = COVER_CELL_DEGREES, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Per site: accepted missions, their distinct buffered footprints, the sum
-    of their buffered areas (overlaps counted each time) and the ground covered
-    by their union (overlaps counted once), in square metres.
 
-    ``missions`` needs ``path`` and ``MISSION_VALUES``.
-    """
+def _footprints(missions: DataFrame, root: str) -> DataFrame:
+    """Site, month and ground of each mission, stored: several branches read them."""
     checkpoint_root(missions.sparkSession)
-
-    def arrays(ring, x="xs", y="ys"):
-        return F.struct(F.transform(ring, lambda p: p["x"]).alias(x), F.transform(ring, lambda p: p["y"]).alias(y))
-
-    # Several branches read the footprints; a checkpoint in the shared folder
-    # keeps the archives from being read and parsed once per branch.
-    exact_area = F.abs(rings.signed_area(F.col("buffered_m")))
-    pieces_m = F.transform("ground_m", lambda ring: arrays(ring, "px", "py"))
-    footprints = (
+    path = F.col("path")
+    return (
         add_ground(missions)
         .select(
-            "path",
-            site_of(F.col("path"), root).alias("site"),
-            F.transform("ground", lambda ring: arrays(ring)).alias("rings"),
-            (F.when(F.col("exact"), exact_area).otherwise(F.lit(0.0)) + _union_udf(F.when(~F.col("exact"), pieces_m))).alias("area_m2"),
+            site_of(path, root).alias("site"),
+            F.trunc(date_of(path, root), "month").alias("month"),
+            _ground_rings().alias("rings"),
+            F.col("ground_area_m2").alias("area_m2"),
         )
         .checkpoint()
     )
+
+
+def _covered_area(rings: DataFrame, keys: tuple[str, ...], cell: float) -> DataFrame:
+    """Square metres that each layer of rings is the first to cover: keys, layer, area_m2."""
+    shares = covered_shares(cell_pieces(rings, cell), keys)
+    area = F.col("share") * _cell_areas(cell)("cx", "cy")
+    return shares.select(*keys, "layer", area.alias("area_m2")).groupBy(*keys, "layer").agg(F.sum("area_m2").alias("area_m2"))
+
+
+def site_coverage_area(missions: DataFrame, cell: float = CELL_DEGREES, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Per site: accepted missions, their distinct footprints, the sum of their areas
+    (overlaps counted each time) and the ground they cover together (overlaps counted
+    once), in square metres.
+
+    ``missions`` needs ``path`` and ``GROUND_INPUTS``.  Missions outside the survey tree
+    have a null site.
+    """
+    footprints = _footprints(missions, root)
     distinct = footprints.select("site", "rings").distinct()
-    parts = distinct.select("site", F.inline("rings")).distinct().select("site", F.explode(_parts_udf(cell)("xs", "ys")).alias("part"))
-    boxed = parts.select("site", "part.*").select(
-        "*",
-        F.array_min("xs").alias("minx"),
-        F.array_max("xs").alias("maxx"),
-        F.array_min("ys").alias("miny"),
-        F.array_max("ys").alias("maxy"),
-    )
-    # The parts are spread over an explicit number of partitions:
-    # adaptive execution would pack this small but CPU-heavy table into one
-    # task.  Copies were already combined map-side by the de-duplication, so
-    # no ring is moved twice and no hot ring lands in one task.
-    spark = missions.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    keys = ["site", "cx", "cy"]
-    gridded = boxed.repartition(tasks).select("site", "xs", "ys", F.inline(_cell_keys(cell)))
-    pieces = (
-        gridded.select(*keys, _piece_udf(cell)("xs", "ys", "cx", "cy").alias("p"))
-        .filter(F.col("p.full").isNotNull())
-        .select(*keys, "p.*")
-    )
-    # Per cell: full if any piece covers it, else the open pieces, whose count
-    # is bounded by the distinct rings whose border crosses that one cell.
-    cells = pieces.groupBy(*keys).agg(
-        F.max("full").alias("full"),
-        F.max("cell_area_m2").alias("cell_area_m2"),
-        F.collect_list(F.when(~F.col("full"), F.struct("px", "py"))).alias("pieces"),
-    )
-    area = F.when(F.col("full"), F.col("cell_area_m2")).otherwise(F.col("open_area"))
-    covered = (
-        cells.select("site", "full", "cell_area_m2", _union_udf(F.when(~F.col("full"), F.col("pieces"))).alias("open_area"))
-        .groupBy("site")
-        .agg(F.sum(area).alias("covered_area_m2"))
-    )
-    counts = footprints.groupBy("site").agg(
-        F.count("path").alias("missions"), F.sum("area_m2").alias("summed_area_m2")
-    )
-    rings_per_site = distinct.groupBy(F.col("site").alias("r_site")).agg(F.count("*").alias("distinct_footprints"))
-    covered = covered.withColumnRenamed("site", "c_site")
-    # Rings outside the survey tree have a null site; the joins keep them.
+    rings = distinct.select("site", F.lit(0).alias("layer"), F.inline("rings"))
+    covered = _covered_area(rings, ("site",), cell).select(F.col("site").alias("_site"), F.col("area_m2").alias("covered"))
+    counts = footprints.groupBy("site").agg(F.count(F.lit(1)).alias("missions"), F.sum("area_m2").alias("summed_area_m2"))
+    copies = distinct.groupBy(F.col("site").alias("_of")).agg(F.count(F.lit(1)).alias("distinct_footprints"))
     return (
-        counts.join(rings_per_site, F.col("site").eqNullSafe(F.col("r_site")))
-        .join(covered, F.col("site").eqNullSafe(F.col("c_site")), "left")
-        .select(
-            "site",
-            "missions",
-            "distinct_footprints",
-            "summed_area_m2",
-            F.coalesce("covered_area_m2", F.lit(0.0)).alias("covered_area_m2"),
-        )
+        counts.join(copies, F.col("site").eqNullSafe(F.col("_of")))
+        .join(covered, F.col("site").eqNullSafe(F.col("_site")), "left")
+        .withColumn("covered_area_m2", F.coalesce("covered", F.lit(0.0)))
+        .select(*COVERAGE_COLUMNS)
     )
 
 
-__all__ = ["site_coverage_area", "union_area", "clip_to_box", "cell_piece"]
+def site_coverage_growth(missions: DataFrame, cell: float = CELL_DEGREES, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Per site and month of survey: accepted missions, the ground they cover, and the part
+    of it that no earlier month of the site covers, in square metres.
+
+    The month comes from the date folder in the path; missions without one come last.
+    ``missions`` needs ``path`` and ``GROUND_INPUTS``.
+    """
+    number = F.coalesce(F.year("month") * 12 + F.month("month"), F.lit(NO_MONTH))
+    footprints = _footprints(missions, root).withColumn("layer", number)
+    rings = footprints.select("site", "layer", "rings").distinct().select("site", "layer", F.inline("rings"))
+    pieces = cell_pieces(rings, cell)
+    area = F.sum(F.col("share") * F.col("cell_area")).alias("area_m2")
+
+    def areas(keys: tuple[str, ...], own: DataFrame, name: str) -> DataFrame:
+        shares = covered_shares(own, keys).withColumn("cell_area", _cell_areas(cell)("cx", "cy"))
+        month = "month_number" if "month_number" in keys else "layer"
+        return shares.groupBy(F.col("site").alias(f"_{name}_site"), F.col(month).alias(f"_{name}_month")).agg(area.alias(name))
+
+    alone = areas(("site", "month_number"), pieces.withColumn("month_number", F.col("layer")), "covered")
+    new = areas(("site",), pieces, "new")
+    rows = footprints.groupBy("site", "month", "layer").agg(F.count(F.lit(1)).alias("missions"))
+    for table, name in ((alone, "covered"), (new, "new")):
+        same = F.col("site").eqNullSafe(F.col(f"_{name}_site")) & (F.col("layer") == F.col(f"_{name}_month"))
+        rows = rows.join(table, same, "left").withColumn(f"{name}_area_m2", F.coalesce(name, F.lit(0.0)))
+    return rows.select("site", "month", "missions", "covered_area_m2", "new_area_m2")
+
+
+def cell_coverage(missions: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """Per grid cell: the share that all missions together cover, and ``depth``, the mean
+    number of missions over a spot of the cell.  Needs ``GROUND_INPUTS``."""
+    rings = add_ground(missions).select(F.lit(0).alias("layer"), F.explode(_ground_rings()).alias("ring")).select("layer", "ring.*")
+    pieces = cell_pieces(rings, cell)
+    depth = pieces.groupBy("cx", "cy").agg(F.sum("share").alias("depth"))
+    return covered_shares(pieces).join(depth, ["cx", "cy"]).select(
+        F.col("cx").alias("cell_x"), F.col("cy").alias("cell_y"), F.col("share").alias("covered_share"), "depth"
+    )

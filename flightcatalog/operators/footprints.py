@@ -2,7 +2,7 @@
 
 Each step adds its own columns, so an array reused by later steps is computed
 once per row and the expression trees stay small.  All of it is built-in
-Spark expressions over one row; nothing here shuffles.
+Spark expressions over one row, but for outlines that cross; nothing here shuffles.
 
 Column names added:
 
@@ -10,7 +10,7 @@ Column names added:
 * ``add_zone``       ring_moments, centroid_lon, centroid_lat, zone, utm_crs, in_range
 * ``add_projection`` ring_m (metres in the ring's own zone)
 * ``add_buffer``     buffered (degrees), buffered_m (metres), exact
-* ``add_ground``     ground (degrees), ground_m (metres)
+* ``add_ground``     ground (degrees), ground_area_m2
 * ``add_wkt``        polygon, polygon_with_buffer
 """
 
@@ -18,11 +18,15 @@ from __future__ import annotations
 
 import functools
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import rings
+from ..functions import geodesy, outlines, rings
 
+#: What ``add_ground`` reads of a mission.
+GROUND_INPUTS = ("buffered", "buffered_m", "exact", "ring_m", "zone", "margin_m")
 MIN_ZONE = 46
 MAX_ZONE = 59
 
@@ -132,28 +136,48 @@ def add_buffer(df: DataFrame, margin: str = "margin_m") -> DataFrame:
     return _apply(df, _buffer_steps(margin), ("_open", "_cw", "_frames", "_emitted", "_flat", "_offset_m"))
 
 
+def _grown_ground(xs: pd.Series, ys: pd.Series, margin: pd.Series, zone: pd.Series) -> pd.DataFrame:
+    """The grown outline of each closed ring in metres, in degrees, and its area."""
+    parts, areas = [], []
+    for x, y, m, z in zip(xs, ys, margin, zone, strict=True):
+        if x is None:
+            parts.append(None)
+            areas.append(None)
+            continue
+        found = outlines.grown_outline(np.asarray(x[:-1]), np.asarray(y[:-1]), m)
+        areas.append(outlines.area_of(found))
+        parts.append([])
+        for part in found:
+            closed = [np.concatenate((ring, ring[:1])) for ring in part]
+            degrees = [np.column_stack(geodesy.unproject(*ring.T, float(z))).tolist() for ring in closed]
+            parts[-1].append([[{"x": lon, "y": lat} for lon, lat in ring] for ring in degrees])
+    return pd.DataFrame({"parts": parts, "area_m2": areas})
+
+
 @functools.cache
 def _ground_steps() -> tuple:
-    margin = F.col("margin_m")
-    grown = F.concat(F.array("ring_m"), rings.offset_pieces(F.col("_frames"), F.col("_emitted"), margin))
-    rings_m = F.when(F.col("exact"), F.array("buffered_m")).when(margin > 0, grown).otherwise(F.array())
-    in_degrees = F.transform("ground_m", lambda ring: rings.unproject_ring(ring, F.col("zone")))
+    grow = F.pandas_udf(_grown_ground, "parts array<array<array<struct<x:double,y:double>>>>, area_m2 double")
+    plain = F.col("exact") & ~F.coalesce(rings.ring_self_crosses(F.col("ring_m")), F.lit(False))
+    rest = F.when(~F.col("_plain"), F.col("ring_m"))
+    outline = F.transform("buffered", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
     return (
-        *_buffer_steps("margin_m")[:4],
-        ("ground_m", rings_m),
-        ("ground", F.when(F.col("exact"), F.array("buffered")).otherwise(in_degrees)),
+        ("_plain", plain),
+        # Non-deterministic, so that the plan runs it once a row.
+        ("_grown", grow.asNondeterministic()(*[rings.axis(rest, c) for c in "xy"], F.col("margin_m"), F.col("zone"))),
+        ("ground", F.when(F.col("_plain"), F.array(F.array(outline))).otherwise(F.col("_grown.parts"))),
+        ("ground_area_m2", F.when(F.col("_plain"), F.abs(rings.signed_area(F.col("buffered_m")))).otherwise(F.col("_grown.area_m2"))),
     )
 
 
 def add_ground(df: DataFrame) -> DataFrame:
-    """The ground of each buffered footprint as rings whose union it is:
-    ``ground_m`` in metres and ``ground`` in degrees.
+    """The ground of each mission: all that its raw ring encloses, grown by its margin.
 
-    An exact buffer is one ring.  Where a margin closes a notch, the raw ring, a
-    strip per edge and a piece per outer corner stand for it.  A negative margin
-    whose offset isn't exact leaves no ring.
+    ``ground`` is its outline in degrees: parts, each an outer ring and its holes, all
+    closed; ``ground_area_m2`` is its area in the mission's zone.  An exact buffer is
+    the outline itself.  A ring that crosses itself, and one whose margin closes a
+    notch, splits the footprint or uses it up, is traced anew.
     """
-    return _apply(df, _ground_steps(), ("_open", "_cw", "_frames", "_emitted"))
+    return _apply(df, _ground_steps(), ("_plain", "_grown"))
 
 
 @functools.cache
@@ -222,6 +246,11 @@ def buffer_footprints(missions: DataFrame) -> DataFrame:
     return missions.select("path", F.col("buffered").alias("ring"), "exact")
 
 
+def mission_outlines(missions: DataFrame) -> DataFrame:
+    """The outline of each mission's ground as text, and its area.  Needs ``GROUND_INPUTS``."""
+    return add_ground(missions).select("path", rings.parts_wkt(F.col("ground")).alias("outline"), F.col("ground_area_m2").alias("area_m2"))
+
+
 def footprint_wkt(missions: DataFrame) -> DataFrame:
     return missions.select("path", "polygon", "polygon_with_buffer")
 

@@ -31,6 +31,17 @@ def site_of(path: Column, root: str = DEFAULT_ROOT) -> Column:
     return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, 3))
 
 
+def date_of(path: Column, root: str = DEFAULT_ROOT) -> Column:
+    """The date folder after the site of a file below ``root``, written yyyyMMdd or
+    yyyy-MM-dd; null if it is no such date."""
+    pattern = r"^(file:)?(//)?\Q" + root.rstrip("/") + r"\E/[^/]+/([^/]+)/"
+    folder = F.regexp_extract(path, pattern, 3)
+    return F.coalesce(
+        F.when(folder.rlike("^[0-9]{8}$"), F.try_to_date(folder, "yyyyMMdd")),
+        F.when(folder.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(folder, "yyyy-MM-dd")),
+    )
+
+
 def folders(listing: DataFrame) -> DataFrame:
     return listing.filter(F.col("is_dir"))
 

@@ -190,6 +190,10 @@ def footprint_wkt(spark: SparkSession, folder: str) -> DataFrame:
     return fp.footprint_wkt(missions.accepted(_records(spark, folder, "polygon", "polygon_with_buffer")))
 
 
+def mission_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    return fp.mission_outlines(missions.accepted(_records(spark, folder, *fp.GROUND_INPUTS)))
+
+
 def footprint_area(spark: SparkSession, folder: str) -> DataFrame:
     return fp.footprint_area(missions.accepted(_records(spark, folder, "exact", "ring_m", "buffered_m")))
 
@@ -429,4 +433,14 @@ def upsert_mission_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_coverage_area(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.site_coverage_area(missions.accepted(_records(spark, folder, *coverage.MISSION_VALUES)))
+    return coverage.site_coverage_area(missions.accepted(_records(spark, folder, *fp.GROUND_INPUTS)))
+
+
+def site_coverage_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.site_coverage_growth(missions.accepted(_records(spark, folder, *fp.GROUND_INPUTS)))
+
+
+def hot_cell_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage per grid cell of the plans that crowd along one border."""
+    plans = catalog.template_records(tables.load(spark, folder, tables.BORDER_PLANS), fp.GROUND_INPUTS)
+    return coverage.cell_coverage(missions.accepted(plans))

@@ -17,6 +17,7 @@ TEMPLATES = "mission_templates"
 LISTING = "survey_files"
 ANNOTATIONS = "annotation_rows"
 REQUESTS = "survey_requests"
+BORDER_PLANS = "border_plans"
 WORKBOOKS = "annotation_workbooks"
 
 

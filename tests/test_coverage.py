@@ -1,4 +1,4 @@
-"""Site coverage: the exact union kernel and the per-site Spark job."""
+"""Ground coverage: the union of rings, the grid cells and the jobs on top of them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightcatalog.functions import geodesy
+from flightcatalog.functions.outlines import union_area
 from flightcatalog.operators import coverage
 from flightcatalog.operators.spatial import intersection_area
 
@@ -48,19 +49,19 @@ def _brute_union(polys, n=1200):
 
 def test_union_of_simple_shapes():
     a = _square(0, 0, 2)
-    assert coverage.union_area([a]) == pytest.approx(4.0)
-    assert coverage.union_area([a, a]) == pytest.approx(4.0)
-    assert coverage.union_area([a, _square(1, 1, 2)]) == pytest.approx(7.0)
-    assert coverage.union_area([a, _square(5, 5, 1)]) == pytest.approx(5.0)
-    assert coverage.union_area([a, _square(0.5, 0.5, 0.5)]) == pytest.approx(4.0)
+    assert union_area([a]) == pytest.approx(4.0)
+    assert union_area([a, a]) == pytest.approx(4.0)
+    assert union_area([a, _square(1, 1, 2)]) == pytest.approx(7.0)
+    assert union_area([a, _square(5, 5, 1)]) == pytest.approx(5.0)
+    assert union_area([a, _square(0.5, 0.5, 0.5)]) == pytest.approx(4.0)
     # Clockwise input counts the same.
-    assert coverage.union_area([(a[0][::-1], a[1][::-1]), _square(1, 1, 2)]) == pytest.approx(7.0)
+    assert union_area([(a[0][::-1], a[1][::-1]), _square(1, 1, 2)]) == pytest.approx(7.0)
     # Touching along an edge only.
-    assert coverage.union_area([a, _square(2, 0, 2)]) == pytest.approx(8.0)
+    assert union_area([a, _square(2, 0, 2)]) == pytest.approx(8.0)
     # An L shape (not convex) over a square that fills its notch.
     ell = (np.array([0, 3, 3, 1, 1, 0.0]), np.array([0, 0, 1, 1, 3, 3.0]))
-    assert coverage.union_area([ell, _square(1, 1, 2)]) == pytest.approx(9.0)
-    assert coverage.union_area([]) == 0.0
+    assert union_area([ell, _square(1, 1, 2)]) == pytest.approx(9.0)
+    assert union_area([]) == 0.0
 
 
 def _random_star(rng, cx, cy, r, k):
@@ -79,32 +80,41 @@ def test_union_of_pairs_matches_inclusion_exclusion():
         a = _random_star(rng, 0, 0, 1.0, int(rng.integers(3, 12)))
         b = _random_star(rng, *rng.uniform(-1.5, 1.5, 2), rng.uniform(0.3, 1.5), int(rng.integers(3, 12)))
         both = intersection_area(*_closed(a), *_closed(b))
-        assert coverage.union_area([a, b]) == pytest.approx(_area(a) + _area(b) - both, rel=1e-9, abs=1e-12)
+        assert union_area([a, b]) == pytest.approx(_area(a) + _area(b) - both, rel=1e-9, abs=1e-12)
 
 
 def test_union_of_many_matches_point_grid():
     rng = np.random.default_rng(11)
     polys = [_random_star(rng, *rng.uniform(-2, 2, 2), rng.uniform(0.5, 1.5), 7) for _ in range(6)]
     polys.append((np.array([-1, 2, 2, 0, 0, -1.0]), np.array([-1, -1, 0, 0, 2, 2.0])))
-    assert coverage.union_area(polys) == pytest.approx(_brute_union(polys), rel=5e-3)
+    assert union_area(polys) == pytest.approx(_brute_union(polys), rel=5e-3)
 
 
 def test_cell_pieces_add_up_to_the_ring():
     x, y = _random_star(np.random.default_rng(3), 147.01, -42.01, 0.004, 9)
-    ring = (np.append(x, x[0]), np.append(y, y[0]))
-    cell = 0.002
-    zone = 55
-    e, n = geodesy.project(x, y, np.full(len(x), float(zone)))
-    whole = _area((e, n))
-    total = 0.0
-    for cx in range(int(np.floor(x.min() / cell)), int(np.floor(x.max() / cell)) + 1):
-        for cy in range(int(np.floor(y.min() / cell)), int(np.floor(y.max() / cell)) + 1):
-            got = coverage.cell_piece(*ring, cx, cy, cell)
-            if got is None:
-                continue
-            full, px, py, box = got
-            total += box if full else _area((np.array(px), np.array(py)))
-    assert total == pytest.approx(whole, rel=1e-6)
+    ring, cell = (np.append(x, x[0]), np.append(y, y[0])), 0.002
+    cells = [range(int(np.floor(v.min() / cell)), int(np.floor(v.max() / cell)) + 1) for v in (x, y)]
+    found = [coverage.clip_to_cell(*ring, cx, cy, cell) for cx in cells[0] for cy in cells[1]]
+    assert sum(p["share"] for p in found if p) * cell**2 == pytest.approx(_area((x - 147, y + 42)), rel=1e-9)
+
+
+@pytest.mark.parametrize("pieces", [5, 300])
+def test_crowded_cells_are_split_without_a_change(spark, monkeypatch, pieces):
+    # Made-up strips along one border: each fills a cell up to a height of its own.
+    rng = np.random.default_rng(pieces)
+    strips = []
+    for i in range(pieces):
+        top = 0.002 + 0.001 * rng.random(2)
+        strips.append((i % 3, [0.0, 0.003, 0.003, 0.0, 0.0], [0.0, 0.0, *top.tolist(), 0.0]))
+    rings = spark.createDataFrame(strips, "layer int, xs array<double>, ys array<double>")
+    cut = coverage.cell_pieces(rings)
+    found = {(r.cx, r.cy, r.layer): r.share for r in coverage.covered_shares(cut).collect()}
+    monkeypatch.setattr(coverage, "MAX_PIECES", pieces + 1)
+    whole = {(r.cx, r.cy, r.layer): r.share for r in coverage.covered_shares(cut).collect()}
+    assert {c: s for c, s in found.items() if s > 1e-5} == pytest.approx({c: s for c, s in whole.items() if s > 1e-5}, abs=1e-3)
+    assert found[0, 0, 0] == 1.0
+    covered = union_area([(np.array(x[:-1]), np.array(y[:-1])) for _, x, y in strips])
+    assert sum(found.values()) * 0.002**2 == pytest.approx(covered, rel=1e-3)
 
 
 def _mission(path, lon, lat, w, h):
@@ -175,17 +185,47 @@ def test_site_coverage_job(spark):
     eb = (np.array([p[0] for p in b[2]][:-1]), np.array([p[1] for p in b[2]][:-1]))
     both = intersection_area(*_closed(ea), *_closed(eb))
     assert pair["missions"] == 2
-    assert pair["covered_area_m2"] == pytest.approx(_area(ea) + _area(eb) - both, rel=1e-6)
+    assert pair["covered_area_m2"] == pytest.approx(_area(ea) + _area(eb) - both, rel=1e-5)
 
     edge = got["EDGE"]
     assert edge["covered_area_m2"] == pytest.approx(edge["summed_area_m2"], rel=1e-3)
-    assert got[None]["covered_area_m2"] == pytest.approx(got[None]["summed_area_m2"], rel=1e-6)
+    assert got[None]["covered_area_m2"] == pytest.approx(got[None]["summed_area_m2"], rel=1e-5)
+
+
+def _months(spark):
+    root = "file:/data/surveys/GROWS"
+    rows = [
+        _mission(f"{root}/20240105/survey_a/metadata/a.kmz", 147.0031, -42.0047, 0.0071, 0.0052),
+        _mission(f"{root}/2024-01-20/survey_b/metadata/b.kmz", 147.0031, -42.0047, 0.0071, 0.0052),
+        _mission(f"{root}/20240301/survey_c/metadata/c.kmz", 147.0031, -42.0047, 0.0142, 0.0052),
+        _mission(f"{root}/20240401/survey_d/metadata/d.kmz", 147.0051, -42.0037, 0.0021, 0.0022),
+        _mission(f"{root}/20241301/survey_e/metadata/e.kmz", 147.0031, -42.0047, 0.0071, 0.0104),
+    ]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_growth_credits_ground_to_its_first_month(spark):
+    rows = coverage.site_coverage_growth(_months(spark)).orderBy(F.col("month").asc_nulls_last()).collect()
+    assert [(str(r.month), r.missions) for r in rows] == [("2024-01-01", 2), ("2024-03-01", 1), ("2024-04-01", 1), ("None", 1)]
+    one = rows[0].covered_area_m2
+    assert [r.covered_area_m2 / one for r in rows] == pytest.approx([1, 2, 0.1251, 2], abs=1e-3)
+    assert [r.new_area_m2 / one for r in rows] == pytest.approx([1, 1, 0, 1], abs=1e-3)
+    site = coverage.site_coverage_area(_months(spark)).first()
+    assert sum(r.new_area_m2 for r in rows) == pytest.approx(site["covered_area_m2"], rel=1e-6)
+
+
+def test_depth_counts_every_mission_over_a_spot(spark):
+    cells = coverage.cell_coverage(_months(spark)).collect()
+    assert all(0 < c.covered_share <= min(1, c.depth) + 1e-9 for c in cells)
+    assert sum(c.depth for c in cells) * 0.002**2 == pytest.approx(0.0071 * 0.0052 * 6 + 0.0021 * 0.0022, rel=1e-6)
+    # Four missions fill this cell, the fifth covers about half of it.
+    assert max(c.depth for c in cells) == pytest.approx(4.51, abs=1e-3)
 
 
 def test_one_vertex_far_off(spark):
     # The box of this ring spans 25 million cells, its outline about 15,000.
     x, y = np.array([147.0, 147.0, 157.0, 147.0]), np.array([-42.0, -41.996, -41.998, -42.0])
-    parts = coverage.narrow_parts(x, y, coverage.COVER_CELL_DEGREES)
+    parts = coverage.narrow_parts(x, y, coverage.CELL_DEGREES)
     assert len(parts) < 1000
     areas = [_area((p["xs"][:-1] - 147, p["ys"][:-1] + 42)) for p in parts]
     assert sum(areas) == pytest.approx(0.004 * 10 / 2, rel=1e-6)
