@@ -27,15 +27,18 @@ from ..sources.templates import SCALAR_TAGS
 FIELD_COLUMNS = ("path",) + SCALAR_TAGS + ("coordinates",)
 
 
-def distinct_paths(df: DataFrame) -> DataFrame:
+def distinct_paths(df: DataFrame, *first: Column) -> DataFrame:
     """One row per path.  Repeated deliveries of a path are identical; the
-    latest (then the greatest row) is kept so the choice is deterministic."""
+    latest (then the greatest row) is kept so the choice is deterministic.
+    Rows that are greater in ``first`` come before later ones."""
     others = [c for c in df.columns if c not in ("path", "modification_time")]
-    lead = ["modification_time"] if "modification_time" in df.columns else []
+    lead = [c.alias(f"_first{i}") for i, c in enumerate(first)]
+    lead += ["modification_time"] if "modification_time" in df.columns else []
     return (
         df.groupBy("path")
         .agg(F.max(F.struct(*lead, *others)).alias("r"))
         .select("path", "r.*")
+        .drop(*[f"_first{i}" for i in range(len(first))])
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import fields as fld
@@ -43,21 +43,23 @@ def unpack_templates(archives: DataFrame) -> DataFrame:
     return fld.distinct_paths(raw).select("path", "xml", "error")
 
 
-def _one_per_path(records: DataFrame, columns: Iterable[str] | None) -> DataFrame:
+def _one_per_path(records: DataFrame, columns: Iterable[str] | None, *first: Column) -> DataFrame:
     """Mission records reduced to one row per path, with only ``columns``
     besides the path and the error if they are given."""
     if columns is not None:
         time = ["modification_time"] if "modification_time" in records.columns else []
         records = records.select(*dict.fromkeys(["path", *time, "error", *columns]))
-    return fld.distinct_paths(records)
+    return fld.distinct_paths(records, *first)
 
 
-def archive_records(archives: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+def archive_records(archives: DataFrame, columns: Iterable[str] | None = None, accepted_first: bool = False) -> DataFrame:
     """One mission record per distinct archive path, accepted or not.
 
     ``columns`` names the values the caller reads besides ``path`` and
     ``error``; values that neither these nor the checks need, such as buffers
     and WKT, are then not computed.  Without it a record has every value.
+    Of several deliveries the latest counts; with ``accepted_first`` it is the
+    latest accepted one, if there is any.
 
     Records are built per delivery and then reduced to one row per path.
     The reduction is also a plan barrier: filters on derived columns such
@@ -66,7 +68,8 @@ def archive_records(archives: DataFrame, columns: Iterable[str] | None = None) -
     """
     cols = ["path", "content"] + (["modification_time"] if "modification_time" in archives.columns else [])
     raw = read_templates(archives.select(*cols), "content", zipped=True)
-    return _one_per_path(missions.mission_records(raw), columns)
+    first = [F.col("error").isNull()] if accepted_first else []
+    return _one_per_path(missions.mission_records(raw), columns, *first)
 
 
 def template_records(templates: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

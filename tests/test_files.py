@@ -191,21 +191,44 @@ def test_annotation_sync(spark, overwrite, kept, statuses):
     assert [r.old_path for r in old] == ["/m/a/metadata/user_metadata.json"]
 
 
-def test_upsert_keeps_the_newest_file_of_each_path(spark, tmp_path):
-    def archives(*rows):
-        made = [(path, dt.datetime(2024, 1, day), kmz(template({"globalShootHeight": height}))) for path, day, height in rows]
-        return spark.createDataFrame(made, "path string, modification_time timestamp, content binary")
+def _deliveries(spark, *rows):
+    made = [(path, dt.datetime(2024, 1, day), kmz(template({"globalShootHeight": height}))) for path, day, height in rows]
+    return spark.createDataFrame(made, "path string, modification_time timestamp, content binary")
 
-    def heights():
-        return {r["path"]: r["flight_height_m"] for r in upsert.current_catalog(spark, table).collect()}
 
+def _heights(catalogue):
+    return {r["path"]: r["flight_height_m"] for r in catalogue.collect()}
+
+
+def test_upsert_keeps_the_newest_accepted_file_of_each_path(spark, tmp_path):
     table = str(tmp_path / "catalog")
-    upsert.create_catalog(archives(("a", 5, 50), ("b", 5, 50), ("c", 5, 50)), table)
-    batch = archives(("a", 6, 60), ("b", 4, 40), ("c", 5, 70), ("d", 1, 10))
+    upsert.create_catalog(_deliveries(spark, ("a", 5, 50), ("b", 5, 50), ("c", 5, 50)), table)
+    batch = _deliveries(spark, ("a", 6, 60), ("a", 7, "high"), ("b", 4, 40), ("c", 5, 70), ("d", 1, 10), ("e", 1, "high"))
     upsert.merge_archives(spark, batch, table)
     expected = {"a": 60, "b": 50, "c": 50, "d": 10}
-    assert heights() == expected
-    rows = spark.read.parquet(table).count()
+    assert _heights(upsert.current_catalog(spark, table)) == expected
+    rows = upsert.stored_rows(spark, table).count()
+    upsert.merge_archives(spark, batch, table)
+    assert _heights(upsert.current_catalog(spark, table)) == expected
+    assert upsert.stored_rows(spark, table).count() == rows
+
+
+def test_compaction_leaves_readers_and_later_merges_alone(spark, tmp_path):
+    table = str(tmp_path / "catalog")
+    upsert.create_catalog(_deliveries(spark, ("a", 5, 50), ("b", 5, 50)), table)
+    batch = _deliveries(spark, ("a", 6, 60), ("c", 1, 10))
+    upsert.merge_archives(spark, batch, table)
+    before = sorted(map(tuple, upsert.current_catalog(spark, table).collect()))
+    running = upsert.current_catalog(spark, table)
+    # A compaction that was cut short left some files, but no mark.
+    (tmp_path / "catalog" / "version-2").mkdir()
+    (tmp_path / "catalog" / "version-2" / "part-0.parquet").write_bytes(b"PAR1")
+    assert sorted(map(tuple, upsert.current_catalog(spark, table).collect())) == before
+    for _ in range(2):
+        upsert.compact_catalog(spark, table)
+        assert sorted(map(tuple, upsert.stored_rows(spark, table).collect())) == before
     upsert.merge_archives(spark, batch, table)
-    assert heights() == expected
-    assert spark.read.parquet(table).count() == rows
+    assert upsert.stored_rows(spark, table).count() == 3
+    upsert.merge_archives(spark, _deliveries(spark, ("c", 2, 20)), table)
+    assert _heights(upsert.current_catalog(spark, table)) == {"a": 60, "b": 50, "c": 20}
+    assert sorted(map(tuple, running.collect())) == before
