@@ -9,17 +9,18 @@ connected group of lines one occurrence stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightcatalog.llm import hashing
 from flightcatalog.llm.alignment import aligned
-from flightcatalog.llm.groups import linked_groups
-from flightcatalog.llm.tables import by_keys, in_parts, stored
+from flightcatalog.llm.groups import connected, linked_groups
+from flightcatalog.llm.tables import by_keys, discard, in_parts, stored
 
 SIMILARITY = 0.8
 #: Bits in which SimHashes and sketches of similar lines may differ.  At the least
@@ -31,6 +32,24 @@ SKETCH_BITS_APART = 120
 SKETCH = tuple(f"sketch{i}" for i in range(6))
 LINES = ("doc_id", "line", "hash", "simhash", *SKETCH)
 SCHEMA = ", ".join(f"{c} {'int' if c == 'line' else 'long'}" for c in LINES)
+#: Join keys of four sketch bytes each: every half column, and bytes taken from four columns
+#: in turn, so that two keys have at most one byte in common.
+KEY_LANES = np.array(
+    [
+        [8 * ((first + i * step) % len(SKETCH)) + half + i for i in range(4)]
+        for half in (0, 4)
+        for first in range(len(SKETCH))
+        for step in (0, 1)
+    ]
+)
+#: Bits kept of a hashed key; the first of them deal the keys to groups of about GROUP_KEYS.
+KEY_BITS = 40
+GROUP_KEYS = 1 << 22
+#: Lines whose keys are sorted together, and lines of a key from which on they are a crowd.
+CHUNK = 1 << 17
+CROWD = 32
+#: Bits in which half of the SimHash may differ.
+HALF_APART = 15
 _SEEDS = np.random.default_rng(13).integers(1, 1 << 32, (8 * len(SKETCH), 1), dtype=np.uint32)
 _ODD = np.uint32(0x9E3779B1)
 
@@ -82,25 +101,115 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _keys() -> Column:
-    """Join keys of four sketch bytes each: every half column, and bytes taken from
-    four columns in turn, so that two keys have at most one byte in common."""
-    keys = []
-    for half in (0, 32):
-        columns = [F.shiftrightunsigned(c, half) for c in SKETCH]
-        for first in range(len(SKETCH)):
-            for step in (0, 1):
-                value = F.lit(len(keys) << 32).cast("long")
-                for i in range(4):
-                    value += columns[(first + i * step) % len(SKETCH)].bitwiseAND(F.lit(0xFF << 8 * i).cast("long"))
-                keys.append(value)
-    return F.array(*keys)
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed numbers, byte by byte of all: most high bytes are alike."""
+    columns = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return zstandard.compress(columns.tobytes(), 1)
+
+
+def _unpacked(data: pd.Series, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(zstandard.decompress(d), np.uint8).reshape(width, -1).T for d in data]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
+def _key_runs(radix_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A step that deals the join keys of all lines by their first bits: one row of sorted
+    keys, ids and SimHash halves for each chunk of lines and ``radix``."""
+
+    def runs(lines: pd.DataFrame) -> pd.DataFrame:
+        lanes = np.ascontiguousarray(lines[list(SKETCH)].to_numpy(np.int64)).view(np.uint8)
+        keys = np.ascontiguousarray(lanes[:, KEY_LANES]).view("<u4")[:, :, 0].astype(np.uint64)
+        keys = (hashing.mixed(keys + (np.arange(len(KEY_LANES), dtype=np.uint64) << np.uint64(32))) >> np.uint64(24)).ravel()
+        order = np.argsort(keys)
+        keys, owner = keys[order], order // len(KEY_LANES)
+        ids, traits = lines["id"].to_numpy()[owner], (lines["simhash"].to_numpy() >> 32).astype(np.uint32)[owner]
+        radix = (keys >> np.uint64(KEY_BITS - radix_bits)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(radix, prepend=-1, append=-1))
+        short = keys.astype(np.uint32)
+        return pd.DataFrame(
+            [(radix[i], _packed(short[i:j]), _packed(ids[i:j]), _packed(traits[i:j])) for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
+            columns=["radix", "keys", "ids", "traits"],
+        )
+
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, held = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            held += len(batch)
+            if held >= CHUNK:
+                yield runs(pd.concat(waiting))
+                waiting, held = [], 0
+        if held:
+            yield runs(pd.concat(waiting))
+
+    return step
+
+
+def _meeting(runs: pd.DataFrame) -> pd.DataFrame:
+    """Lines of one ``radix`` that share a key: pairs (a, b) of those close by SimHash, or
+    (a, bucket) for each line of a key that more than ``CROWD`` lines have."""
+    keys = _unpacked(runs["keys"], "<u4")
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    ids, traits = _unpacked(runs["ids"], "<i8")[order], _unpacked(runs["traits"], "<u4")[order]
+    cuts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1, append=-1))
+    sizes = np.repeat(np.diff(cuts), np.diff(cuts))
+    crowd = sizes > CROWD
+    bucket = (int(runs["radix"].iloc[0]) << 32) + keys[crowd].astype(np.int64)
+    found = [pd.DataFrame({"a": ids[crowd], "bucket": bucket})]
+    keep = (sizes > 1) & ~crowd
+    keys, ids, traits = keys[keep], ids[keep], traits[keep]
+    for step in range(1, CROWD):
+        same = np.flatnonzero(keys[step:] == keys[:-step])
+        if not len(same):
+            break
+        same = same[np.bitwise_count(traits[same] ^ traits[same + step]) <= HALF_APART]
+        pair = np.sort(np.column_stack((ids[same], ids[same + step])), 1)
+        found.append(pd.DataFrame({"a": pair[:, 0], "b": pair[:, 1]}))
+    return pd.concat(found).reindex(columns=["a", "b", "bucket"]).astype("Int64").drop_duplicates()
 
 
 def _bits_apart(x: Column, y: Column) -> Column:
     return sum((F.bit_count(x[c].bitwiseXOR(y[c])) for c in SKETCH), F.lit(0))
 
 
+def _close(x: Column, y: Column) -> Column:
+    """What every pair of similar lines meets, by SimHash and sketch."""
+    return (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= BITS_APART) & (_bits_apart(x, y) <= SKETCH_BITS_APART)
+
+
+def _similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of lines whose words are similar, stored."""
+    details = distinct.select("id", F.struct("simhash", *SKETCH).alias("details"))
+    x, y = (details.select(F.col("id").alias(c), F.col("details").alias(f"_{c}")) for c in "ab")
+    # Sketches rule out most unlike pairs before any text is read.
+    close = stored(pairs.join(x, "a").join(y, "b").filter(_close(F.col("_a"), F.col("_b"))).select("a", "b"), "pairs")
+    wanted = (
+        close.select(F.explode(F.array("a", "b")).alias("id"))
+        .distinct()
+        .join(distinct, "id")
+        .groupBy("first.doc_id")
+        .agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
+    )
+    wanted = stored(wanted, "wanted-lines")
+    near_texts, _ = by_keys(texts, "doc_id", wanted.select("doc_id"))
+    split = near_texts.join(wanted, "doc_id").select(F.struct(F.split("text", "\n").alias("lines"), "wanted").alias("s"))
+    needed = stored(
+        split.select(
+            F.inline(F.flatten(F.transform(F.array("s"), lambda s: F.transform(
+                s["wanted"], lambda w: F.struct(w["id"].alias("id"), F.get(s["lines"], w["line"]).alias("text"))
+            ))))
+        ),
+        "line-texts",
+    )
+    left = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    links = stored(close.join(left, "a").join(right, "b").mapInPandas(_similar, "a long, b long"), "links")
+    discard(close, wanted, needed)
+    return links
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove: doc_id and ``repeats``, their sorted 0-based numbers.
 
@@ -109,56 +218,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = stored(texts.mapInPandas(_hash_lines, SCHEMA), "lines")
-    distinct = stored(
-        lines.groupBy("hash").agg(
-            F.min(F.struct("doc_id", "line")).alias("first"),
-            F.count(F.lit(1)).alias("n"),
-            *[F.min(c).alias(c) for c in ("simhash", *SKETCH)],
-        ),
-        "distinct-lines",
+    distinct = lines.groupBy("hash").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.min(c).alias(c) for c in ("simhash", *SKETCH)],
     )
-    buckets = distinct.select(F.explode(_keys()).alias("bucket"), F.col("hash").alias("id"), F.col("simhash").alias("traits"))
-
-    def near(x: Column, y: Column) -> Column:
-        return F.bit_count(x.bitwiseXOR(y)) <= BITS_APART
-
-    details = distinct.select(F.col("hash").alias("id"), F.struct(*SKETCH).alias("details"))
-
-    def closer(x: Column, y: Column, bucket: Column) -> Column:
-        return _bits_apart(x, y) <= SKETCH_BITS_APART
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        # Sketches rule out most unlike pairs before any text is read.
-        x, y = (details.select(F.col("id").alias(c), F.col("details").alias(f"_{c}")) for c in "ab")
-        close = _bits_apart(F.col("_a"), F.col("_b")) <= SKETCH_BITS_APART
-        pairs = stored(pairs.join(x, "a").join(y, "b").filter(close).select("a", "b"), "pairs")
-        wanted = (
-            pairs.select(F.explode(F.array("a", "b")).alias("hash"))
-            .distinct()
-            .join(distinct, "hash")
-            .groupBy("first.doc_id")
-            .agg(F.collect_list(F.struct("hash", "first.line")).alias("wanted"))
-        )
-        wanted = stored(wanted, "wanted-lines")
-        near_texts, _ = by_keys(texts, "doc_id", wanted.select("doc_id"))
-        split = near_texts.join(wanted, "doc_id").select(
-            F.struct(F.split("text", "\n").alias("lines"), "wanted").alias("s")
-        )
-        needed = stored(
-            split.select(
-                F.inline(F.flatten(F.transform(F.array("s"), lambda s: F.transform(
-                    s["wanted"], lambda w: F.struct(w["hash"].alias("id"), F.get(s["lines"], w["line"]).alias("text"))
-                ))))
-            ),
-            "line-texts",
-        )
-        left = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(left, "a").join(right, "b").mapInPandas(_similar, "a long, b long")
+    distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
-    groups = linked_groups(buckets, near, verify, details, closer)
-    named = distinct.join(groups.select(F.col("id").alias("hash"), "group"), "hash", "left")
-    named = named.withColumn("group", F.coalesce("group", "hash"))
+    # As many groups as keep each at about the same size, whatever the number of lines.
+    radix_bits = max(8, (distinct.count() * len(KEY_LANES) // GROUP_KEYS).bit_length())
+    runs = distinct.select("id", "simhash", *SKETCH).mapInPandas(
+        _key_runs(radix_bits), "radix long, keys binary, ids binary, traits binary"
+    )
+    met = stored(runs.groupBy("radix").applyInPandas(_meeting, "a long, b long, bucket long"), "meeting-lines")
+    links = _similar_pairs(met.filter("b IS NOT NULL").select("a", "b").distinct(), distinct, texts)
+
+    crowds = met.filter("bucket IS NOT NULL").select("bucket", F.col("a").alias("id"))
+    if not crowds.isEmpty():
+        # Crowds are tested against one of their lines first, so a group of near copies never forms all its pairs.
+        traits = distinct.select("id", F.struct("simhash", *SKETCH).alias("traits"))
+        more = linked_groups(crowds.join(traits, "id"), _close, lambda pairs: _similar_pairs(pairs, distinct, texts))
+        links = links.union(more.select("id", "group"))
+    groups = connected(links).select("id", "group")
+
+    named = distinct.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).filter("n > 1")
     repeated = named.select("hash", "group").join(kept, "group").select("hash", "kept")
     return (
