@@ -3,8 +3,8 @@
 Lines are compared by their lower-case words.  Distinct lines get a sketch of
 48 min-hashes, a byte each: two lines agree on a byte as often as their joint
 words are common to both.  Groups of four bytes are the join keys.  Candidates
-must be close by SimHash and by sketch, then similar by word edits.  Of each
-connected group of lines one occurrence stays.
+must be close by sketch, then similar by word edits.  Of each connected group of
+lines one occurrence stays.
 """
 
 from __future__ import annotations
@@ -23,14 +23,12 @@ from flightcatalog.llm.groups import connected, linked_groups
 from flightcatalog.llm.tables import by_keys, discard, in_parts, stored
 
 SIMILARITY = 0.8
-#: Bits in which SimHashes and sketches of similar lines may differ.  At the least
-#: similarity they differ in 13 of 64 and 64 of 384 on average; unlike lines in
-#: about 30 and 150.
-BITS_APART = 26
+#: Bits in which sketches of similar lines may differ.  At the least similarity they
+#: differ in 64 of 384 on average; unlike lines in about 150.
 SKETCH_BITS_APART = 120
 #: The sketch: columns of eight bytes.
 SKETCH = tuple(f"sketch{i}" for i in range(6))
-LINES = ("doc_id", "line", "hash", "simhash", *SKETCH)
+LINES = ("doc_id", "line", "hash", *SKETCH)
 SCHEMA = ", ".join(f"{c} {'int' if c == 'line' else 'long'}" for c in LINES)
 #: Join keys of four sketch bytes each: every half column, and bytes taken from four columns
 #: in turn, so that two keys have at most one byte in common.
@@ -46,10 +44,11 @@ KEY_LANES = np.array(
 KEY_BITS = 40
 GROUP_KEYS = 1 << 22
 #: Lines whose keys are sorted together, and lines of a key from which on they are a crowd.
-CHUNK = 1 << 17
+CHUNK = 1 << 16
 CROWD = 32
-#: Bits in which half of the SimHash may differ.
-HALF_APART = 15
+#: Two bits each of 32 sketch bytes go with the keys; so many of the 32 may differ.
+TRAIT_LANES = np.linspace(0, 8 * len(SKETCH) - 1, 32).astype(int)
+TRAITS_APART = 15
 _SEEDS = np.random.default_rng(13).integers(1, 1 << 32, (8 * len(SKETCH), 1), dtype=np.uint32)
 _ODD = np.uint32(0x9E3779B1)
 
@@ -66,21 +65,17 @@ def line_sketches(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def line_hashes(text: str | None) -> tuple[np.ndarray, ...]:
-    """Line number, hash, SimHash and sketch columns of every line that has words."""
+    """Line number, hash and sketch columns of every line that has words."""
     words, line = hashing.words(text)
     if not len(words):
         empty = words.view(np.int64)
-        return line, empty, empty, *[empty] * len(SKETCH)
+        return line, empty, *[empty] * len(SKETCH)
     starts = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
     counts = np.diff(np.append(starts, len(words)))
     within = np.arange(len(words)) - np.repeat(starts, counts)
     whole = hashing.mixed(np.add.reduceat(words * hashing.POWERS[within % hashing.BLOCK], starts))
-    # Each repeat of a word counts on its own, or frequent words decide all bits.
-    words = hashing.labelled(words, line)
-    bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    similar = np.packbits(2 * ones > counts[:, None], axis=1).view(np.int64).ravel()
-    return line[starts], whole.view(np.int64), similar, *line_sketches(words, starts)
+    # Each repeat of a word counts on its own.
+    return line[starts], whole.view(np.int64), *line_sketches(hashing.labelled(words, line), starts)
 
 
 def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,7 +110,7 @@ def _unpacked(data: pd.Series, kind: str) -> np.ndarray:
 
 def _key_runs(radix_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A step that deals the join keys of all lines by their first bits: one row of sorted
-    keys, ids and SimHash halves for each chunk of lines and ``radix``."""
+    keys, ids and some sketch bits for each chunk of lines and ``radix``."""
 
     def runs(lines: pd.DataFrame) -> pd.DataFrame:
         lanes = np.ascontiguousarray(lines[list(SKETCH)].to_numpy(np.int64)).view(np.uint8)
@@ -123,7 +118,8 @@ def _key_runs(radix_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
         keys = (hashing.mixed(keys + (np.arange(len(KEY_LANES), dtype=np.uint64) << np.uint64(32))) >> np.uint64(24)).ravel()
         order = np.argsort(keys)
         keys, owner = keys[order], order // len(KEY_LANES)
-        ids, traits = lines["id"].to_numpy()[owner], (lines["simhash"].to_numpy() >> 32).astype(np.uint32)[owner]
+        bits = sum((lanes[:, TRAIT_LANES[i::4]] & 3) << np.uint8(2 * i) for i in range(4))
+        ids, traits = lines["id"].to_numpy()[owner], np.ascontiguousarray(bits).view("<u8").ravel()[owner]
         radix = (keys >> np.uint64(KEY_BITS - radix_bits)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(radix, prepend=-1, append=-1))
         short = keys.astype(np.uint32)
@@ -147,12 +143,12 @@ def _key_runs(radix_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
 
 
 def _meeting(runs: pd.DataFrame) -> pd.DataFrame:
-    """Lines of one ``radix`` that share a key: pairs (a, b) of those close by SimHash, or
+    """Lines of one ``radix`` that share a key: pairs (a, b) of those close by their bits, or
     (a, bucket) for each line of a key that more than ``CROWD`` lines have."""
     keys = _unpacked(runs["keys"], "<u4")
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    ids, traits = _unpacked(runs["ids"], "<i8")[order], _unpacked(runs["traits"], "<u4")[order]
+    ids, traits = _unpacked(runs["ids"], "<i8")[order], _unpacked(runs["traits"], "<u8")[order]
     cuts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1, append=-1))
     sizes = np.repeat(np.diff(cuts), np.diff(cuts))
     crowd = sizes > CROWD
@@ -164,24 +160,22 @@ def _meeting(runs: pd.DataFrame) -> pd.DataFrame:
         same = np.flatnonzero(keys[step:] == keys[:-step])
         if not len(same):
             break
-        same = same[np.bitwise_count(traits[same] ^ traits[same + step]) <= HALF_APART]
+        apart = traits[same] ^ traits[same + step]
+        apart = (apart | apart >> np.uint64(1)) & np.uint64(0x5555555555555555)
+        same = same[np.bitwise_count(apart) <= TRAITS_APART]
         pair = np.sort(np.column_stack((ids[same], ids[same + step])), 1)
         found.append(pd.DataFrame({"a": pair[:, 0], "b": pair[:, 1]}))
     return pd.concat(found).reindex(columns=["a", "b", "bucket"]).astype("Int64").drop_duplicates()
 
 
-def _bits_apart(x: Column, y: Column) -> Column:
-    return sum((F.bit_count(x[c].bitwiseXOR(y[c])) for c in SKETCH), F.lit(0))
-
-
 def _close(x: Column, y: Column) -> Column:
-    """What every pair of similar lines meets, by SimHash and sketch."""
-    return (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= BITS_APART) & (_bits_apart(x, y) <= SKETCH_BITS_APART)
+    """What every pair of similar lines meets, by sketch."""
+    return sum((F.bit_count(x[c].bitwiseXOR(y[c])) for c in SKETCH), F.lit(0)) <= SKETCH_BITS_APART
 
 
 def _similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of lines whose words are similar, stored."""
-    details = distinct.select("id", F.struct("simhash", *SKETCH).alias("details"))
+    details = distinct.select("id", F.struct(*SKETCH).alias("details"))
     x, y = (details.select(F.col("id").alias(c), F.col("details").alias(f"_{c}")) for c in "ab")
     # Sketches rule out most unlike pairs before any text is read.
     close = stored(pairs.join(x, "a").join(y, "b").filter(_close(F.col("_a"), F.col("_b"))).select("a", "b"), "pairs")
@@ -221,13 +215,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = lines.groupBy("hash").agg(
         F.min(F.struct("doc_id", "line")).alias("first"),
         F.count(F.lit(1)).alias("n"),
-        *[F.min(c).alias(c) for c in ("simhash", *SKETCH)],
+        *[F.min(c).alias(c) for c in SKETCH],
     )
     distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
     # As many groups as keep each at about the same size, whatever the number of lines.
     radix_bits = max(8, (distinct.count() * len(KEY_LANES) // GROUP_KEYS).bit_length())
-    runs = distinct.select("id", "simhash", *SKETCH).mapInPandas(
+    runs = distinct.select("id", *SKETCH).mapInPandas(
         _key_runs(radix_bits), "radix long, keys binary, ids binary, traits binary"
     )
     met = stored(runs.groupBy("radix").applyInPandas(_meeting, "a long, b long, bucket long"), "meeting-lines")
@@ -236,7 +230,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     crowds = met.filter("bucket IS NOT NULL").select("bucket", F.col("a").alias("id"))
     if not crowds.isEmpty():
         # Crowds are tested against one of their lines first, so a group of near copies never forms all its pairs.
-        traits = distinct.select("id", F.struct("simhash", *SKETCH).alias("traits"))
+        traits = distinct.select("id", F.struct(*SKETCH).alias("traits"))
         more = linked_groups(crowds.join(traits, "id"), _close, lambda pairs: _similar_pairs(pairs, distinct, texts))
         links = links.union(more.select("id", "group"))
     groups = connected(links).select("id", "group")
