@@ -86,14 +86,32 @@ def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(dict(zip(LINES, [ids, *columns], strict=True)))
 
 
+def similar(first: list[str], second: list[str]) -> np.ndarray:
+    """Whether an alignment pairs enough words of each two lines."""
+    n = len(first)
+    words, line = hashing.words("\n".join([*first, *second]))
+    words, pair = hashing.labelled(words, line), line % n
+    sizes = np.bincount(line, minlength=2 * n)
+    starts = np.cumsum(sizes) - sizes
+    least = np.ceil(SIMILARITY * (sizes[:n] + sizes[n:]) / 2 - 1e-9)
+    # A word that both lines have stands twice in a row, first that of the first line.
+    keys = pair.astype(np.uint64) << np.uint64(40) | words >> np.uint64(24)
+    order = np.argsort(keys, kind="stable")
+    both = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+    i, j = np.sort(order[both]), order[both + 1][np.argsort(order[both])]
+    common = np.bincount(pair[i], minlength=n)
+    good = (common >= least) & (least > 0)
+    # Only lines whose common words change their order need an alignment.
+    back = np.unique(pair[i[1:]][(pair[i[1:]] == pair[i[:-1]]) & (j[1:] < j[:-1])])
+    for k in back[good[back]].tolist():
+        x, y = (words[starts[line] : starts[line] + sizes[line]] for line in (k, k + n))
+        good[k] = aligned(x, y, int(least[k])) >= least[k]
+    return good
+
+
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        keep = []
-        for first, second in zip(batch["text_a"], batch["text_b"], strict=True):
-            x, y = (hashing.labelled(hashing.words(t)[0]) for t in (first, second))
-            least = int(np.ceil(SIMILARITY * (len(x) + len(y)) / 2 - 1e-9))
-            keep.append(aligned(x, y, least) >= least)
-        yield batch.loc[keep, ["a", "b"]]
+    for part in in_parts(batches):
+        yield part.loc[similar(part["text_a"].tolist(), part["text_b"].tolist()), ["a", "b"]]
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -175,6 +193,8 @@ def _close(x: Column, y: Column) -> Column:
 
 def _similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of lines whose words are similar, stored."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    distinct, _ = by_keys(distinct, "id", paired)
     details = distinct.select("id", F.struct(*SKETCH).alias("details"))
     x, y = (details.select(F.col("id").alias(c), F.col("details").alias(f"_{c}")) for c in "ab")
     # Sketches rule out most unlike pairs before any text is read.

@@ -57,6 +57,34 @@ def test_lines_with_a_tenth_or_fifth_of_words_changed_go(spark, words):
     assert len(found[1]) >= 0.97 * 400
 
 
+def test_similar_lines_match_the_longest_common_sequence():
+    rng = random.Random(8)
+
+    def common(x, y):  # of every two starts of the lines
+        best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+        for i, a in enumerate(x):
+            for j, b in enumerate(y):
+                best[i + 1][j + 1] = best[i][j] + 1 if a == b else max(best[i][j + 1], best[i + 1][j])
+        return best[-1][-1]
+
+    first, second = [], []
+    for _ in range(600):
+        x = [rng.choice("abcdefghijklmnopqrst") for _ in range(rng.randint(1, 14))]
+        y = x.copy()
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(y) + 1)
+            y[at : at + rng.randint(0, 1)] = [rng.choice("abcdefgh")] * rng.randint(0, 1)
+        if rng.random() < 0.3:
+            y = y[-2:] + y[:-2]
+        first.append(" ".join(x))
+        second.append(" ".join(y) or "z")
+    found = lines.similar(first, second)
+    for x, y, same in zip(first, second, found, strict=True):
+        x, y = x.split(), y.split()
+        if len(set(x)) == len(x) and len(set(y)) == len(y):
+            assert same == (common(x, y) >= 0.8 * (len(x) + len(y)) / 2 - 1e-9)
+
+
 def test_repeated_bytes_match_a_count_of_all_strings(odd_docs, odd_texts):
     data = {i: (t or "").encode() for i, t in odd_texts.items()}
     count = Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
