@@ -146,6 +146,39 @@ def extract_archives(archives: DataFrame, base: str | None = None) -> DataFrame:
     return records.select("path", feature_output_path(F.col("path")).alias("output_path"), status.alias("status"), "error")
 
 
+def load_features(files: DataFrame) -> DataFrame:
+    """One typed mission record for each Feature file, from files (path, content) such as
+    ``scan_files(spark, folder, ".json")``.
+
+    A file that is no Feature with all 15 mission fields, each of its type, has the error
+    ``not_feature`` and no values.
+    """
+    text = F.col("content").cast("string")
+    feature = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+
+    def field(name: str) -> Column:
+        return F.try_variant_get("feature", f"$.properties.{name}", "variant")
+
+    good, values = F.try_variant_get("feature", "$.type", "string").eqNullSafe("Feature"), []
+    for name in missions.PROPERTY_COLUMNS:
+        kind = F.schema_of_variant(field(name))
+        number = F.try_variant_get("feature", f"$.properties.{name}", "double")
+        if name in missions.FLIGHT_COLUMNS or name == "target_surface_takeoff_m":
+            typed, value = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), number
+        else:
+            typed, value = kind == "STRING", F.try_variant_get("feature", f"$.properties.{name}", "string")
+        if name == "mission_updated_timestamp":
+            typed, value = typed & (number == F.floor(number)), F.try_variant_get("feature", f"$.properties.{name}", "long")
+        good &= F.coalesce(typed & value.isNotNull(), F.lit(False))
+        values.append(value.alias(name))
+    read = files.select("path", feature.alias("feature")).select("path", good.alias("_good"), *values)
+    return read.select(
+        "path",
+        *[F.when(F.col("_good"), F.col(c)).alias(c) for c in missions.PROPERTY_COLUMNS],
+        F.when(~F.col("_good"), F.lit("not_feature")).alias("error"),
+    )
+
+
 def write_catalog(records: DataFrame, catalog_path: str, rejects_path: str, mode: str = "errorifexists") -> None:
     """Write accepted records and rejects as two new Parquet tables keyed by path.
 

@@ -18,7 +18,7 @@ from flightcatalog.operators import surveys as sv
 from flightcatalog.plans import catalog
 from flightcatalog.plans import survey_sync as ss
 from flightcatalog.plans import upsert, user_sync
-from flightcatalog.sources.files import list_tree, scan_archives
+from flightcatalog.sources.files import list_tree, scan_archives, scan_files
 
 from .test_missions import kmz, template
 
@@ -127,6 +127,33 @@ def test_every_archive_has_an_outcome_on_every_run(spark, linked):
     assert open(kept).read() == "old"
 
 
+def test_features_come_back_as_mission_records(spark, linked):
+    archives = scan_archives(spark, linked)
+    written = catalog.extract_archives(archives).filter("status = 'written'").select("output_path").collect()
+    feature = json.load(open(written[0].output_path))
+    changed = {
+        "indented.JSON": json.dumps(feature | {"more": [1]}, indent=2),
+        "text_number.json": json.dumps(feature | {"properties": feature["properties"] | {"margin_m": "5"}}),
+        "number_text.json": json.dumps(feature | {"properties": feature["properties"] | {"platform": 5}}),
+        "null.json": json.dumps(feature | {"properties": feature["properties"] | {"sensor": None}}),
+        "fraction.json": json.dumps(feature | {"properties": feature["properties"] | {"mission_updated_timestamp": 1.5}}),
+        "list.json": json.dumps([feature]),
+        "other.json": json.dumps(feature | {"type": "Thing"}),
+        "cut.json": json.dumps(feature)[:-5],
+        ".empty.json": "",
+    }
+    for name, text in changed.items():
+        _write(f"{linked}/S3/{name}", text.encode())
+    rows = {r.path[5:]: r for r in catalog.load_features(scan_files(spark, linked, ".json")).collect()}
+    records = {r.path[5:-4] + ".json": r for r in catalog.mission_catalog(archives).collect()}
+    for row in written:
+        assert rows[row.output_path].asDict() | {"path": None, "error": None} == records[row.output_path].asDict() | {"path": None, "error": None}
+    assert rows[f"{linked}/S3/indented.JSON"].error is None
+    bad = {os.path.basename(path): r for path, r in rows.items() if r.error}
+    assert set(bad) == set(changed) - {"indented.JSON"}
+    assert all(set(r) == {r.path, None, "not_feature"} for r in bad.values())
+
+
 def _sync(spark, tree):
     listing = list_tree(spark, tree).cache()
     audit = sv.audit_archives(sv.discover_surveys(listing, tree), listing)

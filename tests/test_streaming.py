@@ -33,6 +33,17 @@ def test_daily_arrivals_count_every_archive_once(spark, part_files, sf0001):
     assert sum(r["archives"] for r in daily) == archives.select("path").distinct().count()
 
 
+def test_the_first_delivery_of_a_path_counts(spark, data_root):
+    duckdb = pytest.importorskip("duckdb")
+    folder = os.path.join(data_root, "odd")
+    file = os.path.join(folder, f"{tables.ARCHIVES}.parquet")
+    expected = duckdb.sql(f"""
+        SELECT modification_time::DATE AS day, count(*), sum(length)::BIGINT FROM (
+          SELECT arg_min(modification_time, file_row_number) AS modification_time, arg_min(length, file_row_number) AS length
+          FROM read_parquet('{file}', file_row_number = true) GROUP BY path) GROUP BY 1""").fetchall()
+    assert sorted(map(tuple, queries.daily_archive_arrivals(spark, folder).collect())) == sorted(expected)
+
+
 def test_sidecar_files_follow_the_scheme_of_their_folder(spark, tmp_path):
     rows = spark.createDataFrame([("file:/data/a/x.json", "one"), ("/data/b.json", "two")], "path string, text string")
     write_sidecar_files(rows, "path", "text", base=f"file:{tmp_path}")
