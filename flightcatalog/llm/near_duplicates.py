@@ -149,8 +149,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         apart = sum((F.bit_count(x[f"p{i}"].bitwiseXOR(y[f"p{i}"])) for i in range(PARITY)), F.lit(0))
         # The shingles that only one document holds, at the least similarity.
         allowed = (1 - SIMILARITY) / (1 + SIMILARITY) * (x["shingles"] + y["shingles"]) + 1e-6
-        # A pair that meets in several buckets counts in the first.
-        return (apart <= allowed) & (F.get(F.array_intersect(x["sketches"], y["sketches"]), F.lit(0)) == bucket)
+        # A pair that meets in several buckets counts in the smallest, whichever row comes first.
+        return (apart <= allowed) & (F.array_min(F.array_intersect(x["sketches"], y["sketches"])) == bucket)
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")

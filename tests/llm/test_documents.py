@@ -35,6 +35,32 @@ def test_short_texts_that_differ_at_an_end_share_a_group(spark, words):
     assert group == {i: i - i % 2 for i in texts}
 
 
+def test_groups_of_short_texts_match_all_pairs(spark):
+    """Many short texts that share passages, against every pair of them."""
+    rng = random.Random(21)
+    shared = [sentence(rng, 12) for _ in range(6)]
+    texts = {}
+    for i in range(240):
+        start = rng.randint(0, 2)
+        texts[i] = " ".join([rng.choice(shared), *sentence(rng, rng.randint(0, 3)).split()][start > 1 :]) or "x"
+    runs = {i: Counter(zip(*[t.split()[k:] for k in range(5)])) for i, t in texts.items()}
+    group = {i: i for i in texts}
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i in texts:
+        for j in range(i):
+            both, either = (runs[i] & runs[j]).total(), (runs[i] | runs[j]).total()
+            if texts[i] == texts[j] or (both and both >= 0.8 * either):
+                group[max(top(i), top(j))] = min(top(i), top(j))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == {i: top(i) for i in texts}
+
+
 def test_one_occurrence_of_each_line_stays(odd_docs, odd_texts):
     rows = lines.deduplicate_lines(odd_docs).select("document.doc_id", "document.text").collect()
     left = Counter(x.lower() for r in rows for x in (r["text"] or "").split("\n") if re.search(r"\w", x))
