@@ -100,7 +100,9 @@ def archives_by_folder(listing: DataFrame) -> DataFrame:
 
 def audit_archives(surveys: DataFrame, listing: DataFrame) -> DataFrame:
     """Number and names of the archives directly inside each metadata folder."""
-    counted = surveys.join(archives_by_folder(listing), "metadata_dir", "left")
+    # Names are gathered for survey folders only; other folders may hold any number of archives.
+    inside = listing.join(surveys.select(F.col("metadata_dir").alias("parent")), "parent", "left_semi")
+    counted = surveys.join(archives_by_folder(inside), "metadata_dir", "left")
     n = F.coalesce(F.col("n_archives"), F.lit(0)).cast("bigint")
     return counted.select(
         "metadata_dir",
