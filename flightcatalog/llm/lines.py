@@ -1,10 +1,10 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by their lower-case words.  Distinct lines get a sketch of
-48 min-hashes, a byte each: two lines agree on a byte as often as their joint
-words are common to both.  Groups of four bytes are the join keys.  Candidates
-must be close by sketch, then similar by word edits.  Of each connected group of
-lines one occurrence stays.
+Lines are compared by their lower-case words.  The join keys of a line are the
+smallest hashes of its runs of three words, which unlike lines seldom share.  Distinct
+lines also get a sketch of 48 min-hashes, a byte each: two lines agree on a byte as
+often as their joint words are common to both.  Candidates must be close by sketch,
+then similar by word edits.  Of each connected group of lines one occurrence stays.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flightcatalog.llm import hashing
 from flightcatalog.llm.alignment import aligned
-from flightcatalog.llm.groups import connected, linked_groups
+from flightcatalog.llm.groups import connected
 from flightcatalog.llm.tables import by_keys, discard, in_parts, stored
 
 SIMILARITY = 0.8
@@ -28,20 +28,15 @@ SIMILARITY = 0.8
 SKETCH_BITS_APART = 120
 #: The sketch: columns of eight bytes.
 SKETCH = tuple(f"sketch{i}" for i in range(6))
-LINES = ("doc_id", "line", "hash", *SKETCH)
+#: The join keys: columns of two 32-bit keys.
+KEYS = tuple(f"keys{i}" for i in range(6))
+LINES = ("doc_id", "line", "hash", *SKETCH, *KEYS)
 SCHEMA = ", ".join(f"{c} {'int' if c == 'line' else 'long'}" for c in LINES)
-#: Join keys of four sketch bytes each: every half column, and bytes taken from four columns
-#: in turn, so that two keys have at most one byte in common.
-KEY_LANES = np.array(
-    [
-        [8 * ((first + i * step) % len(SKETCH)) + half + i for i in range(4)]
-        for half in (0, 4)
-        for first in range(len(SKETCH))
-        for step in (0, 1)
-    ]
-)
-#: Bits kept of a hashed key; the first of them deal the keys to groups of about GROUP_KEYS.
-KEY_BITS = 40
+#: Lines of up to so many words have all their runs of two and three words as keys: a
+#: changed word may leave no run of three.
+SHORT = 7
+#: The first bits of the keys deal them to groups of about GROUP_KEYS.
+KEY_BITS = 32
 GROUP_KEYS = 1 << 22
 #: Lines whose keys are sorted together, and lines of a key from which on they are a crowd.
 CHUNK = 1 << 16
@@ -64,18 +59,44 @@ def line_sketches(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(lanes.T).view(np.int64).T
 
 
+def line_keys(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The join keys of every line, one row per column of ``KEYS``."""
+    line = np.repeat(np.arange(len(starts)), counts)
+    spread = words * hashing.POWERS[1]
+    pairs = np.flatnonzero((line[1:] == line[:-1]) & (counts[line[1:]] <= SHORT))
+    runs = np.flatnonzero(line[2:] == line[:-2])
+    ends, single = starts[counts == 3], starts[counts == 1]
+    first = np.concatenate((single, pairs, ends, runs))
+    total = np.concatenate(
+        (
+            words[single],
+            spread[pairs] + words[pairs + 1],
+            spread[ends] + words[ends + 2],
+            (spread[runs] + words[runs + 1]) * hashing.POWERS[1] + words[runs + 2],
+        )
+    )
+    ranked = np.sort(line[first].astype(np.uint64) << np.uint64(40) | hashing.mixed(total) >> np.uint64(24))
+    begin = np.searchsorted(ranked, np.arange(len(starts), dtype=np.uint64) << np.uint64(40))
+    sizes = np.diff(np.append(begin, len(ranked)))
+    # A line with fewer keys repeats its first one.
+    place = np.arange(2 * len(KEYS))
+    chosen = ranked[begin[:, None] + np.where(place < sizes[:, None], place, 0)] & np.uint64((1 << 40) - 1)
+    return np.ascontiguousarray(hashing.mixed(chosen).astype(np.uint32)).view(np.int64).T
+
+
 def line_hashes(text: str | None) -> tuple[np.ndarray, ...]:
     """Line number, hash and sketch columns of every line that has words."""
     words, line = hashing.words(text)
     if not len(words):
         empty = words.view(np.int64)
-        return line, empty, *[empty] * len(SKETCH)
+        return line, empty, *[empty] * len(SKETCH + KEYS)
     starts = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
     counts = np.diff(np.append(starts, len(words)))
     within = np.arange(len(words)) - np.repeat(starts, counts)
     whole = hashing.mixed(np.add.reduceat(words * hashing.POWERS[within % hashing.BLOCK], starts))
     # Each repeat of a word counts on its own.
-    return line[starts], whole.view(np.int64), *line_sketches(hashing.labelled(words, line), starts)
+    sketches = line_sketches(hashing.labelled(words, line), starts)
+    return line[starts], whole.view(np.int64), *sketches, *line_keys(words, starts, counts)
 
 
 def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,27 +107,57 @@ def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(dict(zip(LINES, [ids, *columns], strict=True)))
 
 
+class LineWords:
+    """The words of some lines, to test pairs of them."""
+
+    def __init__(self, texts: list[str]) -> None:
+        words, line = hashing.words("\n".join(texts))
+        self.words = hashing.labelled(words, line) if len(words) else words
+        self.sizes = np.bincount(line, minlength=len(texts))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        #: Whether each of 1024 slots holds an odd number of the line's words.
+        self.parity = np.zeros((len(texts), 16), np.uint64)
+        slot = self.words >> np.uint64(54)
+        np.bitwise_xor.at(self.parity, (line, (slot >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (slot & np.uint64(63)))
+
+    def maybe_similar(self, a: int, b: np.ndarray) -> np.ndarray:
+        """False only for lines in ``b`` that are not similar to line ``a``: parities differ in
+        at most as many slots as there are words that one line alone has."""
+        both = self.sizes[a] + self.sizes[b]
+        apart = np.bitwise_count(self.parity[b] ^ self.parity[a]).sum(1, dtype=np.int64)
+        return apart <= both - 2 * np.ceil(SIMILARITY * both / 2 - 1e-9)
+
+    def _of(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All words of ``lines`` and the position in ``lines`` that each belongs to."""
+        sizes = self.sizes[lines]
+        owner = np.repeat(np.arange(len(lines)), sizes)
+        within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return self.words[self.starts[lines][owner] + within], owner
+
+    def similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether an alignment pairs enough words of the lines numbered ``a`` and ``b``."""
+        (x, of_x), (y, of_y) = self._of(a), self._of(b)
+        words, pair = np.concatenate((x, y)), np.concatenate((of_x, of_y))
+        least = np.ceil(SIMILARITY * (self.sizes[a] + self.sizes[b]) / 2 - 1e-9)
+        # A word that both lines have stands twice in a row, first that of the first line.
+        keys = pair.astype(np.uint64) << np.uint64(40) | words >> np.uint64(24)
+        order = np.argsort(keys, kind="stable")
+        both = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+        i, j = np.sort(order[both]), order[both + 1][np.argsort(order[both])]
+        common = np.bincount(pair[i], minlength=len(a))
+        good = (common >= least) & (least > 0)
+        # Only lines whose common words change their order need an alignment.
+        back = np.unique(pair[i[1:]][(pair[i[1:]] == pair[i[:-1]]) & (j[1:] < j[:-1])])
+        for k in back[good[back]].tolist():
+            first, second = (self.words[self.starts[n] : self.starts[n] + self.sizes[n]] for n in (a[k], b[k]))
+            good[k] = aligned(first, second, int(least[k])) >= least[k]
+        return good
+
+
 def similar(first: list[str], second: list[str]) -> np.ndarray:
     """Whether an alignment pairs enough words of each two lines."""
-    n = len(first)
-    words, line = hashing.words("\n".join([*first, *second]))
-    words, pair = hashing.labelled(words, line), line % n
-    sizes = np.bincount(line, minlength=2 * n)
-    starts = np.cumsum(sizes) - sizes
-    least = np.ceil(SIMILARITY * (sizes[:n] + sizes[n:]) / 2 - 1e-9)
-    # A word that both lines have stands twice in a row, first that of the first line.
-    keys = pair.astype(np.uint64) << np.uint64(40) | words >> np.uint64(24)
-    order = np.argsort(keys, kind="stable")
-    both = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
-    i, j = np.sort(order[both]), order[both + 1][np.argsort(order[both])]
-    common = np.bincount(pair[i], minlength=n)
-    good = (common >= least) & (least > 0)
-    # Only lines whose common words change their order need an alignment.
-    back = np.unique(pair[i[1:]][(pair[i[1:]] == pair[i[:-1]]) & (j[1:] < j[:-1])])
-    for k in back[good[back]].tolist():
-        x, y = (words[starts[line] : starts[line] + sizes[line]] for line in (k, k + n))
-        good[k] = aligned(x, y, int(least[k])) >= least[k]
-    return good
+    number = np.arange(len(first))
+    return LineWords([*first, *second]).similar(number, number + len(first))
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,17 +183,18 @@ def _key_runs(radix_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
 
     def runs(lines: pd.DataFrame) -> pd.DataFrame:
         lanes = np.ascontiguousarray(lines[list(SKETCH)].to_numpy(np.int64)).view(np.uint8)
-        keys = np.ascontiguousarray(lanes[:, KEY_LANES]).view("<u4")[:, :, 0].astype(np.uint64)
-        keys = (hashing.mixed(keys + (np.arange(len(KEY_LANES), dtype=np.uint64) << np.uint64(32))) >> np.uint64(24)).ravel()
+        keys = np.ascontiguousarray(lines[list(KEYS)].to_numpy(np.int64)).view(np.uint32)
+        own = np.ones(keys.shape, bool)
+        own[:, 1:] = keys[:, 1:] != keys[:, :1]
+        owner, keys = np.nonzero(own)[0], keys[own]
         order = np.argsort(keys)
-        keys, owner = keys[order], order // len(KEY_LANES)
+        keys, owner = keys[order], owner[order]
         bits = sum((lanes[:, TRAIT_LANES[i::4]] & 3) << np.uint8(2 * i) for i in range(4))
         ids, traits = lines["id"].to_numpy()[owner], np.ascontiguousarray(bits).view("<u8").ravel()[owner]
-        radix = (keys >> np.uint64(KEY_BITS - radix_bits)).astype(np.int64)
+        radix = (keys >> np.uint32(KEY_BITS - radix_bits)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(radix, prepend=-1, append=-1))
-        short = keys.astype(np.uint32)
         return pd.DataFrame(
-            [(radix[i], _packed(short[i:j]), _packed(ids[i:j]), _packed(traits[i:j])) for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
+            [(radix[i], _packed(keys[i:j]), _packed(ids[i:j]), _packed(traits[i:j])) for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
             columns=["radix", "keys", "ids", "traits"],
         )
 
@@ -160,27 +212,56 @@ def _key_runs(radix_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
     return step
 
 
+def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether lines may be similar by their sketch bits."""
+    apart = x ^ y
+    apart = (apart | apart >> np.uint64(1)) & np.uint64(0x5555555555555555)
+    return np.bitwise_count(apart) <= TRAITS_APART
+
+
+def _clusters(traits: np.ndarray) -> np.ndarray:
+    """Numbers of the groups that are connected by lines alike."""
+    found, rest, number = np.empty(len(traits), np.int64), np.arange(len(traits)), 0
+    while len(rest):
+        waiting, rest = [rest[0]], rest[1:]
+        while waiting:
+            row = waiting.pop()
+            found[row] = number
+            if len(rest):
+                near = _alike(traits[rest], traits[row])
+                if near.any():
+                    waiting.extend(rest[near])
+                    rest = rest[~near]
+        number += 1
+    return found
+
+
 def _meeting(runs: pd.DataFrame) -> pd.DataFrame:
     """Lines of one ``radix`` that share a key: pairs (a, b) of those close by their bits, or
-    (a, bucket) for each line of a key that more than ``CROWD`` lines have."""
+    (a, bucket) for each line of a key that more than ``CROWD`` lines have.
+
+    Most crowds are unlike lines with a common phrase, so they are first split into the
+    groups that their bits connect."""
     keys = _unpacked(runs["keys"], "<u4")
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    keys = keys[order].astype(np.int64) << 24
     ids, traits = _unpacked(runs["ids"], "<i8")[order], _unpacked(runs["traits"], "<u8")[order]
-    cuts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1, append=-1))
+    cuts = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
+    for i in np.flatnonzero(np.diff(cuts) > CROWD):
+        keys[cuts[i] : cuts[i + 1]] += _clusters(traits[cuts[i] : cuts[i + 1]])
+    order = np.argsort(keys, kind="stable")
+    keys, ids, traits = keys[order], ids[order], traits[order]
+    cuts = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
     sizes = np.repeat(np.diff(cuts), np.diff(cuts))
     crowd = sizes > CROWD
-    bucket = (int(runs["radix"].iloc[0]) << 32) + keys[crowd].astype(np.int64)
-    found = [pd.DataFrame({"a": ids[crowd], "bucket": bucket})]
+    found = [pd.DataFrame({"a": ids[crowd], "bucket": keys[crowd]})]
     keep = (sizes > 1) & ~crowd
     keys, ids, traits = keys[keep], ids[keep], traits[keep]
     for step in range(1, CROWD):
         same = np.flatnonzero(keys[step:] == keys[:-step])
         if not len(same):
             break
-        apart = traits[same] ^ traits[same + step]
-        apart = (apart | apart >> np.uint64(1)) & np.uint64(0x5555555555555555)
-        same = same[np.bitwise_count(apart) <= TRAITS_APART]
+        same = same[_alike(traits[same], traits[same + step])]
         pair = np.sort(np.column_stack((ids[same], ids[same + step])), 1)
         found.append(pd.DataFrame({"a": pair[:, 0], "b": pair[:, 1]}))
     return pd.concat(found).reindex(columns=["a", "b", "bucket"]).astype("Int64").drop_duplicates()
@@ -191,21 +272,9 @@ def _close(x: Column, y: Column) -> Column:
     return sum((F.bit_count(x[c].bitwiseXOR(y[c])) for c in SKETCH), F.lit(0)) <= SKETCH_BITS_APART
 
 
-def _similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of lines whose words are similar, stored."""
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    distinct, _ = by_keys(distinct, "id", paired)
-    details = distinct.select("id", F.struct(*SKETCH).alias("details"))
-    x, y = (details.select(F.col("id").alias(c), F.col("details").alias(f"_{c}")) for c in "ab")
-    # Sketches rule out most unlike pairs before any text is read.
-    close = stored(pairs.join(x, "a").join(y, "b").filter(_close(F.col("_a"), F.col("_b"))).select("a", "b"), "pairs")
-    wanted = (
-        close.select(F.explode(F.array("a", "b")).alias("id"))
-        .distinct()
-        .join(distinct, "id")
-        .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
-    )
+def _line_texts(ids: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each of some distinct lines: id and text, stored."""
+    wanted = distinct.join(ids, "id").groupBy("first.doc_id").agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
     wanted = stored(wanted, "wanted-lines")
     near_texts, _ = by_keys(texts, "doc_id", wanted.select("doc_id"))
     split = near_texts.join(wanted, "doc_id").select(F.struct(F.split("text", "\n").alias("lines"), "wanted").alias("s"))
@@ -217,15 +286,52 @@ def _similar_pairs(pairs: DataFrame, distinct: DataFrame, texts: DataFrame) -> D
         ),
         "line-texts",
     )
+    discard(wanted)
+    return needed
+
+
+def _linked(lines: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that connect all similar lines of a crowd.  A line that is linked needs
+    no further test, so near copies of one line take one test each."""
+    words, ids = LineWords(lines["text"].tolist()), lines["id"].to_numpy()
+    links, rest = [], np.arange(len(ids))
+    while len(rest):
+        waiting, rest = [rest[0]], rest[1:]
+        while waiting and len(rest):
+            row = waiting.pop()
+            close = words.maybe_similar(row, rest)
+            near = np.flatnonzero(close)
+            for start in range(0, len(near), 1000):
+                part = rest[near[start : start + 1000]]
+                close[near[start : start + 1000]] = words.similar(np.full(len(part), row), part)
+            if close.any():
+                links.append(pd.DataFrame({"a": ids[row], "b": ids[rest[close]]}))
+                waiting.extend(rest[close])
+                rest = rest[~close]
+    return pd.concat([pd.DataFrame({"a": [], "b": []}, dtype="int64"), *links])
+
+
+def _links(met: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar lines among those that met, stored."""
+    pairs = met.filter("b IS NOT NULL").select("a", "b").distinct()
+    crowds = met.filter("bucket IS NOT NULL").select("bucket", F.col("a").alias("id"))
+    details = distinct.select("id", F.struct(*SKETCH).alias("details"))
+    x, y = (details.select(F.col("id").alias(c), F.col("details").alias(f"_{c}")) for c in "ab")
+    # Sketches rule out most unlike pairs before any text is read.
+    close = stored(pairs.join(x, "a").join(y, "b").filter(_close(F.col("_a"), F.col("_b"))).select("a", "b"), "pairs")
+    ids = close.select(F.explode(F.array("a", "b")).alias("id")).union(crowds.select("id")).distinct()
+    needed = _line_texts(ids, distinct, texts)
     left = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    links = stored(close.join(left, "a").join(right, "b").mapInPandas(_similar, "a long, b long"), "links")
-    discard(close, wanted, needed)
+    links = close.join(left, "a").join(right, "b").mapInPandas(_similar, "a long, b long")
+    members = crowds.join(needed, "id")
+    links = stored(links.union(members.groupBy("bucket").applyInPandas(_linked, "a long, b long")), "links")
+    discard(close, needed)
     return links
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines to remove: doc_id and ``repeats``, their sorted 0-based numbers.
+    """Lines to remove: doc_id and ``repeats``, their sorted 0-based numbers, stored.
 
     The occurrence with the smallest doc_id and line number stays.  Lines
     without words are no repeats.  Rows without a doc_id or text have none.
@@ -235,35 +341,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = lines.groupBy("hash").agg(
         F.min(F.struct("doc_id", "line")).alias("first"),
         F.count(F.lit(1)).alias("n"),
-        *[F.min(c).alias(c) for c in SKETCH],
+        *[F.min(c).alias(c) for c in SKETCH + KEYS],
     )
     distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
 
     # As many groups as keep each at about the same size, whatever the number of lines.
-    radix_bits = max(8, (distinct.count() * len(KEY_LANES) // GROUP_KEYS).bit_length())
-    runs = distinct.select("id", *SKETCH).mapInPandas(
+    radix_bits = max(8, (distinct.count() * 2 * len(KEYS) // GROUP_KEYS).bit_length())
+    runs = distinct.select("id", *SKETCH, *KEYS).mapInPandas(
         _key_runs(radix_bits), "radix long, keys binary, ids binary, traits binary"
     )
     met = stored(runs.groupBy("radix").applyInPandas(_meeting, "a long, b long, bucket long"), "meeting-lines")
-    links = _similar_pairs(met.filter("b IS NOT NULL").select("a", "b").distinct(), distinct, texts)
-
-    crowds = met.filter("bucket IS NOT NULL").select("bucket", F.col("a").alias("id"))
-    if not crowds.isEmpty():
-        # Crowds are tested against one of their lines first, so a group of near copies never forms all its pairs.
-        traits = distinct.select("id", F.struct(*SKETCH).alias("traits"))
-        more = linked_groups(crowds.join(traits, "id"), _close, lambda pairs: _similar_pairs(pairs, distinct, texts))
-        links = links.union(more.select("id", "group"))
-    groups = connected(links).select("id", "group")
+    links = _links(met, distinct, texts)
+    groups = connected(links)
 
     named = distinct.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).filter("n > 1")
     repeated = named.select("hash", "group").join(kept, "group").select("hash", "kept")
-    return (
+    repeats = stored(
         lines.join(repeated, "hash")
         .filter(F.struct("doc_id", "line") != F.col("kept"))
         .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_set("line")).alias("repeats"))
+        .agg(F.array_sort(F.collect_set("line")).alias("repeats")),
+        "repeats",
     )
+    discard(lines, distinct, met, links)
+    return repeats
 
 
 def _without(text: Column, repeats: Column) -> Column:
@@ -283,9 +385,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
 
     An empty table gives an empty result; a null or empty text stays as it is.
     """
-    found = stored(repeated_lines(docs), "repeats").select(
-        F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats")
-    )
+    found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
     changed, same = by_keys(docs.select(F.struct("*").alias("_doc")), "_doc.doc_id", found.select("_id"))
     rows = changed.join(found, F.col("_doc.doc_id") == F.col("_id"), "left").unionByName(same, allowMissingColumns=True)
     text = F.when(F.col("_repeats").isNull(), F.col("_doc.text")).otherwise(_without(F.col("_doc.text"), F.col("_repeats")))

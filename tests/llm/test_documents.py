@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from flightcatalog.llm import language, licenses, lines, mixing, near_duplicates, packing, repeats, sharding
@@ -83,6 +84,26 @@ def test_lines_with_a_tenth_or_fifth_of_words_changed_go(spark, words):
     assert len(found[1]) >= 0.97 * 400
 
 
+def test_unlike_lines_with_common_words_do_not_meet():
+    rng = random.Random(4)
+    common = sentence(rng, 12)
+    texts = [f"{sentence(rng, 6)} {common} {sentence(rng, 6)}" for _ in range(3000)]
+    table = pd.DataFrame(dict(zip(lines.LINES[1:], lines.line_hashes("\n".join(texts)), strict=True)))
+    runs = pd.concat(lines._key_runs(8)(iter([table.rename(columns={"hash": "id"})])))
+    met = pd.concat([lines._meeting(group) for _, group in runs.groupby("radix")])
+    # A third of all words in common is no reason to compare two lines.
+    assert met["b"].count() < 3000
+
+
+def test_a_crowd_of_near_copies_keeps_one_line(spark):
+    rng = random.Random(6)
+    line = sentence(rng, 30)
+    copies = [edited(rng, line, 4) for _ in range(200)]
+    docs = spark.createDataFrame([(i, f"{sentence(rng, 20)}\n{x}") for i, x in enumerate(copies)], "doc_id long, text string")
+    found = {r["doc_id"]: r["repeats"] for r in lines.repeated_lines(docs).collect()}
+    assert found == {i: [1] for i in range(1, 200)}
+
+
 def test_similar_lines_match_the_longest_common_sequence():
     rng = random.Random(8)
 
