@@ -10,10 +10,13 @@ import datetime as dt
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from flightcatalog.plans import catalog
 from flightcatalog.operators import fields as fld
+from flightcatalog.sources import templates
 
 BASE = {
     "updateTime": "1700000000000",
@@ -231,3 +234,13 @@ def test_tags_match_by_local_name_first_in_document_order(spark):
     xml = template().replace("<wpml:height>77</wpml:height>", "<wpml:ellipsoidHeight>1</wpml:ellipsoidHeight><x:height xmlns:x='urn:other'>\n 70 \n</x:height><wpml:height>1</wpml:height>")
     df = spark.createDataFrame([("p", xml)], "path string, xml string")
     assert catalog.template_catalog(df).collect()[0].target_surface_takeoff_m == 2.0
+
+
+def test_large_batches_are_read_in_parts():
+    schema = templates._output_schema(T.StructType().add("path", "string").add("xml", "string"), "xml", False, True)
+    read = templates._reader("xml", False, False, True, schema)
+    rows = 2 * templates.PART_ROWS + 1
+    batch = pa.record_batch({"path": [str(i) for i in range(rows)], "xml": ["<a><margin>1</margin></a>"] * rows})
+    parts = list(read(iter([batch])))
+    assert max(part.num_rows for part in parts) == templates.PART_ROWS
+    assert [path for part in parts for path in part["path"].to_pylist()] == batch["path"].to_pylist()
