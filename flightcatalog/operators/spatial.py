@@ -4,19 +4,24 @@ Overlaps are found with a grid join: each buffered ring is listed in every
 grid cell its bounding box touches, rings sharing a cell are paired by an
 equi-join on the cell, and each pair is kept only in the one cell that holds
 the lower-left corner of the two boxes' intersection, so no pair is emitted
-twice and no global distinct is needed.  The exact overlap area of each
-candidate pair is computed by a small vectorised Python kernel, once per pair
-of distinct geometries.
+twice and no global distinct is needed.  Crowded cells are dealt into blocks, so
+no task holds all pairs of one.  The exact overlap area of each candidate pair is
+computed by a small vectorised Python kernel, once per pair of distinct geometries.
+
+Connected areas need far fewer pairs: a ring that covers a cell overlaps all others
+with ground in it, which settles nearly all of them (see ``covered_cells``).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.rings import ring_self_crosses
 from ..session import checkpoint_root
 
 # Grid cell size in degrees for the overlap join.
@@ -24,6 +29,12 @@ CELL_DEGREES = 0.01
 #: Rings wider than this many cells go to a grid with cells GROWTH times as wide,
 #: and so on; the last of the LEVELS grids spans the globe.
 RING_CELLS, GROWTH, LEVELS = 4, 8.0, 6
+#: Rings of a grid cell on either side of one block of pairs.
+BLOCK_RINGS = 1000
+#: Pairs of edges measured at once; it bounds the memory of the area kernel.
+KERNEL_EDGES = 1 << 17
+#: Cells covered by a ring are this part of its width, rounded up to a power of two.
+COVER_PARTS = 8
 # Overlap areas below this share of the smaller ring count as touching only.
 TOUCH_SHARE = 1e-9
 # Coordinates are compared on a 1e-7 degree grid when matching raw rings.
@@ -99,9 +110,69 @@ def intersection_area(ax, ay, bx, by) -> float:
     return max(total, 0.0)
 
 
-@F.pandas_udf(T.DoubleType())
-def _overlap_kernel(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
-    return pd.Series([intersection_area(a, b, c, d) for a, b, c, d in zip(ax, ay, bx, by)], dtype="float64")
+class _Edges:
+    """The edges of a column of closed rings in flat arrays, each ring moved by its shift."""
+
+    def __init__(self, xs: pa.ListArray, ys: pa.ListArray, shift: tuple[np.ndarray, np.ndarray] | None = None):
+        offsets = xs.offsets.to_numpy()
+        first, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
+        x, y = xs.flatten().to_numpy(), ys.flatten().to_numpy()
+        self.shift = (x[first], y[first]) if shift is None else shift
+        x, y = (v - np.repeat(by, sizes) for v, by in zip((x, y), self.shift, strict=True))
+        starts = np.ones(len(x), dtype=bool)
+        starts[first + sizes - 1] = False
+        start = np.flatnonzero(starts)
+        self.count = sizes - 1
+        self.first = np.cumsum(self.count) - self.count
+        x1, y1, x2, y2 = x[start], y[start], x[start + 1], y[start + 1]
+        doubled = np.bincount(np.repeat(np.arange(len(sizes)), self.count), x1 * y2 - x2 * y1, len(sizes))
+        self.turn = np.where(doubled < 0, -1.0, 1.0)
+        self.sign = np.sign(x2 - x1)
+        self.low, self.high = np.minimum(x1, x2), np.maximum(x1, x2)
+        self.x, self.y = x1, y1
+        self.slope = np.divide(y2 - y1, x2 - x1, out=np.zeros(len(x1)), where=x2 != x1)
+
+    def height(self, edge: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return self.y[edge] + (x - self.x[edge]) * self.slope[edge]
+
+
+def shared_areas(ax: pa.ListArray, ay: pa.ListArray, bx: pa.ListArray, by: pa.ListArray) -> np.ndarray:
+    """``intersection_area`` of each row's two rings, for rings that don't cross themselves.
+
+    A ring is the signed sum of the ground below its edges, so the shared area is the
+    signed sum, over all pairs of edges, of the ground below both.
+    """
+    b = _Edges(bx, by)
+    a = _Edges(ax, ay, b.shift)
+    pairs = a.count * b.count
+    ends, total, start = np.cumsum(pairs), np.zeros(len(pairs)), 0
+    while start < len(pairs):
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + KERNEL_EDGES, "right")))
+        row = np.repeat(np.arange(start, end), pairs[start:end])
+        nth = np.arange(len(row)) - (ends[row] - pairs[row] - done)
+        i, j = a.first[row] + nth // b.count[row], b.first[row] + nth % b.count[row]
+        left, right = np.maximum(a.low[i], b.low[j]), np.minimum(a.high[i], b.high[j])
+        meet = np.flatnonzero(left < right)
+        row, i, j, left, right = (v[meet] for v in (row, i, j, left, right))
+        below = b.height(j, left), b.height(j, right)
+        gaps = a.height(i, left) - below[0], a.height(i, right) - below[1]
+        least, most = np.minimum(*gaps), np.maximum(*gaps)
+        # Where the edges cross, a is the lower one on a part of the way only.
+        part = np.divide(least, least - most, out=np.ones(len(least)), where=(least < 0) & (most > 0))
+        lower = np.where(least < 0, np.where(most > 0, least * part, least + most), 0.0)
+        ground = (below[0] + below[1] + lower) / 2 * (right - left)
+        total[start:end] = np.bincount(row - start, a.sign[i] * b.sign[j] * ground, end - start)
+        start = end
+    return np.maximum(total * a.turn * b.turn, 0.0)
+
+
+@F.arrow_udf(T.DoubleType())
+def _overlap_kernel(ax: pa.Array, ay: pa.Array, bx: pa.Array, by: pa.Array, a_crosses: pa.Array) -> pa.Array:
+    areas = shared_areas(ax, ay, bx, by)
+    for row in np.flatnonzero(a_crosses.to_numpy(zero_copy_only=False)).tolist():
+        areas[row] = intersection_area(*(v[row].values.to_numpy() for v in (ax, ay, bx, by)))
+    return pa.array(areas)
 
 
 # Marked non-deterministic so that the optimizer does not copy the kernel
@@ -118,16 +189,33 @@ def _cells(cell: F.Column) -> F.Column:
 
 
 def _with_boxes(rings: DataFrame) -> DataFrame:
-    """path, xs, ys and the bounding box of each ring held as arrays."""
-    return rings.select(
-        "path",
-        "xs",
-        "ys",
-        F.array_min("xs").alias("minx"),
-        F.array_max("xs").alias("maxx"),
-        F.array_min("ys").alias("miny"),
-        F.array_max("ys").alias("maxy"),
-    )
+    """The rings, held as arrays, with the bounding box of each."""
+    boxes = {"minx": F.array_min("xs"), "maxx": F.array_max("xs"), "miny": F.array_min("ys"), "maxy": F.array_max("ys")}
+    return rings.withColumns(boxes)
+
+
+def _meetings(x: DataFrame, y: DataFrame, condition: F.Column) -> DataFrame:
+    """Rows of ``x`` and ``y`` in the same grid cell (at, cell) that meet ``condition``,
+    their columns as x_... and y_....
+
+    Rows of a crowded cell are dealt into blocks on both sides, and each pair of blocks
+    is a key of its own.
+    """
+    key = ["at", "cell"]
+
+    def crowded(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / BLOCK_RINGS).cast("int").alias(name)).filter(F.col(name) > 1)
+
+    blocks = crowded(x, "x_blocks").join(crowded(y, "y_blocks"), key, "full")
+
+    def dealt(side: DataFrame, name: str, other: str) -> DataFrame:
+        n = {s: F.coalesce(f"{s}_blocks", F.lit(1)) for s in (name, other)}
+        columns = [F.col(c).alias(f"{name}_{c}") for c in side.columns]
+        own = F.pmod(F.hash("path"), n[name]).alias(f"{name}_{name}")
+        return side.join(blocks, key, "left").select(*columns, own, F.explode(F.sequence(F.lit(0), n[other] - 1)).alias(f"{name}_{other}"))
+
+    same = [F.col(f"x_{c}") == F.col(f"y_{c}") for c in (*key, "x", "y")]
+    return dealt(x, "x", "y").join(dealt(y, "y", "x"), [*same, condition])
 
 
 def _pair_candidates(ext: DataFrame, cell: float) -> DataFrame:
@@ -137,13 +225,12 @@ def _pair_candidates(ext: DataFrame, cell: float) -> DataFrame:
     the larger rings it may meet also in all coarser grids.  So a ring of any
     width has a few cells, and a pair meets in the grid of the larger ring.
 
-    The ring table feeds both sides of the self-join, so it is checkpointed
-    to the shared folder first: the rings are derived once, not per side.
+    With a column ``area``, only pairs of different areas are found.  Few rings of a
+    cell are outside its main area, and every pair has one of these.
     """
-    checkpoint_root(ext.sparkSession)
     extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
     level = F.ceil(F.log(extent / (RING_CELLS * cell)) / F.log(F.lit(GROWTH)))
-    ext = ext.withColumn("level", F.least(F.greatest(level, F.lit(0)), F.lit(LEVELS - 1)).cast("int")).checkpoint()
+    ext = ext.withColumn("level", F.least(F.greatest(level, F.lit(0)), F.lit(LEVELS - 1)).cast("int"))
 
     def gridded(at):
         listed = ext.withColumn("at", at).withColumn("size", cell * F.pow(F.lit(GROWTH), "at"))
@@ -151,27 +238,33 @@ def _pair_candidates(ext: DataFrame, cell: float) -> DataFrame:
 
     own = gridded(F.col("level"))
     all_levels = gridded(F.explode(F.sequence("level", F.lit(LEVELS - 1))))
-    x = own.select(*[F.col(c).alias(f"x_{c}") for c in own.columns])
-    y = all_levels.select(*[F.col(c).alias(f"y_{c}") for c in all_levels.columns])
     corner = F.struct(
         F.floor(F.greatest("x_minx", "y_minx") / F.col("x_size")).alias("cx"),
         F.floor(F.greatest("x_miny", "y_miny") / F.col("x_size")).alias("cy"),
     )
-    pairs = x.join(
-        y,
-        (F.col("x_at") == F.col("y_at"))
-        & (F.col("x_cell") == F.col("y_cell"))
-        & ((F.col("y_level") < F.col("x_level")) | (F.col("x_path") < F.col("y_path")))
+    met = (
+        ((F.col("y_level") < F.col("x_level")) | (F.col("x_path") < F.col("y_path")))
         & (F.col("x_minx") < F.col("y_maxx"))
         & (F.col("y_minx") < F.col("x_maxx"))
         & (F.col("x_miny") < F.col("y_maxy"))
         & (F.col("y_miny") < F.col("x_maxy"))
-        & (F.col("x_cell") == corner),
+        & (F.col("x_cell") == corner)
     )
+    if "area" in ext.columns:
+        sizes = all_levels.groupBy("at", "cell", "area").agg(F.count(F.lit(1)).alias("n"))
+        main = sizes.groupBy("at", "cell").agg(F.max_by("area", F.struct("n", "area")).alias("main"), F.count(F.lit(1)).alias("areas"))
+        mixed = main.filter(F.col("areas") > 1).drop("areas")
+        own, all_levels = (side.join(mixed, ["at", "cell"]) for side in (own, all_levels))
+        met &= F.col("x_area") != F.col("y_area")
+        inner, outer = F.col("area") == F.col("main"), F.col("area") != F.col("main")
+        pairs = _meetings(own.filter(outer), all_levels, met).unionByName(_meetings(own.filter(inner), all_levels.filter(outer), met))
+    else:
+        pairs = _meetings(own, all_levels, met)
     in_order = F.col("x_path") < F.col("y_path")
+    columns = [c for c in ext.columns if c not in ("minx", "maxx", "miny", "maxy", "level")]
     return pairs.select(
-        *[F.when(in_order, F.col(f"x_{c}")).otherwise(F.col(f"y_{c}")).alias(f"a_{c}") for c in ("path", "xs", "ys")],
-        *[F.when(in_order, F.col(f"y_{c}")).otherwise(F.col(f"x_{c}")).alias(f"b_{c}") for c in ("path", "xs", "ys")],
+        *[F.when(in_order, F.col(f"x_{c}")).otherwise(F.col(f"y_{c}")).alias(f"a_{c}") for c in columns],
+        *[F.when(in_order, F.col(f"y_{c}")).otherwise(F.col(f"x_{c}")).alias(f"b_{c}") for c in columns],
     )
 
 
@@ -187,19 +280,17 @@ def _array_ring_area(xs: str, ys: str) -> F.Column:
     return F.abs(F.aggregate(F.sequence(F.lit(1), F.size(xs) - 1), F.lit(0.0), term)) / 2
 
 
-def geometry_overlaps(buffers: DataFrame, cell: float = CELL_DEGREES) -> tuple[DataFrame, DataFrame]:
-    """Overlaps between distinct geometries.
+def distinct_geometries(buffers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The exact rings of ``buffers``, and their distinct geometries.
 
     Identical rings under several paths (copies of one archive) stand in for
     one geometry, named by its smallest path (``gid``).  Returns the members
-    (path, gid, solid: the ring has area) and the pairs of distinct
-    geometries (ga < gb) that share interior area, with the overlap as a
-    share of the smaller ring.  The grid join and the area kernel run once
-    per pair of distinct geometries, so a footprint copied many times costs
-    no kernel call per copy pair.
+    (path, gid, solid: the ring has area, copied: others have the same ring) and the
+    geometries (path, xs, ys, copied, crosses: the ring meets itself) with their
+    bounding boxes.  The grid join and the area kernel run once per pair of distinct
+    geometries, so a footprint copied many times costs no kernel call per copy pair.
     """
-    spark = buffers.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(buffers.sparkSession)
     r = F.col("ring")
     # Read by the geometry grouping and by the join back to it: checkpointed
     # so the rings are derived from the archives once.
@@ -209,51 +300,113 @@ def geometry_overlaps(buffers: DataFrame, cell: float = CELL_DEGREES) -> tuple[D
             "path",
             F.transform(r, lambda p: p.getField("x")).alias("xs"),
             F.transform(r, lambda p: p.getField("y")).alias("ys"),
+            F.coalesce(ring_self_crosses(r), F.lit(True)).alias("crosses"),
         )
         .checkpoint()
     )
     # Each distinct geometry is named by its smallest path (combined map-side).
-    geoms = exact.groupBy("xs", "ys").agg(F.min("path").alias("gid"))
-    members = (
-        exact.join(geoms, ["xs", "ys"])
-        .select("path", "gid", "xs", "ys", (_array_ring_area("xs", "ys") > 0).alias("solid"))
-        .checkpoint()
-    )
-    distinct = members.filter(F.col("path") == F.col("gid")).select(F.col("gid").alias("path"), "xs", "ys")
-    cand = _pair_candidates(_with_boxes(distinct), cell)
-    area = _overlap_area("a_xs", "a_ys", "b_xs", "b_ys")
+    geoms = exact.groupBy("xs", "ys").agg(F.min("path").alias("gid"), (F.count(F.lit(1)) > 1).alias("copied"))
+    solid = (_array_ring_area("xs", "ys") > 0).alias("solid")
+    members = exact.join(geoms, ["xs", "ys"]).select("path", "gid", "copied", "xs", "ys", "crosses", solid).checkpoint()
+    distinct = members.filter(F.col("path") == F.col("gid")).select("path", "xs", "ys", "copied", "crosses")
+    return members.select("path", "gid", "copied", "solid"), _with_boxes(distinct).checkpoint()
+
+
+def _overlaps(candidates: DataFrame) -> DataFrame:
+    """Candidate pairs that share interior area, with the overlap as a share of the
+    smaller ring: ga, gb, overlap_share."""
+    area = _overlap_area("a_xs", "a_ys", "b_xs", "b_ys", "a_crosses")
     smaller = F.least(_array_ring_area("a_xs", "a_ys"), _array_ring_area("b_xs", "b_ys"))
-    pairs = cand.select(
+    pairs = candidates.select(
         F.col("a_path").alias("ga"), F.col("b_path").alias("gb"), area.alias("overlap"), smaller.alias("smaller")
     )
     share = F.least(F.try_divide(F.col("overlap"), F.col("smaller")), F.lit(1.0))
-    geometry_pairs = pairs.filter(F.col("overlap") > F.col("smaller") * TOUCH_SHARE).select(
-        "ga", "gb", share.alias("overlap_share")
-    )
-    return members.select("path", "gid", "solid"), geometry_pairs
+    return pairs.filter(F.col("overlap") > F.col("smaller") * TOUCH_SHARE).select("ga", "gb", share.alias("overlap_share"))
 
 
 def overlapping_footprints(buffers: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
     """Pairs of exact buffered rings that share interior area in (lon, lat),
     with the overlap as a share of the smaller ring.
 
-    Overlaps are measured between distinct geometries and expanded to the
-    paths of each; copies of one geometry pair with each other at share 1.
+    Overlaps are measured between distinct geometries.  Those of geometries with copies
+    are expanded to the paths of each; the others, nearly all, are not shuffled again.
+    Copies of one geometry pair with each other at share 1.
     """
-    who, geometry_pairs = geometry_overlaps(buffers, cell)
+    who, geometries = distinct_geometries(buffers)
+    single = _overlaps(_pair_candidates(geometries.filter(~F.col("copied")), cell))
+    pairs = _pair_candidates(geometries, cell).filter(F.col("a_copied") | F.col("b_copied"))
     a = who.select(F.col("path").alias("pa"), F.col("gid").alias("ga"))
     b = who.select(F.col("path").alias("pb"), F.col("gid").alias("gb"))
-    across = geometry_pairs.join(a, "ga").join(b, "gb").select(
+    across = _overlaps(pairs).join(a, "ga").join(b, "gb").select(
         F.least("pa", "pb").alias("path_a"), F.greatest("pa", "pb").alias("path_b"), "overlap_share"
     )
-    solid = who.filter(F.col("solid"))
+    solid = who.filter(F.col("solid") & F.col("copied"))
     copies = (
         solid.select(F.col("path").alias("path_a"), "gid")
         .join(solid.select(F.col("path").alias("path_b"), "gid"), "gid")
         .filter(F.col("path_a") < F.col("path_b"))
         .select("path_a", "path_b", F.lit(1.0).alias("overlap_share"))
     )
-    return across.unionByName(copies)
+    return single.toDF("path_a", "path_b", "overlap_share").unionByName(across).unionByName(copies)
+
+
+def covered_cells(xs: np.ndarray, ys: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray]:
+    """The grid cells that lie wholly within a closed ring."""
+    columns, rows = (np.arange(np.floor(v.min() / size), np.floor(v.max() / size) + 1) for v in (xs, ys))
+    cx, cy = (v.ravel() for v in np.meshgrid(columns, rows))
+    # With the cells' centres as origin, a cell reaches half its size to every side.
+    x, y = (v[None, :] / size - c[:, None] - 0.5 for v, c in ((xs, cx), (ys, cy)))
+    x1, y1, x2, y2 = x[:, :-1], y[:, :-1], x[:, 1:], y[:, 1:]
+    half = 0.5 + 1e-6
+    near = (np.minimum(x1, x2) < half) & (np.maximum(x1, x2) > -half) & (np.minimum(y1, y2) < half) & (np.maximum(y1, y2) > -half)
+    dx, dy, cross = x2 - x1, y2 - y1, x1 * y2 - x2 * y1
+    cut = (near & (np.abs(cross) <= half * (np.abs(dx) + np.abs(dy)))).any(1)
+    above = (y1 > 0) != (y2 > 0)
+    inside = (above & ((cross > 0) == (dy > 0))).sum(1) % 2 == 1
+    return cx[inside & ~cut].astype(np.int64), cy[inside & ~cut].astype(np.int64)
+
+
+def _cell_uses(top: int):
+    """Grid cells of a ring: at the level that suits its width those that it ``covers``, and
+    at all coarser levels up to ``top`` those that hold one of these."""
+
+    @F.pandas_udf("array<struct<level:int,cx:long,cy:long,covers:boolean>>")
+    def uses(xs: pd.Series, ys: pd.Series) -> pd.Series:
+        found = []
+        for x, y in zip(xs, ys, strict=True):
+            level = int(np.ceil(np.log2(max(np.ptp(x), np.ptp(y)) / COVER_PARTS)))
+            cells = set(zip(*(v.tolist() for v in covered_cells(x, y, 2.0**level)), strict=True))
+            rows = [{"level": level, "cx": cx, "cy": cy, "covers": True} for cx, cy in cells]
+            for coarser in range(level + 1, top + 1 if cells else 0):
+                cells = {(cx >> 1, cy >> 1) for cx, cy in cells}
+                rows += [{"level": coarser, "cx": cx, "cy": cy, "covers": False} for cx, cy in cells]
+            found.append(rows)
+        return pd.Series(found)
+
+    return uses.asNondeterministic()
+
+
+def covering_links(geometries: DataFrame) -> DataFrame:
+    """Overlaps (a, b) that follow from covered cells.
+
+    A ring that covers a grid cell overlaps every ring that covers all or a part of the
+    cell, so one of the covering rings stands for all pairs of the cell.  Loops of a ring
+    that crosses itself can cancel out, so its overlaps with these are measured.
+    """
+    width = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+    wide = geometries.filter(width > 0)
+    widest = wide.agg(F.max(width)).first()[0]
+    if widest is None:
+        return geometries.select(F.col("path").alias("a"), F.col("path").alias("b")).limit(0)
+    top = int(np.ceil(np.log2(widest / COVER_PARTS)))
+    uses = wide.select("path", "crosses", F.inline(_cell_uses(top)("xs", "ys"))).checkpoint()
+    cell = ["level", "cx", "cy"]
+    hubs = uses.filter("covers AND NOT crosses").groupBy(*cell).agg(F.min("path").alias("a"))
+    links = uses.join(hubs, cell).filter(F.col("a") != F.col("path")).select("a", F.col("path").alias("b"), "crosses").distinct()
+    pairs = links.filter("crosses").select(F.least("a", "b").alias("a_path"), F.greatest("a", "b").alias("b_path"))
+    for side in ("a", "b"):
+        pairs = pairs.join(geometries.select(*[F.col(c).alias(f"{side}_{c}") for c in ("path", "xs", "ys", "crosses")]), f"{side}_path")
+    return links.filter("NOT crosses").select("a", "b").union(_overlaps(pairs).select("ga", "gb"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -293,14 +446,22 @@ def footprint_clusters(buffers: DataFrame, cell: float = CELL_DEGREES) -> DataFr
 
     Components are found on the graph of distinct geometries, so copies of
     one footprint add no edges; each path then takes its geometry's label.
+    Rings that cover the same cells are connected first; only pairs of rings in areas
+    that are still apart are measured, and connect these.
     A ring without area overlaps nothing, so each of its paths is alone.
     The smallest geometry name in a component is its smallest path.
     """
-    who, geometry_pairs = geometry_overlaps(buffers, cell)
+    who, geometries = distinct_geometries(buffers)
     solid = who.filter(F.col("solid"))
-    nodes = solid.filter(F.col("path") == F.col("gid")).select(F.col("gid").alias("node"))
-    edges = geometry_pairs.select(F.col("ga").alias("a"), F.col("gb").alias("b"))
-    labels = connected_components(nodes, edges)
+    areas = connected_components(geometries.select(F.col("path").alias("node")), covering_links(geometries))
+    located = geometries.join(areas.select(F.col("node").alias("path"), F.col("label").alias("area")), "path").checkpoint()
+    pairs = _overlaps(_pair_candidates(located, cell))
+    of = areas.select(F.col("node").alias("path"), "label")
+    links = (
+        pairs.join(of.toDF("ga", "a"), "ga").join(of.toDF("gb", "b"), "gb").select("a", "b").distinct()
+    )
+    joined = connected_components(areas.select(F.col("label").alias("node")).distinct(), links)
+    labels = areas.join(joined.toDF("label", "joined"), "label").select("node", F.col("joined").alias("label"))
     labelled = solid.join(labels.withColumnRenamed("node", "gid"), "gid").select("path", "label").unionByName(
         who.filter(~F.col("solid")).select("path", F.col("path").alias("label"))
     )

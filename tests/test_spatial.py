@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightcatalog.operators import spatial
@@ -166,3 +167,44 @@ def test_overlaps_of_rings_of_very_different_width(spark):
     want = _brute(rows)
     assert {("a", "b"), ("b", "c"), ("b", "e"), ("c", "e"), ("c", "f"), ("e", "f")} <= set(want)
     _check(spatial.overlapping_footprints(spark.createDataFrame(rows, SCHEMA)).collect(), want)
+
+
+def _crowd(n, seed=3):
+    """Made-up rings that crowd over one spot, one in ten crossing itself, with a few apart."""
+    rng, rows = np.random.default_rng(seed), []
+    for k in range(n):
+        x, y = rng.normal(0, 0.004, 2) if k % 15 else rng.uniform(-0.05, 0.05, 2)
+        angles = np.sort(rng.uniform(0, 2 * np.pi, 6))
+        if k % 10 == 0:
+            angles[[1, 2]] = angles[[2, 1]]
+        reach = rng.uniform(0.0005, 0.004)
+        ring = [(147 + x + reach * np.cos(a), -42 + y + reach * np.sin(a), 0.0) for a in angles]
+        rows.append((f"p{k:03d}", [tuple(map(float, p)) for p in ring + ring[:1]], True))
+    return rows
+
+
+def test_crowded_rings_are_dealt_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "BLOCK_RINGS", 7)
+    rows = _crowd(120)
+    data = spark.createDataFrame(rows, SCHEMA)
+    _check(spatial.overlapping_footprints(data).collect(), _brute(rows))
+    _, geometries = spatial.distinct_geometries(data)
+    blocks = spatial._pair_candidates(geometries, spatial.CELL_DEGREES)
+    assert blocks.count() == blocks.distinct().count()
+
+
+def test_crowded_rings_connect_without_their_pairs(spark):
+    """Rings over one spot overlap in nearly all pairs; few of these are measured."""
+    rows = _crowd(300)
+    data = spark.createDataFrame(rows, SCHEMA)
+    assert _cluster_rows(spatial.footprint_clusters(data)) == _brute_clusters(rows)
+    links = spatial.covering_links(spatial.distinct_geometries(data)[1])
+    assert 0 < links.count() < 10 * len(rows) < len(_brute(rows))
+
+
+def test_shared_areas_match_the_pairwise_clip():
+    rows = [[np.array(v) for v in list(zip(*ring))[:2]] for k, (_, ring, _) in enumerate(_crowd(80)) if k % 10]
+    pairs = list(itertools.combinations(rows, 2))
+    columns = [pa.array([pair[side][axis] for pair in pairs]) for side in (0, 1) for axis in (0, 1)]
+    want = [spatial.intersection_area(*a, *b) for a, b in pairs]
+    assert np.allclose(spatial.shared_areas(*columns), want, rtol=1e-9, atol=1e-17)
