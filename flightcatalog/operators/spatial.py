@@ -286,8 +286,8 @@ def distinct_geometries(buffers: DataFrame) -> tuple[DataFrame, DataFrame]:
     Identical rings under several paths (copies of one archive) stand in for
     one geometry, named by its smallest path (``gid``).  Returns the members
     (path, gid, solid: the ring has area, copied: others have the same ring) and the
-    geometries (path, xs, ys, copied, crosses: the ring meets itself) with their
-    bounding boxes.  The grid join and the area kernel run once per pair of distinct
+    geometries (path, xs, ys, copied, crosses: the ring meets itself, ground: its area)
+    with their bounding boxes.  The grid join and the area kernel run once per pair of distinct
     geometries, so a footprint copied many times costs no kernel call per copy pair.
     """
     checkpoint_root(buffers.sparkSession)
@@ -306,17 +306,17 @@ def distinct_geometries(buffers: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     # Each distinct geometry is named by its smallest path (combined map-side).
     geoms = exact.groupBy("xs", "ys").agg(F.min("path").alias("gid"), (F.count(F.lit(1)) > 1).alias("copied"))
-    solid = (_array_ring_area("xs", "ys") > 0).alias("solid")
-    members = exact.join(geoms, ["xs", "ys"]).select("path", "gid", "copied", "xs", "ys", "crosses", solid).checkpoint()
-    distinct = members.filter(F.col("path") == F.col("gid")).select("path", "xs", "ys", "copied", "crosses")
-    return members.select("path", "gid", "copied", "solid"), _with_boxes(distinct).checkpoint()
+    ground = _array_ring_area("xs", "ys").alias("ground")
+    members = exact.join(geoms, ["xs", "ys"]).select("path", "gid", "copied", "xs", "ys", "crosses", ground).checkpoint()
+    distinct = members.filter(F.col("path") == F.col("gid")).drop("gid")
+    return members.select("path", "gid", "copied", (F.col("ground") > 0).alias("solid")), _with_boxes(distinct).checkpoint()
 
 
 def _overlaps(candidates: DataFrame) -> DataFrame:
     """Candidate pairs that share interior area, with the overlap as a share of the
     smaller ring: ga, gb, overlap_share."""
     area = _overlap_area("a_xs", "a_ys", "b_xs", "b_ys", "a_crosses")
-    smaller = F.least(_array_ring_area("a_xs", "a_ys"), _array_ring_area("b_xs", "b_ys"))
+    smaller = F.least("a_ground", "b_ground")
     pairs = candidates.select(
         F.col("a_path").alias("ga"), F.col("b_path").alias("gb"), area.alias("overlap"), smaller.alias("smaller")
     )
@@ -405,7 +405,7 @@ def covering_links(geometries: DataFrame) -> DataFrame:
     links = uses.join(hubs, cell).filter(F.col("a") != F.col("path")).select("a", F.col("path").alias("b"), "crosses").distinct()
     pairs = links.filter("crosses").select(F.least("a", "b").alias("a_path"), F.greatest("a", "b").alias("b_path"))
     for side in ("a", "b"):
-        pairs = pairs.join(geometries.select(*[F.col(c).alias(f"{side}_{c}") for c in ("path", "xs", "ys", "crosses")]), f"{side}_path")
+        pairs = pairs.join(geometries.select(*[F.col(c).alias(f"{side}_{c}") for c in ("path", "xs", "ys", "crosses", "ground")]), f"{side}_path")
     return links.filter("NOT crosses").select("a", "b").union(_overlaps(pairs).select("ga", "gb"))
 
 
