@@ -13,12 +13,13 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geodesy
 from ..functions.rings import axis
-from ..functions.outlines import counter_clockwise, signed_area, union_area
+from ..functions.outlines import all_counter_clockwise, clip_rings, signed_areas, union_areas
 from ..session import checkpoint_root
 from .footprints import GROUND_INPUTS, add_ground
 from .surveys import DEFAULT_ROOT, date_of, site_of
@@ -41,37 +42,6 @@ NO_MONTH = (1 << 31) - 1
 COVERAGE_COLUMNS = ("site", "missions", "distinct_footprints", "summed_area_m2", "covered_area_m2")
 
 
-def clip_to_box(x: np.ndarray, y: np.ndarray, x0: float, y0: float, x1: float, y1: float):
-    """Clip an open ring to an axis-aligned box, side by side.
-
-    A non-convex ring may come back with zero-width bridges along the box border; they
-    enclose no area and cancel in the union.
-    """
-    pts = list(zip(x.tolist(), y.tolist()))
-    # Each side as (axis, bound, keep_greater).
-    for axis, bound, keep_ge in ((0, x0, True), (0, x1, False), (1, y0, True), (1, y1, False)):
-        if not pts:
-            break
-        src, pts = pts, []
-        n = len(src)
-        for i in range(n):
-            p, q = src[i], src[(i + 1) % n]
-            p_in = p[axis] >= bound if keep_ge else p[axis] <= bound
-            q_in = q[axis] >= bound if keep_ge else q[axis] <= bound
-            if p_in:
-                pts.append(p)
-            if p_in != q_in:
-                t = (bound - p[axis]) / (q[axis] - p[axis])
-                if axis == 0:
-                    pts.append((bound, p[1] + t * (q[1] - p[1])))
-                else:
-                    pts.append((p[0] + t * (q[0] - p[0]), bound))
-    if len(pts) < 3:
-        return None
-    arr = np.asarray(pts, dtype=float)
-    return arr[:, 0], arr[:, 1]
-
-
 def narrow_parts(xs, ys, cell: float) -> list[dict]:
     """A closed ring cut along grid lines until no part is wider than
     ``PART_CELLS`` cells.  Empty halves are dropped on the way."""
@@ -89,31 +59,54 @@ def narrow_parts(xs, ys, cell: float) -> list[dict]:
             halves = ((-inf, -inf, middle, inf), (middle, -inf, inf, inf))
         else:
             halves = ((-inf, -inf, inf, middle), (-inf, middle, inf, inf))
-        todo += [half for box in halves if (half := clip_to_box(x, y, *box)) is not None]
+        clipped = [clip_rings(x, y, np.array([len(x)]), box)[:2] for box in halves]
+        todo += [half for half in clipped if len(half[0]) > 2]
     return parts
 
 
+def clip_to_cells(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pieces of open rings, laid end to end, in the unit square: vertices and sizes, and
+    the share of the square that each covers.  A piece that fills the square has no vertices."""
+    x, y, sizes = clip_rings(*all_counter_clockwise(x, y, sizes), sizes, (0.0, 0.0, 1.0, 1.0))
+    shares = signed_areas(x, y, sizes)
+    full = shares >= 1 - FULL_SHARE
+    shown = (shares > 0) & ~full
+    kept = np.repeat(shown, sizes)
+    # Rounded, so that borders which run together are the same border.
+    return x[kept].round(12), y[kept].round(12), np.where(shown, sizes, 0), np.where(full, 1.0, shares)
+
+
 def clip_to_cell(xs, ys, cx: int, cy: int, cell: float) -> dict | None:
-    """The piece of a closed ring in grid cell (cx, cy), or none: ``share``, the part of
-    the cell it covers, and its open ring ``px``, ``py`` with the cell as unit square (null
-    if it fills the cell)."""
+    """The piece of one closed ring in grid cell (cx, cy), as ``cell_pieces`` gives it, or none."""
     x, y = (np.asarray(v, dtype=float)[:-1] / cell - c for v, c in ((xs, cx), (ys, cy)))
-    piece = clip_to_box(*counter_clockwise(x, y), 0.0, 0.0, 1.0, 1.0)
-    share = 0.0 if piece is None else signed_area(*piece)
-    if share <= 0:
+    px, py, sizes, shares = clip_to_cells(x, y, np.array([len(x)]))
+    if shares[0] <= 0:
         return None
-    if share >= 1 - FULL_SHARE:
-        return {"share": 1.0, "px": None, "py": None}
-    # Rounded, so that borders which run together are the same border.
-    return {"share": share, "px": piece[0].round(12), "py": piece[1].round(12)}
+    return {"share": shares[0], "px": px if sizes[0] else None, "py": py if sizes[0] else None}
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Values laid end to end as one list a row, null where there is none."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values, mask=pa.array(sizes == 0))
 
 
 def _clip(cell: float):
-    @F.pandas_udf("share double, px array<double>, py array<double>")
-    def clip(xs: pd.Series, ys: pd.Series, cx: pd.Series, cy: pd.Series) -> pd.DataFrame:
-        none = {"share": None, "px": None, "py": None}
-        found = [clip_to_cell(*row, cell) or none for row in zip(xs, ys, cx, cy, strict=True)]
-        return pd.DataFrame(found, columns=list(none))
+    """The piece of a closed ring in grid cell (cx, cy): ``share``, the part of the cell it
+    covers (null if none), and its open ring ``px``, ``py`` with the cell as unit square (null
+    if it fills the cell)."""
+
+    @F.arrow_udf("share double, px array<double>, py array<double>")
+    def clip(xs: pa.Array, ys: pa.Array, cx: pa.Array, cy: pa.Array) -> pa.Array:
+        closed = xs.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        kept = np.ones(closed.sum(), bool)
+        kept[np.cumsum(closed) - 1] = False
+        x, y = (
+            v.flatten().to_numpy(zero_copy_only=False)[kept] / cell - np.repeat(c.to_numpy(zero_copy_only=False), closed - 1)
+            for v, c in ((xs, cx), (ys, cy))
+        )
+        px, py, sizes, shares = clip_to_cells(x, y, closed - 1)
+        share = pa.array(shares, mask=shares <= 0)
+        return pa.StructArray.from_arrays([share, _lists(px, sizes), _lists(py, sizes)], ["share", "px", "py"])
 
     # Non-deterministic, so that the plan runs it once a row.
     return clip.asNondeterministic()
@@ -127,20 +120,31 @@ def _narrow(cell: float):
     return parts.asNondeterministic()
 
 
-def layer_shares(pieces: list[dict], full: int | None) -> list[dict]:
-    """The share of a cell that each layer covers and no smaller layer does.  ``full`` is
-    the smallest layer with a piece that fills the cell."""
-    shares, rings, before = [], [], 0.0
-    for layer in sorted({p["layer"] for p in pieces}):
-        rings += [(np.asarray(p["px"]), np.asarray(p["py"])) for p in pieces if p["layer"] == layer]
-        covered = union_area(rings)
-        shares.append({"layer": layer, "share": covered - before})
-        before = covered
-    return shares if full is None else [*shares, {"layer": full, "share": 1 - before}]
-
-
-def _layer_shares(pieces: pd.Series, full: pd.Series) -> pd.Series:
-    return pd.Series([layer_shares(list(p), None if pd.isna(f) else int(f)) for p, f in zip(pieces, full, strict=True)])
+def layer_shares(covered: list[float], layers: list[int], full: int | None) -> list[dict]:
+    """The share of a cell that each layer covers and no smaller layer does, from what all
+    layers up to each one ``covered``.  ``full`` is the smallest layer with a piece that fills
+    the cell."""
+    steps = zip(layers, covered, [0.0, *covered], strict=False)
+    shares = [{"layer": layer, "share": after - before} for layer, after, before in steps]
+    return shares if full is None else [*shares, {"layer": full, "share": 1 - (covered[-1] if covered else 0.0)}]
+
+
+def _layer_shares(pieces: pa.Array, full: pa.Array) -> pa.Array:
+    layers, px, py = pieces.flatten().flatten()
+    sizes = px.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    x, y = (v.flatten().to_numpy(zero_copy_only=False) for v in (px, py))
+    # A piece doesn't cross itself, so one that is alone covers its own area.
+    alone = np.abs(signed_areas(x, y, sizes)).tolist()
+    bounds, layers, found, start = [0, *np.cumsum(sizes).tolist()], layers.to_pylist(), [], 0
+    for count, whole in zip(pieces.value_lengths().to_pylist(), full.to_pylist(), strict=True):
+        end = start + count
+        covered = alone[start:end]
+        if count > 1:
+            rings = [(x[i:j], y[i:j]) for i, j in zip(bounds[start:end], bounds[start + 1 : end + 1], strict=True)]
+            covered = union_areas(rings, layers[start:end])
+        found.append(layer_shares(covered, sorted(set(layers[start:end])), whole))
+        start = end
+    return pa.array(found, pa.list_(pa.struct({"layer": pa.int32(), "share": pa.float64()})))
 
 
 def _cells_within(xs: Column, ys: Column, cell: float, last: int | None = None) -> Column:
@@ -161,7 +165,7 @@ def _tasks(df: DataFrame) -> int:
 
 def cell_pieces(rings: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
     """Cut closed rings (xs, ys in degrees) along the grid: the other columns of ``rings``,
-    cx, cy, share, px and py (see ``clip_to_cell``), stored."""
+    cx, cy, share, px and py (see ``_clip``), stored."""
     others = [c for c in rings.columns if c not in ("xs", "ys")]
     parts = rings.repartition(_tasks(rings)).select(*others, F.explode(_narrow(cell)("xs", "ys")).alias("part"))
     gridded = parts.select(*others, "part.*").select("*", F.inline(_cells_within(F.col("xs"), F.col("ys"), cell)))
@@ -177,7 +181,7 @@ def covered_shares(pieces: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     cells = [*keys, "cx", "cy"]
     inner = [*cells, "part"]
     left = pieces.select(*cells, F.lit(0).cast("long").alias("part"), "layer", "share", "px", "py")
-    shares_of = F.pandas_udf(_layer_shares, "array<struct<layer:int,share:double>>")
+    shares_of = F.arrow_udf(_layer_shares, "array<struct<layer:int,share:double>>")
     done = []
     for splits in range(MAX_SPLITS + 1):
         is_full = F.col("px").isNull()

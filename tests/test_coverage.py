@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flightcatalog.functions import geodesy
-from flightcatalog.functions.outlines import union_area
+from flightcatalog.functions.outlines import clip_rings, union_area, union_areas
 from flightcatalog.operators import coverage
 from flightcatalog.operators.spatial import intersection_area
 
@@ -90,6 +91,36 @@ def test_union_of_many_matches_point_grid():
     assert union_area(polys) == pytest.approx(_brute_union(polys), rel=5e-3)
 
 
+def test_one_sweep_measures_every_layer():
+    rng = np.random.default_rng(5)
+    rings = [_random_star(rng, *rng.uniform(-1, 1, 2), 1.0, 7) for _ in range(6)]
+    layers = [3, 1, 1, 7, 3, 9]
+    expected = [union_area([r for r, n in zip(rings, layers) if n <= layer]) for layer in (1, 3, 7, 9)]
+    assert union_areas(rings, layers) == pytest.approx(expected, rel=1e-12)
+
+
+def test_rings_are_clipped_together_as_alone():
+    rng = np.random.default_rng(6)
+    rings = [_random_star(rng, *rng.uniform(-1, 2, 2), 1.0, 8) for _ in range(40)]
+    x, y, sizes = clip_rings(*np.concatenate(rings, axis=1), np.full(40, 8), (0.0, 0.0, 1.0, 1.0))
+    alone = [clip_rings(*ring, np.array([8]), (0.0, 0.0, 1.0, 1.0)) for ring in rings]
+    assert sizes.tolist() == [n for _, _, (n,) in alone]
+    assert (x.tolist(), y.tolist()) == tuple(np.concatenate([a[i] for a in alone]).tolist() for i in (0, 1))
+    assert 0 in sizes and 0 <= min(x.min(), y.min()) and max(x.max(), y.max()) <= 1
+
+
+def test_a_lone_piece_takes_no_sweep(monkeypatch):
+    sweeps = []
+    monkeypatch.setattr(coverage, "union_areas", lambda *cell: sweeps.append(cell) or union_areas(*cell))
+    low, high = ({"layer": n, "px": [0.0, 1.0, 1.0, 0.0], "py": [0.0, 0.0, top, top]} for n, top in ((1, 0.25), (2, 0.75)))
+    corners = pa.list_(pa.float64())
+    cells = pa.array([[low], [], [high, low], [high]], pa.list_(pa.struct({"layer": pa.int32(), "px": corners, "py": corners})))
+    found = coverage._layer_shares(cells, pa.array([None, 4, None, 5], pa.int32())).to_pylist()
+    shares = [{s["layer"]: s["share"] for s in cell} for cell in found]
+    assert shares == [{1: 0.25}, {4: 1.0}, {1: 0.25, 2: 0.5}, {2: 0.75, 5: 0.25}]
+    assert len(sweeps) == 1
+
+
 def test_cell_pieces_add_up_to_the_ring():
     x, y = _random_star(np.random.default_rng(3), 147.01, -42.01, 0.004, 9)
     ring, cell = (np.append(x, x[0]), np.append(y, y[0])), 0.002
