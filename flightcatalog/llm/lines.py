@@ -10,6 +10,7 @@ then similar by word edits.  Of each connected group of lines one occurrence sta
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -20,12 +21,15 @@ from pyspark.sql import functions as F
 from flightcatalog.llm import hashing
 from flightcatalog.llm.alignment import aligned
 from flightcatalog.llm.groups import connected
-from flightcatalog.llm.tables import by_keys, discard, in_parts, stored
+from flightcatalog.llm.tables import by_keys, discard, in_parts, stored, text_parts
 
 SIMILARITY = 0.8
 #: Bits in which sketches of similar lines may differ.  At the least similarity they
 #: differ in 64 of 384 on average; unlike lines in about 150.
 SKETCH_BITS_APART = 120
+#: Sketch bytes that similar lines have in common: 32 of 48 on average at the least
+#: similarity; unlike lines have about 7.
+LANES_ALIKE = 21
 #: The sketch: columns of eight bytes.
 SKETCH = tuple(f"sketch{i}" for i in range(6))
 #: The join keys: columns of two 32-bit keys.
@@ -100,11 +104,14 @@ def line_hashes(text: str | None) -> tuple[np.ndarray, ...]:
 
 
 def _hash_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for part in in_parts(batches):
-        found = [line_hashes(t) for t in part["text"]]
-        ids = np.repeat(part["doc_id"].to_numpy(), [len(x[0]) for x in found])
-        columns = (np.concatenate(x) for x in zip(*found, strict=True))
-        yield pd.DataFrame(dict(zip(LINES, [ids, *columns], strict=True)))
+    # Many short texts are hashed as one, which takes far fewer steps.
+    for part in text_parts(batches, characters=1 << 17):
+        texts = part["text"].tolist()
+        line, *columns = line_hashes("\n".join(texts))
+        begin = np.cumsum([0, *(text.count("\n") + 1 for text in texts[:-1])])
+        owner = np.searchsorted(begin, line, side="right") - 1
+        ids = part["doc_id"].to_numpy()[owner]
+        yield pd.DataFrame(dict(zip(LINES, [ids, line - begin[owner], *columns], strict=True)))
 
 
 class LineWords:
@@ -115,10 +122,14 @@ class LineWords:
         self.words = hashing.labelled(words, line) if len(words) else words
         self.sizes = np.bincount(line, minlength=len(texts))
         self.starts = np.cumsum(self.sizes) - self.sizes
-        #: Whether each of 1024 slots holds an odd number of the line's words.
-        self.parity = np.zeros((len(texts), 16), np.uint64)
+
+    @cached_property
+    def parity(self) -> np.ndarray:
+        """Whether each of 1024 slots holds an odd number of the line's words."""
+        parity, line = np.zeros((len(self.sizes), 16), np.uint64), np.repeat(np.arange(len(self.sizes)), self.sizes)
         slot = self.words >> np.uint64(54)
-        np.bitwise_xor.at(self.parity, (line, (slot >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (slot & np.uint64(63)))
+        np.bitwise_xor.at(parity, (line, (slot >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (slot & np.uint64(63)))
+        return parity
 
     def maybe_similar(self, a: int, b: np.ndarray) -> np.ndarray:
         """False only for lines in ``b`` that are not similar to line ``a``: parities differ in
@@ -146,9 +157,11 @@ class LineWords:
         i, j = np.sort(order[both]), order[both + 1][np.argsort(order[both])]
         common = np.bincount(pair[i], minlength=len(a))
         good = (common >= least) & (least > 0)
-        # Only lines whose common words change their order need an alignment.
-        back = np.unique(pair[i[1:]][(pair[i[1:]] == pair[i[:-1]]) & (j[1:] < j[:-1])])
-        for k in back[good[back]].tolist():
+        # Common words that come after all before them, or before all after them, keep their
+        # order.  Only lines with too few of either need an alignment.
+        after = np.bincount(pair[i[j == np.maximum.accumulate(j)]], minlength=len(a))
+        before = np.bincount(pair[i[j == np.minimum.accumulate(j[::-1])[::-1]]], minlength=len(a))
+        for k in np.flatnonzero(good & (np.maximum(after, before) < least)).tolist():
             first, second = (self.words[self.starts[n] : self.starts[n] + self.sizes[n]] for n in (a[k], b[k]))
             good[k] = aligned(first, second, int(least[k])) >= least[k]
         return good
@@ -162,7 +175,11 @@ def similar(first: list[str], second: list[str]) -> np.ndarray:
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in in_parts(batches):
-        yield part.loc[similar(part["text_a"].tolist(), part["text_b"].tolist()), ["a", "b"]]
+        # A line of many pairs is read once.
+        lines = pd.concat([part[["a", "text_a"]].set_axis(["id", "text"], axis=1), part[["b", "text_b"]].set_axis(["id", "text"], axis=1)])
+        number, _ = pd.factorize(lines["id"])
+        words = LineWords(lines["text"][~lines["id"].duplicated()].tolist())
+        yield part.loc[words.similar(number[: len(part)], number[len(part) :]), ["a", "b"]]
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -177,20 +194,29 @@ def _unpacked(data: pd.Series, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
 
 
+def _lanes(lines: pd.DataFrame) -> np.ndarray:
+    """The sketch bytes of every line."""
+    return np.ascontiguousarray(lines[list(SKETCH)].to_numpy(np.int64)).view(np.uint8)
+
+
+def _traits(lanes: np.ndarray) -> np.ndarray:
+    """Some sketch bits of every line in one number."""
+    bits = sum((lanes[:, TRAIT_LANES[i::4]] & 3) << np.uint8(2 * i) for i in range(4))
+    return np.ascontiguousarray(bits).view("<u8").ravel()
+
+
 def _key_runs(radix_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A step that deals the join keys of all lines by their first bits: one row of sorted
     keys, ids and some sketch bits for each chunk of lines and ``radix``."""
 
     def runs(lines: pd.DataFrame) -> pd.DataFrame:
-        lanes = np.ascontiguousarray(lines[list(SKETCH)].to_numpy(np.int64)).view(np.uint8)
         keys = np.ascontiguousarray(lines[list(KEYS)].to_numpy(np.int64)).view(np.uint32)
         own = np.ones(keys.shape, bool)
         own[:, 1:] = keys[:, 1:] != keys[:, :1]
         owner, keys = np.nonzero(own)[0], keys[own]
         order = np.argsort(keys)
         keys, owner = keys[order], owner[order]
-        bits = sum((lanes[:, TRAIT_LANES[i::4]] & 3) << np.uint8(2 * i) for i in range(4))
-        ids, traits = lines["id"].to_numpy()[owner], np.ascontiguousarray(bits).view("<u8").ravel()[owner]
+        ids, traits = lines["id"].to_numpy()[owner], _traits(_lanes(lines))[owner]
         radix = (keys >> np.uint32(KEY_BITS - radix_bits)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(radix, prepend=-1, append=-1))
         return pd.DataFrame(
@@ -219,21 +245,51 @@ def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.bitwise_count(apart) <= TRAITS_APART
 
 
-def _clusters(traits: np.ndarray) -> np.ndarray:
-    """Numbers of the groups that are connected by lines alike."""
-    found, rest, number = np.empty(len(traits), np.int64), np.arange(len(traits)), 0
-    while len(rest):
-        waiting, rest = [rest[0]], rest[1:]
-        while waiting:
-            row = waiting.pop()
-            found[row] = number
-            if len(rest):
-                near = _alike(traits[rest], traits[row])
-                if near.any():
-                    waiting.extend(rest[near])
-                    rest = rest[~near]
-        number += 1
-    return found
+class Sketches:
+    """Sketches of some lines, to find those close to each other: by some of their bits,
+    then by all bytes if given."""
+
+    def __init__(self, traits: np.ndarray, lanes: np.ndarray | None = None) -> None:
+        self.traits, self.lanes = traits, lanes
+
+    def pairs(self, x: np.ndarray, y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in ``x`` and ``y`` of close lines, some lines of ``x`` at a time."""
+        step = max(1, (1 << 16) // max(1, len(y)))
+        for start in range(0, len(x), step):
+            i, j = np.nonzero(_alike(self.traits[x[start : start + step], None], self.traits[y]))
+            i += start
+            if self.lanes is None:
+                yield i, j
+                continue
+            close = [
+                np.count_nonzero(self.lanes[x[i[k : k + 4096]]] == self.lanes[y[j[k : k + 4096]]], axis=1) >= LANES_ALIKE
+                for k in range(0, len(i), 4096)
+            ]
+            close = np.concatenate([np.empty(0, bool), *close])
+            yield i[close], j[close]
+
+    def groups(self) -> np.ndarray:
+        """For every line the number of one line of the group that close lines connect."""
+        group = rest = np.arange(len(self.traits))
+        group, alone = group.copy(), 0 if len(rest) > 256 else 8
+        # Groups that hold much of the crowd are soon met by a first line, and go at once.
+        while len(rest) and alone < 8:
+            first, front, rest = rest[0], rest[:1], rest[1:]
+            alone += 1
+            while len(front) and len(rest):
+                reached = np.zeros(len(rest), bool)
+                for _, j in self.pairs(front, rest):
+                    reached[j] = True
+                front, rest = rest[reached], rest[~reached]
+                group[front] = first
+                alone = 0 if len(front) else alone
+        # The others are few lines each: all pairs of them are found.
+        found = [(rest[i], rest[j]) for i, j in self.pairs(rest, rest)]
+        x, y = (np.concatenate([np.empty(0, int), *part]) for part in zip(*found, strict=True)) if found else (rest, rest)
+        while (group[x] != group[y]).any():
+            np.minimum.at(group, x, group[y])
+            group = group[group]
+        return group
 
 
 def _meeting(runs: pd.DataFrame) -> pd.DataFrame:
@@ -248,7 +304,7 @@ def _meeting(runs: pd.DataFrame) -> pd.DataFrame:
     ids, traits = _unpacked(runs["ids"], "<i8")[order], _unpacked(runs["traits"], "<u8")[order]
     cuts = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
     for i in np.flatnonzero(np.diff(cuts) > CROWD):
-        keys[cuts[i] : cuts[i + 1]] += _clusters(traits[cuts[i] : cuts[i + 1]])
+        keys[cuts[i] : cuts[i + 1]] += Sketches(traits[cuts[i] : cuts[i + 1]]).groups()
     order = np.argsort(keys, kind="stable")
     keys, ids, traits = keys[order], ids[order], traits[order]
     cuts = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
@@ -267,6 +323,55 @@ def _meeting(runs: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found).reindex(columns=["a", "b", "bucket"]).astype("Int64").drop_duplicates()
 
 
+def _by_bucket(rows: DataFrame, step: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``step`` makes of the rows of each bucket.  One task handles many small buckets
+    in a row, without the cost of a group each."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            bucket = batch["bucket"].to_numpy()
+            cuts = np.flatnonzero(np.diff(bucket)) + 1
+            if held and len(bucket) and held[-1]["bucket"].iloc[-1] != bucket[0]:
+                cuts = np.concatenate(([0], cuts))
+            found, start = [], 0
+            for cut in cuts:
+                found.append(step(pd.concat([*held, batch.iloc[start:cut]]) if held else batch.iloc[start:cut]))
+                held, start = [], cut
+            if start < len(batch):
+                held.append(batch.iloc[start:])
+            if found:
+                yield pd.concat(found)
+        if held:
+            yield step(pd.concat(held))
+
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(run, schema)
+
+
+def _split(crowd: pd.DataFrame) -> pd.DataFrame:
+    """A crowd, parted by whole sketches: close pairs (a, b), or (a, bucket) for each line of
+    a part that is still a crowd; what does not apply is -1.
+
+    A part's bucket is its smallest id, so that near copies which are a crowd of many
+    keys mostly meet in the same bucket."""
+    lanes, ids = _lanes(crowd), crowd["a"].to_numpy()
+    sketches = Sketches(_traits(lanes), lanes)
+    group = sketches.groups()
+    order = np.argsort(group, kind="stable")
+    cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
+    found = [np.empty((0, 3), np.int64)]
+    for k in np.flatnonzero(np.diff(cuts) > 1):
+        rows = order[cuts[k] : cuts[k + 1]]
+        if len(rows) > CROWD:
+            members = ids[rows]
+            found.append(np.column_stack((members, np.full_like(members, -1), np.full_like(members, members.min()))))
+            continue
+        for i, j in sketches.pairs(rows, rows):
+            x, y = ids[rows[i]], ids[rows[j]]
+            found.append(np.column_stack((x, y, np.full_like(x, -1)))[x < y])
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b", "bucket"])
+
+
 def _close(x: Column, y: Column) -> Column:
     """What every pair of similar lines meets, by sketch."""
     return sum((F.bit_count(x[c].bitwiseXOR(y[c])) for c in SKETCH), F.lit(0)) <= SKETCH_BITS_APART
@@ -313,20 +418,23 @@ def _linked(lines: pd.DataFrame) -> pd.DataFrame:
 
 def _links(met: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect all similar lines among those that met, stored."""
+    crowds = met.filter("bucket IS NOT NULL").select("a", "bucket").join(distinct.select(F.col("id").alias("a"), *SKETCH), "a")
+    parts = stored(_by_bucket(crowds, _split, "a long, b long, bucket long"), "crowds")
     pairs = met.filter("b IS NOT NULL").select("a", "b").distinct()
-    crowds = met.filter("bucket IS NOT NULL").select("bucket", F.col("a").alias("id"))
     details = distinct.select("id", F.struct(*SKETCH).alias("details"))
     x, y = (details.select(F.col("id").alias(c), F.col("details").alias(f"_{c}")) for c in "ab")
     # Sketches rule out most unlike pairs before any text is read.
-    close = stored(pairs.join(x, "a").join(y, "b").filter(_close(F.col("_a"), F.col("_b"))).select("a", "b"), "pairs")
+    close = pairs.join(x, "a").join(y, "b").filter(_close(F.col("_a"), F.col("_b"))).select("a", "b")
+    close = stored(close.union(parts.filter("b >= 0").select("a", "b")).distinct(), "pairs")
+    crowds = parts.filter("bucket >= 0").select("bucket", F.col("a").alias("id")).distinct()
     ids = close.select(F.explode(F.array("a", "b")).alias("id")).union(crowds.select("id")).distinct()
     needed = _line_texts(ids, distinct, texts)
     left = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     links = close.join(left, "a").join(right, "b").mapInPandas(_similar, "a long, b long")
     members = crowds.join(needed, "id")
-    links = stored(links.union(members.groupBy("bucket").applyInPandas(_linked, "a long, b long")), "links")
-    discard(close, needed)
+    links = stored(links.union(_by_bucket(members, _linked, "a long, b long")), "links")
+    discard(parts, close, needed)
     return links
 
 
@@ -354,7 +462,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     links = _links(met, distinct, texts)
     groups = connected(links)
 
-    named = distinct.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    # Most lines stand once and are like no other.
+    named = distinct.join(groups, "id", "left").filter("n > 1 OR group IS NOT NULL").withColumn("group", F.coalesce("group", "id"))
     kept = named.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).filter("n > 1")
     repeated = named.select("hash", "group").join(kept, "group").select("hash", "kept")
     repeats = stored(

@@ -104,6 +104,27 @@ def test_a_crowd_of_near_copies_keeps_one_line(spark):
     assert found == {i: [1] for i in range(1, 200)}
 
 
+def test_unlike_lines_of_a_crowd_are_parted_before_their_texts_are_read():
+    rng = random.Random(9)
+    phrase, often = sentence(rng, 5), sentence(rng, 30).split(" ")
+    line, pair = sentence(rng, 30), sentence(rng, 30)
+    texts = [f"{sentence(rng, 25)} {phrase} {' '.join(rng.sample(often, 8))}" for _ in range(1500)]
+    texts += [edited(rng, line, 3) for _ in range(100)] + [edited(rng, pair, 3) for _ in range(2)]
+    crowd = pd.DataFrame(dict(zip(lines.LINES[1:], lines.line_hashes("\n".join(texts)), strict=True)))
+    parts = lines._split(crowd.rename(columns={"line": "a"}).assign(bucket=7))
+    assert set(parts["a"][parts["bucket"] >= 0]) == set(range(1500, 1600))
+    assert parts[["a", "b"]][parts["b"] >= 0].to_numpy().tolist() == [[1600, 1601]]
+
+
+def test_lines_of_short_texts_are_hashed_as_in_each_text():
+    texts = ["One line\n\nand another", "", "\n", "ÜBER Σ\nΟΔΟΣ", "One line", "x " * 70_000 + "\nlast"]
+    table = pd.concat(lines._hash_lines(iter([pd.DataFrame({"doc_id": range(10, 16), "text": texts})])))
+    for doc_id, text in zip(range(10, 16), texts, strict=True):
+        own = table[table["doc_id"] == doc_id]
+        for name, values in zip(lines.LINES[1:], lines.line_hashes(text), strict=True):
+            assert own[name].tolist() == values.tolist()
+
+
 def test_similar_lines_match_the_longest_common_sequence():
     rng = random.Random(8)
 
