op4_nearest_vectors: index every vector once, faster footrule step

Symptom: The search used 1932 CPU seconds per GB of embeddings, most of them in Python.
Evidence: The search stage took 31 task seconds; profiling showed a minimum that numpy could not vectorise and one small table per query. Counting the rows for the blocks ran the whole Python index a second time (4 task seconds).
Fix: Rows are counted before they are indexed, the minimum works on two whole arrays, each pair of blocks builds one result table, and single-precision vectors are shuffled as they are. The neighbours and scores are the same as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 214 -> 170 s, shuffle 0.23 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 8450 -> 6283 s, shuffle 19.90 -> 16.22 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.52 GB, longest task 72 -> 55 s, peak JVM execution memory of a task 328 -> 302 MB; with hot keys, at 0.6 GB of input CPU 246 -> 192 s, shuffle 0.18 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -20,11 +20,19 @@ def usable(vector: str) -> Column:
     )
 
 
-def search_blocks(queries: DataFrame, corpus: DataFrame, search: Callable, schema: str) -> DataFrame:
+def search_blocks(
+    queries: DataFrame,
+    corpus: DataFrame,
+    search: Callable,
+    schema: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Apply ``search(query_rows, corpus_rows)`` to every pair of blocks.
 
     Both tables have a column ``id`` by whose hash rows are dealt into blocks
     of a bounded size, so memory per task doesn't depend on the table.
+    ``prepare`` turns each row of either table into one row for ``search``; rows
+    are counted before it, so that it runs once.
     """
     query_blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))
     corpus_blocks = max(1, math.ceil(corpus.count() / CORPUS_ROWS))
@@ -34,19 +42,24 @@ def search_blocks(queries: DataFrame, corpus: DataFrame, search: Callable, schem
             other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))
         )
 
-    left = dealt(queries, "_query_block", query_blocks, "_block", corpus_blocks)
-    right = dealt(corpus, "_block", corpus_blocks, "_query_block", query_blocks)
+    left = dealt(prepare(queries), "_query_block", query_blocks, "_block", corpus_blocks)
+    right = dealt(prepare(corpus), "_block", corpus_blocks, "_query_block", query_blocks)
     cells = ["_query_block", "_block"]
     return left.groupBy(*cells).cogroup(right.groupBy(*cells)).applyInPandas(search, schema)
 
 
-def highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """Indices of the ``k`` highest scores; ties go to the smaller index."""
+def among_highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Indices of the ``k`` highest scores in ascending order; ties go to the smaller index."""
     if k >= len(scores):
-        return np.argsort(-scores, kind="stable")
+        return np.arange(len(scores))
     least = np.partition(scores, len(scores) - k)[len(scores) - k]
     above = np.flatnonzero(scores > least)
-    chosen = np.sort(np.concatenate((above, np.flatnonzero(scores == least)[: k - len(above)])))
+    return np.sort(np.concatenate((above, np.flatnonzero(scores == least)[: k - len(above)])))
+
+
+def highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Indices of the ``k`` highest scores, best first; ties go to the smaller index."""
+    chosen = among_highest(scores, k)
     return chosen[np.argsort(-scores[chosen], kind="stable")]
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightcatalog.llm.blocks import highest, merged, search_blocks
+from flightcatalog.llm.blocks import among_highest, highest, merged, search_blocks
 
 #: Vectors sampled as pivots, and how many of them represent a vector.
 PIVOTS = 512
@@ -48,24 +48,29 @@ def _search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
             return empty
         queries, rows = queries.drop_duplicates("id"), rows.drop_duplicates("id").sort_values("id")
         ids, vectors = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(float)
-        nearest = np.stack(rows["nearest"].to_numpy())
+        nearest, orders = np.stack(rows["nearest"].to_numpy()), np.stack(queries["nearest"].to_numpy())
         depth = nearest.shape[1]
         # closeness[p, r]: how early pivot p stands in row r's order; 0 if it doesn't.
-        closeness = np.zeros((int(nearest.max()) + 1, len(rows)), np.int16)
-        np.put_along_axis(closeness.T, nearest.astype(np.int64), np.arange(depth, 0, -1, dtype=np.int16)[None, :], 1)
+        closeness = np.zeros((int(max(nearest.max(), orders.max())) + 1, len(rows)), np.int16)
+        places = np.arange(depth, 0, -1, dtype=np.int16)
+        np.put_along_axis(closeness.T, nearest.astype(np.int64), places[None, :], 1)
+        # The same for a query's own order, written out for every row: numpy is
+        # several times faster on two whole arrays than on one and a column.
+        own_closeness = np.repeat(places[:, None], len(rows), axis=1)
         candidates = max(20 * k, int(np.ceil(RERANKED * len(rows))))
-        found = []
-        for own, vector, order in zip(queries["id"], queries["vector"], queries["nearest"], strict=True):
-            known = order < len(closeness)
-            place = np.arange(depth, 0, -1, dtype=np.int16)[: len(order)][known]
+        found, scored = [], []
+        for own, vector, order in zip(queries["id"], queries["vector"], orders, strict=True):
+            shared = closeness[order]
+            np.minimum(shared, own_closeness, out=shared)
             # The footrule distance is a constant minus twice this sum.
-            shared = np.minimum(closeness[order[known]], place[:, None]).sum(0, dtype=np.int16)
-            near = np.sort(highest(shared, candidates + 1))
+            near = among_highest(shared.sum(0, dtype=np.int16), candidates + 1)
             near = near[ids[near] != own]
             scores = np.einsum("ij,j->i", vectors[near], vector.astype(float))
             best = highest(scores, k)
-            found.append(pd.DataFrame({"query_id": own, "vec_id": ids[near[best]], "score": scores[best]}))
-        return pd.concat(found)
+            found.append(ids[near[best]])
+            scored.append(scores[best])
+        query_ids = np.repeat(queries["id"].to_numpy(), [len(x) for x in found])
+        return pd.DataFrame({"query_id": query_ids, "vec_id": np.concatenate(found), "score": np.concatenate(scored)})
 
     return search
 
@@ -90,8 +95,13 @@ def nearest_vectors(queries: DataFrame, corpus: DataFrame, k: int = 20) -> DataF
     missing = np.sqrt(np.maximum(norm**2 - (pivots**2).sum(1), 0.0))
     index = _index(np.column_stack((pivots, missing)), norm)
 
-    def indexed(df: DataFrame, is_query: bool) -> DataFrame:
-        vectors = df.select("id", F.col("vector").cast("array<double>").alias("vector"), F.lit(is_query).alias("is_query"))
-        return vectors.mapInPandas(index, "id long, vector array<double>, is_query boolean, nearest array<short>")
+    def marked(df: DataFrame, is_query: bool) -> DataFrame:
+        # Single-precision components stay so: half the bytes to shuffle.
+        kind = "float" if df.schema["vector"].dataType.simpleString() == "array<float>" else "double"
+        return df.select("id", F.col("vector").cast(f"array<{kind}>").alias("vector"), F.lit(is_query).alias("is_query"))
 
-    return merged(search_blocks(indexed(queries, True), indexed(corpus, False), _search(k), schema), k)
+    def indexed(df: DataFrame) -> DataFrame:
+        kind = df.schema["vector"].dataType.simpleString()
+        return df.mapInPandas(index, f"id long, vector {kind}, is_query boolean, nearest array<short>")
+
+    return merged(search_blocks(marked(queries, True), marked(corpus, False), _search(k), schema, indexed), k)
