@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightcatalog.llm.tables import stored
+from flightcatalog.llm.tables import by_keys, stored
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -87,11 +87,13 @@ def linked_groups(
         )
     )
     members = stored(members, "members")
-    apart = members.filter("own != lead")
-    rest = members.filter("NOT tested").join(apart.select("bucket").distinct(), "bucket", "left_semi")
+    # A first row is in its own lead's group, so rows still apart are never tested ones.
+    open_buckets = members.filter("own != lead").select("bucket").distinct()
+    rest = members.filter("NOT tested").join(open_buckets, "bucket", "left_semi")
     if details is not None:
-        apart, rest = apart.join(details, "id"), rest.join(details, "id")
-    apart, rest = apart.alias("x"), rest.alias("y")
+        # Few rows are left by now; the details of all others stay out of the shuffle.
+        rest = rest.join(by_keys(details, "id", rest.select("id"))[0], "id")
+    apart, rest = rest.filter("own != lead").alias("x"), rest.alias("y")
     condition = F.expr("x.bucket = y.bucket AND x.own != y.own") & near(F.col("x.traits"), F.col("y.traits"))
     if closer is not None:
         condition &= closer(F.col("x.details"), F.col("y.details"), F.col("x.bucket"))

@@ -115,6 +115,17 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[keep, ["a", "b"]]
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of doc_ids with both texts, text_a and text_b.
+
+    Both joins need the texts dealt by doc_id, so they read one exchange.
+    """
+    needed, _ = by_keys(texts, "doc_id", pairs.select(F.explode(F.array("a", "b"))))
+    left = needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The near-duplicate group of every document: doc_id and group_id.
 
@@ -153,14 +164,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         return (apart <= allowed) & (F.array_min(F.array_intersect(x["sketches"], y["sketches"])) == bucket)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        needed = stored(by_keys(texts, "doc_id", ids)[0].join(ids, "doc_id"), "texts")
-        left = needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        right = needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInPandas(
-            _similar, "a long, b long"
-        )
+        return with_texts(stored(pairs, "pairs"), texts).mapInPandas(_similar, "a long, b long")
 
     groups = linked_groups(buckets, near, verify, details, closer)
     node_of = nodes.select("digest", F.col("node.doc_id").alias("id")).join(groups, "id", "left")

@@ -62,6 +62,23 @@ def test_groups_of_short_texts_match_all_pairs(spark):
     assert found == {i: top(i) for i in texts}
 
 
+def test_texts_of_pairs_are_shuffled_once_for_both_sides(spark, tmp_path):
+    rows = [(i, f"text {i}") for i in range(50)] + [(7, "another text of 7"), (8, None), (None, "no id")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/texts")
+    links = [(1, 2), (1, 3), (7, 8), (9, 99)]
+    spark.createDataFrame(links, "a long, b long").write.parquet(f"{tmp_path}/pairs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        found = near_duplicates.with_texts(spark.read.parquet(f"{tmp_path}/pairs"), spark.read.parquet(f"{tmp_path}/texts"))
+        held = Counter(map(tuple, found.collect()))
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert held == Counter((a, b, x, y) for a, b in links for i, x in rows if i == a for j, y in rows if j == b)
+    assert re.search(r"ReusedExchange \[a#\w+, text_a#", plan)
+
+
 def test_one_occurrence_of_each_line_stays(odd_docs, odd_texts):
     rows = lines.deduplicate_lines(odd_docs).select("document.doc_id", "document.text").collect()
     left = Counter(x.lower() for r in rows for x in (r["text"] or "").split("\n") if re.search(r"\w", x))
